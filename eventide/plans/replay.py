@@ -28,6 +28,8 @@ from eventide.operators.stream_time import StreamTimes, assign_stream_time, mark
 from eventide.operators.validate import classify_records
 from eventide.schemas import DEFAULT_WINDOW, MESSAGE_COLUMNS, RECORD_COLUMNS, REJECTED_COLUMNS
 from eventide.session import new_work_folder
+from eventide.sources.files import write_once
+from eventide.sources.log import spread_records
 
 # How a replay keeps its classified records: written to Parquet (batch
 # jobs), cached (one micro-batch) or recomputed on use.
@@ -56,13 +58,13 @@ class Replay:
         needs it); accepted rows carry their decoded fields instead.
         """
         c = F.col
-        df = classify_records(self.records, self.registry)
+        df = classify_records(spread_records(self.records), self.registry)
         df = df.withColumn("value", F.when(c("reject_reason").isNotNull(), c("value")))
         df = df.withColumn("accepted", c("reject_reason").isNull())
         if self.land == LAND_PARQUET:
             spark = self.records.sparkSession
             path = self.work_dir or new_work_folder(spark, "classified")
-            df.write.mode("errorifexists").partitionBy("accepted").parquet(path)
+            write_once(df, path, lambda w: w.partitionBy("accepted").parquet(path))
             return spark.read.schema(df.schema).parquet(path)
         if self.land == LAND_CACHE:
             return df.cache()

@@ -121,3 +121,32 @@ def publish_window_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     folder = new_work_folder(spark, "published-totals")
     R.write_table_once(R.total_records(final_totals(spark, tables_dir)), folder)
     return spark.read.parquet(folder)
+
+
+def replace_range(existing: DataFrame, recomputed: DataFrame, start, end) -> DataFrame:
+    """``existing`` with its rows of ``window_start`` in ``[start, end)``
+    replaced by the rows of ``recomputed`` in that range."""
+    in_range = (F.col("window_start") >= F.lit(start).cast("timestamp")) & (
+        F.col("window_start") < F.lit(end).cast("timestamp")
+    )
+    kept = existing.select(*WINDOW_TOTAL_COLUMNS).where(~in_range)
+    return kept.unionByName(recomputed.select(*WINDOW_TOTAL_COLUMNS).where(in_range))
+
+
+def replace_window_range(
+    spark: SparkSession, tables_dir: str, existing_path: str, start, end, out_path: str | None = None
+) -> DataFrame:
+    """Recompute closed totals for ``[start, end)`` from the whole log (late
+    and closing rules need records outside the range) and merge them into
+    the results table at ``existing_path``.  The merged table is written,
+    once, as a new table folder (``out_path``) rather than over the input;
+    returns it read back."""
+    recomputed = final_totals(spark, tables_dir).where(
+        (F.col("window_start") >= F.lit(start).cast("timestamp"))
+        & (F.col("window_start") < F.lit(end).cast("timestamp"))
+    )
+    existing = spark.read.parquet(existing_path)
+    merged = replace_range(existing, recomputed, start, end)
+    out_path = out_path or new_work_folder(spark, "replaced-range")
+    R.write_table_once(merged, out_path)
+    return spark.read.parquet(out_path).select(*WINDOW_TOTAL_COLUMNS)

@@ -76,6 +76,23 @@ def read_kafka(
     return _typed(df)
 
 
+def spread_records(records: DataFrame) -> DataFrame:
+    """Spread a log read with fewer splits than the cluster has cores.
+
+    JSON decoding is the costliest per-row step and runs map-side, so a
+    source with few splits (one large row group, few Kafka partitions)
+    would decode on a handful of cores.  Such input is hash-partitioned on
+    ``(partition, offset)``, which also puts copies of a record together.
+    Wide inputs, the normal case at scale, are left untouched.
+    """
+    if records.isStreaming:
+        return records
+    cores = records.sparkSession.sparkContext.defaultParallelism
+    if records.rdd.getNumPartitions() >= cores:
+        return records
+    return records.repartition(cores, "partition", "offset")
+
+
 def write_log(records: DataFrame, path: str, fmt: str = "parquet", mode: str = "append") -> None:
     """Append records (batch) to a log folder in the record schema."""
     records.select(*RECORD_COLUMNS).write.mode(mode).format(fmt).save(path)
