@@ -12,6 +12,50 @@ from eventide.sources import tables
 
 DEFAULT_GROUP = "totals-consumer"
 
+# Reference SQL (DuckDB, tables registered as views under their names).
+CONSUMER_LAG_SQL = """
+WITH recs AS (SELECT DISTINCT "partition", "offset" FROM topic_records),
+parts AS (SELECT "partition", count(*) AS n, max("offset") + 1 AS end_offset FROM recs GROUP BY 1),
+commits AS (SELECT DISTINCT * FROM committed_offsets),
+latest AS (
+  SELECT group_id, "partition",
+         arg_max(committed_offset, (committed_at, committed_offset)) AS committed_offset
+  FROM commits GROUP BY 1, 2
+),
+pairs AS (SELECT g.group_id, p."partition", p.n, p.end_offset
+          FROM (SELECT DISTINCT group_id FROM commits) g, parts p)
+SELECT pairs.group_id, pairs."partition", l.committed_offset, pairs.end_offset,
+       CASE WHEN l.committed_offset IS NULL THEN pairs.n
+            ELSE (SELECT count(*) FROM recs r
+                  WHERE r."partition" = pairs."partition" AND r."offset" >= l.committed_offset)
+       END AS lag
+FROM pairs LEFT JOIN latest l ON l.group_id = pairs.group_id AND l."partition" = pairs."partition"
+"""
+
+OFFSET_RESETS_SQL = """
+WITH commits AS (SELECT DISTINCT * FROM committed_offsets),
+ordered AS (
+  SELECT group_id, "partition", committed_at, committed_offset,
+         lag(committed_offset) OVER (PARTITION BY group_id, "partition"
+                                     ORDER BY committed_at, committed_offset) AS previous_offset
+  FROM commits
+)
+SELECT group_id, "partition", committed_at, previous_offset, committed_offset
+FROM ordered WHERE committed_offset < previous_offset
+"""
+
+RESUME_FROM_COMMITS_SQL = """
+WITH recs AS (SELECT DISTINCT ON ("partition", "offset") * FROM topic_records),
+latest AS (
+  SELECT "partition", arg_max(committed_offset, (committed_at, committed_offset)) AS committed_offset
+  FROM (SELECT DISTINCT * FROM committed_offsets WHERE group_id = 'totals-consumer')
+  GROUP BY 1
+)
+SELECT r.key, r.value, r."timestamp", r."partition", r."offset"
+FROM recs r LEFT JOIN latest l ON l."partition" = r."partition"
+WHERE l.committed_offset IS NULL OR r."offset" >= l.committed_offset
+"""
+
 
 def consumer_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per group and partition: records still unread after the latest commit."""

@@ -15,6 +15,25 @@ from eventide.sources import tables
 
 REGISTRY_ROWS = 100_000
 
+# Reference SQL (DuckDB, tables registered as views under their names).
+DISTINCT_RECORDS_SQL = """
+SELECT DISTINCT ON ("partition", "offset") key, value, "timestamp", "partition", "offset"
+FROM topic_records
+"""
+
+REDELIVERED_RECORDS_SQL = """
+WITH recs AS (SELECT DISTINCT ON ("partition", "offset") * FROM topic_records),
+ranked AS (
+  SELECT "partition", "offset",
+         min("offset") OVER copies AS first_offset,
+         row_number() OVER (copies ORDER BY "offset") AS copy_number
+  FROM recs
+  WINDOW copies AS (PARTITION BY "partition", key, value, "timestamp")
+)
+SELECT "partition", "offset", first_offset, copy_number::INTEGER AS copy_number
+FROM ranked WHERE copy_number > 1
+"""
+
 
 def distinct_records(records: DataFrame) -> DataFrame:
     """One row per (partition, offset); such rows are identical copies."""
