@@ -9,10 +9,67 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.functions.time import duration_ms, millis_between
+from eventide.plans.replay import CLASSIFIED_RECORDS_SQL
+from eventide.plans.replay import FIVE_SECONDS_US, timed_records_sql
 from eventide.plans.windowed_totals import log_replay
 
 DISPOSITIONS = ["rejected", "late", "closed", "open"]
 
+# Reference SQL (DuckDB, tables registered as views under their names).
+_TIMED = timed_records_sql(FIVE_SECONDS_US)
+
+LATE_RECORD_AUDIT_SQL = f"""{_TIMED}
+SELECT "partition", "offset", key, "timestamp" AS event_time, business_value,
+       make_timestamp(we_us) AS window_end, make_timestamp(prev_us) AS stream_time,
+       (prev_us - us) // 1000 AS lateness_ms
+FROM timed WHERE is_late
+"""
+
+DROPPED_LATE_TOTALS_SQL = f"""{_TIMED}
+SELECT key, make_timestamp(ws_us) AS window_start, make_timestamp(we_us) AS window_end,
+       count(*) AS dropped_count, sum(business_value::DOUBLE) AS dropped_value
+FROM timed WHERE is_late GROUP BY ALL
+"""
+
+OUT_OF_ORDER_RECORDS_SQL = f"""{_TIMED}
+SELECT "partition", "offset", key, "timestamp" AS event_time, make_timestamp(prev_us) AS stream_time, is_late
+FROM timed WHERE us < prev_us
+"""
+
+RECORD_DISPOSITION_SQL = f"""{_TIMED}
+SELECT "partition", "offset", 'rejected' AS disposition, reject_reason AS reason, NULL::TIMESTAMP AS window_start
+FROM classified WHERE reject_reason IS NOT NULL
+UNION ALL
+SELECT "partition", "offset",
+       CASE WHEN is_late THEN 'late' WHEN we_us <= (SELECT closing_us FROM closing) THEN 'closed' ELSE 'open' END,
+       NULL, make_timestamp(ws_us)
+FROM timed
+"""
+
+PARTITION_STREAM_TIME_SQL = f"""WITH d AS ({RECORD_DISPOSITION_SQL}),
+streams AS (
+  SELECT "partition", max("timestamp") AS final_stream_time
+  FROM ({CLASSIFIED_RECORDS_SQL}) WHERE reject_reason IS NULL GROUP BY 1
+)
+SELECT d."partition", count(*) AS records,
+       count(*) FILTER (WHERE disposition = 'rejected') AS rejected,
+       count(*) FILTER (WHERE disposition = 'late') AS late,
+       count(*) FILTER (WHERE disposition IN ('closed', 'open')) AS kept,
+       min("offset") AS first_offset, max("offset") AS last_offset,
+       any_value(streams.final_stream_time) AS final_stream_time
+FROM d LEFT JOIN streams ON streams."partition" = d."partition"
+GROUP BY d."partition"
+"""
+
+STREAM_TIME_JUMPS_SQL = f"""{_TIMED},
+late_by_reign AS (SELECT "partition", prev_us, count(*) AS n FROM timed WHERE is_late GROUP BY ALL)
+SELECT t."partition", t."offset", t.key, t."timestamp" AS event_time,
+       make_timestamp(t.prev_us) AS previous_stream_time, (t.us - t.prev_us) // 1000 AS jump_ms,
+       coalesce(l.n, 0) AS late_after
+FROM timed t LEFT JOIN late_by_reign l ON l."partition" = t."partition" AND l.prev_us = t.us
+WHERE t.prev_us IS NOT NULL AND (t.us - t.prev_us) // 1000 > 60000
+"""
+
 
 def late_record_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every accepted record dropped as late, the stream time that made it

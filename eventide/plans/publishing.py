@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from eventide.functions.json_codec import encode_envelope
 from eventide.operators.validate import registered_type_names
-from eventide.plans.replay import replay
+from eventide.plans.replay import FIVE_SECONDS_US, replay, timed_records_sql
 from eventide.schemas import DEFAULT_PRODUCERS, RECORD_COLUMNS
 from eventide.session import new_work_folder
 from eventide.sources import tables
@@ -18,6 +18,58 @@ from eventide.sources.synthetic import DEFAULT_SEED, DEFAULT_START, generate_mes
 PUBLISHED_PARTITION = 0
 OUTCOME_COLUMNS = ["message_id", "key", "value", "timestamp", "reject_reason"]
 
+# Reference SQL (DuckDB, tables registered as views under their names).
+# Published outbox messages are valid envelopes of registered types, so the
+# consumer accepts all of them except those without a usable timestamp.
+PUBLISHED_OUTBOX_RECORDS_SQL = """
+SELECT message_type AS key, created_at AS "timestamp", 0 AS "partition", message_id AS "offset",
+       generator_name, message_type, business_value,
+       CASE WHEN created_at IS NULL OR epoch_us(created_at) < 0 THEN 'bad_timestamp' END AS reject_reason
+FROM outbox_messages
+WHERE message_type IN (SELECT type_name FROM message_types)
+  AND business_value IS NOT NULL AND NOT isnan(business_value) AND NOT isinf(business_value)
+"""
+
+OUTBOX_END_TO_END_TOTALS_SQL = f"""{timed_records_sql(FIVE_SECONDS_US, PUBLISHED_OUTBOX_RECORDS_SQL)}
+SELECT key, make_timestamp(ws_us) AS window_start, make_timestamp(we_us) AS window_end,
+       sum(business_value::DOUBLE) AS total_value
+FROM timed WHERE NOT is_late AND we_us <= (SELECT closing_us FROM closing)
+GROUP BY ALL
+"""
+
+# Seed 42, three producers, start 2026-04-06 00:00 UTC, one message per log record.
+GENERATED_MESSAGES_SQL = """
+WITH types AS (
+  SELECT row_number() OVER (ORDER BY ordinal, type_name) - 1 AS type_index, type_name FROM message_types
+),
+ids AS (SELECT range AS id FROM range((SELECT count(*) FROM topic_records))),
+hashed AS (
+  SELECT id,
+    ('0x' || substr(md5('42:type:' || id), 1, 8))::BIGINT AS h_type,
+    ('0x' || substr(md5('42:value:' || id), 1, 8))::BIGINT AS h_value,
+    ('0x' || substr(md5('42:gap:' || id), 1, 8))::BIGINT AS h_gap
+  FROM ids
+)
+SELECT id, 'Generator ' || (id % 3 + 1) AS generator_name, types.type_name AS message_type,
+       ((h_value % 1000000)::FLOAT / 100000::FLOAT) AS business_value,
+       make_timestamp(epoch_us(TIMESTAMPTZ '2026-04-06 00:00:00+00')
+                      + ((id // 3) * 1500 + h_gap % 500) * 1000) AS event_time
+FROM hashed JOIN types ON types.type_index = h_type % (SELECT count(*) FROM types)
+"""
+
+SYNTHETIC_RECORDS_SQL = f"""
+SELECT message_type AS key, event_time AS "timestamp", 0 AS "partition", id AS "offset",
+       generator_name, message_type, business_value, NULL AS reject_reason
+FROM ({GENERATED_MESSAGES_SQL})
+"""
+
+SYNTHETIC_END_TO_END_TOTALS_SQL = f"""{timed_records_sql(FIVE_SECONDS_US, SYNTHETIC_RECORDS_SQL)}
+SELECT key, make_timestamp(ws_us) AS window_start, make_timestamp(we_us) AS window_end,
+       sum(business_value::DOUBLE) AS total_value
+FROM timed WHERE NOT is_late AND we_us <= (SELECT closing_us FROM closing)
+GROUP BY ALL
+"""
+
 
 def encode_envelope_json(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every outbox message as envelope JSON text, nulls written, unvalidated."""

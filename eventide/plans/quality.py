@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from eventide.functions.time import hour_start
 from eventide.operators.dedup import copies_of_earlier_records
 from eventide.operators.joins import broadcast_if_small
-from eventide.plans.replay import replay
+from eventide.plans.replay import CLASSIFIED_RECORDS_SQL, replay
 from eventide.schemas import RECORD_COLUMNS
 from eventide.sources import tables
 
@@ -21,6 +21,45 @@ SELECT DISTINCT ON ("partition", "offset") key, value, "timestamp", "partition",
 FROM topic_records
 """
 
+QUARANTINE_RECORDS_SQL = f"""
+SELECT key, value, "timestamp", "partition", "offset", reject_reason
+FROM ({CLASSIFIED_RECORDS_SQL}) WHERE reject_reason IS NOT NULL
+"""
+
+ACCEPTED_MESSAGES_SQL = f"""
+SELECT key, "timestamp" AS event_time, "partition", "offset", generator_name, message_type, business_value
+FROM ({CLASSIFIED_RECORDS_SQL}) WHERE reject_reason IS NULL
+"""
+
+REJECT_REASON_COUNTS_SQL = f"""
+SELECT reject_reason,
+       CASE WHEN "timestamp" IS NOT NULL
+            THEN make_timestamp(epoch_us("timestamp") - ((epoch_us("timestamp") % 3600000000) + 3600000000) % 3600000000)
+       END AS hour_start,
+       count(*) AS rejected_count
+FROM ({QUARANTINE_RECORDS_SQL}) GROUP BY ALL
+"""
+
+KEY_TYPE_MISMATCHES_SQL = f"""
+SELECT "partition", "offset", key, message_type
+FROM ({ACCEPTED_MESSAGES_SQL}) WHERE message_type IS DISTINCT FROM key
+"""
+
+TYPE_REGISTRY_TOTALS_SQL = f"""
+WITH totals AS (
+  SELECT key, count(*) AS n, sum(business_value::DOUBLE) AS v FROM ({ACCEPTED_MESSAGES_SQL}) GROUP BY key
+)
+SELECT type_name, ordinal, coalesce(n, 0) AS record_count, coalesce(v, 0.0) AS total_value
+FROM message_types LEFT JOIN totals ON totals.key = message_types.type_name
+"""
+
+UNREGISTERED_RECORD_KEYS_SQL = f"""
+SELECT key, count(*) AS record_count, sum(business_value::DOUBLE) AS total_value
+FROM ({ACCEPTED_MESSAGES_SQL})
+WHERE key NOT IN (SELECT type_name FROM message_types)
+GROUP BY key
+"""
+
 REDELIVERED_RECORDS_SQL = """
 WITH recs AS (SELECT DISTINCT ON ("partition", "offset") * FROM topic_records),
 ranked AS (

@@ -132,3 +132,100 @@ class Replay:
 
 def replay(records: DataFrame, registry: DataFrame, window=DEFAULT_WINDOW, **kwargs) -> Replay:
     return Replay(records, registry, window, **kwargs)
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB, tables registered as views under their names), used
+# to test the plans.  ``CLASSIFIED_RECORDS_SQL`` classifies every distinct
+# record.  DuckDB's JSON reader is looser than the rules, so the checks are
+# explicit: text after the first complete object is cut off by finding the
+# shortest valid prefix, unquoted NaN/Infinity and repeated field names are
+# malformed.
+CLASSIFIED_RECORDS_SQL = r"""
+WITH recs AS (
+  SELECT DISTINCT ON ("partition", "offset") key, value, "timestamp", "partition", "offset"
+  FROM topic_records
+),
+trimmed AS (
+  SELECT *, ltrim(value, ' ' || chr(9) || chr(10) || chr(13)) AS t FROM recs
+),
+cut AS (
+  SELECT *,
+    CASE WHEN value IS NULL OR NOT starts_with(t, '{') THEN NULL
+         WHEN json_valid(t) THEN length(t)
+         ELSE list_filter(range(1, length(t) + 1),
+                          lambda i: substr(t, i, 1) = '}' AND json_valid(substr(t, 1, i)))[1]
+    END AS doc_len
+  FROM trimmed
+),
+docs AS (
+  SELECT *, CASE WHEN doc_len IS NOT NULL THEN substr(t, 1, doc_len)::JSON END AS j FROM cut
+),
+fields AS (
+  SELECT *,
+    json_keys(j) AS top_keys,
+    json_type(j, '$.messageData') AS md_type,
+    CASE WHEN json_type(j, '$.messageData') = 'OBJECT' THEN json_keys(j, '$.messageData') END AS inner_keys,
+    json_type(j, '$.messageData.generatorName') AS gn_type,
+    json_type(j, '$.messageData.messageType') AS mt_type,
+    json_type(j, '$.messageData.businessValue') AS bv_type,
+    json_extract_string(j, '$.messageData.generatorName') AS gn,
+    json_extract_string(j, '$.messageData.messageType') AS mt,
+    json_extract_string(j, '$.messageData.businessValue') AS bv_text
+  FROM docs
+)
+SELECT key, value, "timestamp", "partition", "offset",
+  CASE
+    WHEN key IS NULL THEN 'null_key'
+    WHEN "timestamp" IS NULL OR epoch_us("timestamp") < 0 THEN 'bad_timestamp'
+    WHEN value IS NULL OR regexp_full_match(value, '[\s\x0B]*') THEN 'empty_payload'
+    WHEN j IS NULL OR json_type(j) <> 'OBJECT'
+      OR len(top_keys) <> len(list_distinct(top_keys))
+      OR (inner_keys IS NOT NULL AND len(inner_keys) <> len(list_distinct(inner_keys)))
+      OR (md_type IS NOT NULL AND md_type NOT IN ('OBJECT', 'NULL'))
+      OR (gn_type IS NOT NULL AND gn_type NOT IN ('VARCHAR', 'NULL'))
+      OR (bv_type IS NOT NULL AND bv_type NOT IN ('NULL', 'UBIGINT', 'BIGINT', 'DOUBLE'))
+      OR (bv_type = 'DOUBLE' AND bv_text IN ('NaN', '-NaN', 'Infinity', '-Infinity'))
+      OR coalesce(mt_type IN ('OBJECT', 'ARRAY'), false)
+      THEN 'malformed_json'
+    WHEN len(list_filter(top_keys, lambda k: k <> 'messageData')) > 0
+      OR len(list_filter(coalesce(inner_keys, []),
+                         lambda k: k NOT IN ('generatorName', 'messageType', 'businessValue'))) > 0
+      THEN 'unknown_field'
+    WHEN md_type IS NULL OR md_type = 'NULL' THEN 'missing_message'
+    WHEN mt_type IS NOT NULL AND mt_type <> 'NULL'
+      AND mt NOT IN (SELECT type_name FROM message_types) THEN 'unknown_type'
+    WHEN bv_type IS NULL OR bv_type = 'NULL' OR try_cast(bv_text AS FLOAT) IS NULL
+      OR isinf(try_cast(bv_text AS FLOAT)) THEN 'bad_value'
+  END AS reject_reason,
+  gn AS generator_name, mt AS message_type, try_cast(bv_text AS FLOAT) AS business_value
+FROM fields
+"""
+
+
+def timed_records_sql(window_us: int, records_sql: str = CLASSIFIED_RECORDS_SQL) -> str:
+    """CTEs ``classified``, ``timed`` (accepted records with window bounds in
+    microseconds, ``prev_us`` and ``is_late``) and ``closing`` (``closing_us``)
+    for one window size, as a WITH prefix."""
+    return f"""
+WITH classified AS ({records_sql}),
+acc AS (
+  SELECT *, epoch_us("timestamp") AS us FROM classified WHERE reject_reason IS NULL
+),
+timed0 AS (
+  SELECT *, us - (us % {window_us}) AS ws_us, us - (us % {window_us}) + {window_us} AS we_us,
+    max(us) OVER (PARTITION BY "partition" ORDER BY "offset"
+                  ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prev_us
+  FROM acc
+),
+timed AS (
+  SELECT *, coalesce(prev_us IS NOT NULL AND we_us <= prev_us, false) AS is_late FROM timed0
+),
+closing AS (
+  SELECT min(m) AS closing_us FROM (SELECT max(us) AS m FROM acc GROUP BY "partition")
+)
+"""
+
+
+FIVE_SECONDS_US = 5_000_000
+ONE_HOUR_US = 3_600_000_000

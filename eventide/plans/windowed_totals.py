@@ -9,7 +9,14 @@ from pyspark.sql import functions as F
 
 from eventide.functions.time import window_end, window_start
 from eventide.operators import aggregates as A
-from eventide.plans.replay import Replay, replay
+from eventide.plans.replay import (
+    CLASSIFIED_RECORDS_SQL,
+    FIVE_SECONDS_US,
+    ONE_HOUR_US,
+    Replay,
+    replay,
+    timed_records_sql,
+)
 from eventide.schemas import DEFAULT_WINDOW, MESSAGE_COLUMNS, WINDOW_TOTAL_COLUMNS
 from eventide.session import new_work_folder
 from eventide.sources import results as R
@@ -18,6 +25,76 @@ from eventide.sources import tables
 HOUR = "1 hour"
 
 
+# Reference SQL (DuckDB, tables registered as views under their names).
+def _closed_totals_sql(window_us: int, group: str = "") -> str:
+    return f"""{timed_records_sql(window_us)}
+SELECT {group} key, make_timestamp(ws_us) AS window_start, make_timestamp(we_us) AS window_end,
+       sum(business_value::DOUBLE) AS total_value
+FROM timed WHERE NOT is_late AND we_us <= (SELECT closing_us FROM closing)
+GROUP BY ALL
+"""
+
+
+FINAL_TOTALS_SQL = _closed_totals_sql(FIVE_SECONDS_US)
+HOURLY_FINAL_TOTALS_SQL = _closed_totals_sql(ONE_HOUR_US)
+GENERATOR_HOURLY_TOTALS_SQL = _closed_totals_sql(ONE_HOUR_US, "generator_name,")
+
+OPEN_WINDOW_TOTALS_SQL = f"""{timed_records_sql(FIVE_SECONDS_US)}
+SELECT key, make_timestamp(ws_us) AS window_start, make_timestamp(we_us) AS window_end,
+       sum(business_value::DOUBLE) AS total_value
+FROM timed WHERE NOT is_late AND we_us > (SELECT closing_us FROM closing)
+GROUP BY ALL
+"""
+
+DECIMAL_WINDOW_TOTALS_SQL = f"""{timed_records_sql(FIVE_SECONDS_US)}
+SELECT key, make_timestamp(ws_us) AS window_start, make_timestamp(we_us) AS window_end,
+       sum(business_value::DOUBLE::DECIMAL(18, 2))::DECIMAL(18, 2) AS total_value
+FROM timed WHERE NOT is_late AND we_us <= (SELECT closing_us FROM closing)
+GROUP BY ALL
+"""
+
+FLOAT32_WINDOW_TOTALS_SQL = f"""{timed_records_sql(FIVE_SECONDS_US)}
+SELECT key, make_timestamp(ws_us) AS window_start, make_timestamp(we_us) AS window_end,
+       list_reduce(list(business_value ORDER BY "partition", "offset"), lambda a, x: a + x, 0::FLOAT)
+         AS total_value
+FROM timed WHERE NOT is_late AND we_us <= (SELECT closing_us FROM closing)
+GROUP BY ALL
+"""
+
+WINDOWED_SUM_SQL = f"""
+SELECT key, make_timestamp(epoch_us("timestamp") - epoch_us("timestamp") % 5000000) AS window_start,
+       make_timestamp(epoch_us("timestamp") - epoch_us("timestamp") % 5000000 + 5000000) AS window_end,
+       sum(business_value::DOUBLE) AS total_value
+FROM ({CLASSIFIED_RECORDS_SQL}) WHERE reject_reason IS NULL
+GROUP BY ALL
+"""
+
+SUM_BY_KEY_SQL = f"""
+SELECT key, sum(business_value::DOUBLE) AS total_value
+FROM ({CLASSIFIED_RECORDS_SQL}) WHERE reject_reason IS NULL GROUP BY key
+"""
+
+DROP_LATE_RECORDS_SQL = f"""{timed_records_sql(FIVE_SECONDS_US)}
+SELECT key, "timestamp" AS event_time, "partition", "offset", generator_name, message_type, business_value
+FROM timed WHERE NOT is_late
+"""
+
+RUNNING_WINDOW_TOTALS_SQL = f"""{timed_records_sql(FIVE_SECONDS_US)}
+SELECT "partition", "offset", key, make_timestamp(ws_us) AS window_start, make_timestamp(we_us) AS window_end,
+       sum(business_value::DOUBLE) OVER (PARTITION BY key, ws_us ORDER BY "partition", "offset"
+                                         ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS running_total
+FROM timed WHERE NOT is_late
+"""
+
+UPSERTED_TOTALS_SQL = f"""{timed_records_sql(FIVE_SECONDS_US)}
+SELECT key, make_timestamp(ws_us) AS window_start, make_timestamp(we_us) AS window_end,
+       sum(business_value::DOUBLE) AS total_value,
+       we_us <= (SELECT closing_us FROM closing) AS is_closed
+FROM timed WHERE NOT is_late
+GROUP BY ALL
+"""
+
+
 def log_replay(spark: SparkSession, tables_dir: str, window=DEFAULT_WINDOW) -> Replay:
     return replay(tables.log_records(spark, tables_dir), tables.registry(spark, tables_dir), window)
 

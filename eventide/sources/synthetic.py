@@ -68,9 +68,10 @@ def generate_messages(
         rid,
         F.concat(F.lit("Generator "), (rid % producers + 1).cast("string")).alias("generator_name"),
         (seeded_hash(seed, "type", rid) % n_types).alias("type_index"),
-        ((seeded_hash(seed, "value", rid) % VALUE_STEPS) / F.lit(float(VALUE_SCALE))).cast("float").alias(
-            "business_value"
-        ),
+        # Exact quotient as a decimal, then one rounding to the nearest float.
+        ((seeded_hash(seed, "value", rid) % VALUE_STEPS).cast("decimal(12,0)") / F.lit(VALUE_SCALE))
+        .cast("float")
+        .alias("business_value"),
         F.timestamp_micros(
             F.lit(start_us)
             + (F.floor(rid / producers) * ROUND_MS + seeded_hash(seed, "gap", rid) % JITTER_MS) * 1000
