@@ -12,12 +12,14 @@ the last bits matter:
 
 from __future__ import annotations
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from eventide.operators.fold_kernel import fold_sorted_batches, segmented_float32_sums
+
+__all__ = ["segmented_float32_sums"]
+
 WINDOW_KEYS = ["key", "window_start", "window_end"]
 
 
@@ -89,70 +91,4 @@ def float32_fold_totals(windowed: DataFrame) -> DataFrame:
     """
     rows = windowed.select("key", "window_start", "window_end", "partition", "offset", "business_value")
     rows = rows.repartition("key", "window_start").sortWithinPartitions("key", "window_start", "partition", "offset")
-    return rows.mapInPandas(_fold_sorted_batches, FOLD_SCHEMA)
-
-
-def segmented_float32_sums(values: np.ndarray, starts: np.ndarray, initial: np.float32) -> np.ndarray:
-    """Sequential float32 sums of consecutive segments of ``values``.
-
-    ``starts`` are the first indices of the segments (``starts[0] == 0``).
-    The first segment starts from ``initial``, the others from 0.  Each
-    step is one IEEE single-precision addition, applied position by
-    position across all segments at once.
-    """
-    n = len(values)
-    seg = np.repeat(np.arange(len(starts)), np.diff(np.append(starts, n)))
-    pos = np.arange(n) - starts[seg]
-    acc = np.zeros(len(starts), dtype=np.float32)
-    acc[0] = initial
-    order = np.argsort(pos, kind="stable")
-    bounds = np.searchsorted(pos[order], np.arange(pos.max() + 2))
-    for k in range(len(bounds) - 1):
-        rows = order[bounds[k] : bounds[k + 1]]
-        acc[seg[rows]] = acc[seg[rows]] + values[rows]
-    return acc
-
-
-def _fold_sorted_batches(batches):
-    open_group = None  # (key, window_start, window_end, float32 total)
-    for pdf in batches:
-        if pdf.empty:
-            continue
-        keys = pdf["key"].to_numpy(dtype=object)
-        starts_ts = pdf["window_start"].to_numpy()
-        values = pdf["business_value"].to_numpy(dtype=np.float32)
-        boundary = np.ones(len(pdf), dtype=bool)
-        boundary[1:] = (keys[1:] != keys[:-1]) | (starts_ts[1:] != starts_ts[:-1])
-        continues = open_group is not None and keys[0] == open_group[0] and starts_ts[0] == open_group[1]
-        seg_starts = np.flatnonzero(boundary)
-        initial = open_group[3] if continues else np.float32(0)
-        if open_group is not None and not continues:
-            yield _one_row(open_group)
-        sums = segmented_float32_sums(values, seg_starts, initial)
-        ends = pdf["window_end"].to_numpy()
-        done = pd.DataFrame(
-            {
-                "key": keys[seg_starts[:-1]],
-                "window_start": starts_ts[seg_starts[:-1]],
-                "window_end": ends[seg_starts[:-1]],
-                "total_value": sums[:-1],
-            }
-        )
-        if len(done):
-            yield done
-        last = seg_starts[-1]
-        open_group = (keys[last], starts_ts[last], ends[last], sums[-1])
-    if open_group is not None:
-        yield _one_row(open_group)
-
-
-def _one_row(group) -> pd.DataFrame:
-    key, start, end, total = group
-    return pd.DataFrame(
-        {
-            "key": [key],
-            "window_start": [start],
-            "window_end": [end],
-            "total_value": np.array([total], dtype=np.float32),
-        }
-    )
+    return rows.mapInPandas(fold_sorted_batches, FOLD_SCHEMA)
