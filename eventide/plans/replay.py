@@ -77,18 +77,19 @@ class Replay:
     @cached_property
     def rejected(self) -> DataFrame:
         """One row per rejected (partition, offset), record columns + reason."""
-        rows = self.classified.where(~F.col("accepted")).select(*REJECTED_COLUMNS)
-        return rows.dropDuplicates(["partition", "offset"])
+        # Rows repeating a (partition, offset) are identical copies, so a
+        # hash distinct removes them without sorting.
+        return self.classified.where(~F.col("accepted")).select(*REJECTED_COLUMNS).distinct()
 
     @cached_property
     def accepted(self) -> DataFrame:
         """One row per accepted (partition, offset), flat message columns."""
-        return self._accepted_rows.dropDuplicates(["partition", "offset"])
+        return self._accepted_rows.distinct()
 
     @cached_property
     def distinct_records(self) -> DataFrame:
         """One row per (partition, offset) of the log, with ``reject_reason``."""
-        return self.classified.select(*RECORD_COLUMNS, "reject_reason").dropDuplicates(["partition", "offset"])
+        return self.classified.select(*RECORD_COLUMNS, "reject_reason").distinct()
 
     @cached_property
     def stream_times(self) -> StreamTimes:
