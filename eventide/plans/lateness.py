@@ -8,7 +8,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventide.functions.time import duration_ms, millis_between
+from eventide.functions.time import duration_ms, hour_start, millis_between
 from eventide.plans.replay import CLASSIFIED_RECORDS_SQL
 from eventide.plans.replay import FIVE_SECONDS_US, timed_records_sql
 from eventide.plans.windowed_totals import log_replay
@@ -197,3 +197,30 @@ def stream_time_jumps(
         "jump_ms",
         F.coalesce(F.col("late_after"), F.lit(0)).cast("bigint").alias("late_after"),
     )
+
+
+PRODUCER_LATENESS_SQL = f"""{_TIMED}
+SELECT generator_name,
+       make_timestamp(us - (us % 3600000000)) AS hour_start,
+       count(*) AS records,
+       count(*) FILTER (WHERE is_late) AS late_records,
+       coalesce(sum(business_value::DOUBLE) FILTER (WHERE is_late), 0.0) AS late_value,
+       max((prev_us - us) // 1000) FILTER (WHERE is_late) AS max_lateness_ms
+FROM timed GROUP BY ALL
+"""
+
+
+def producer_lateness(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per producer and UTC hour of event time: accepted records, how many
+    were dropped as late, their value and the worst lateness.  A producer
+    whose clock runs behind shows late records in every partition; a slow
+    partition shows them for every producer."""
+    timed = log_replay(spark, tables_dir).timed
+    lateness_ms = millis_between(F.col("prev_stream_time"), F.col("event_time"))
+    late = F.col("is_late")
+    return timed.groupBy("generator_name", hour_start(F.col("event_time")).alias("hour_start")).agg(
+        F.count(F.lit(1)).alias("records"),
+        F.count(F.when(late, 1)).alias("late_records"),
+        F.coalesce(F.sum(F.when(late, F.col("business_value").cast("double"))), F.lit(0.0)).alias("late_value"),
+        F.max(F.when(late, lateness_ms)).alias("max_lateness_ms"),
+    )

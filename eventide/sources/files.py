@@ -11,15 +11,23 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` exists, asking the path's Hadoop file system."""
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(hadoop_path))
+    """Whether ``path`` exists on its file system.
+
+    Asks Spark's own file listing (public API, any Hadoop-compatible file
+    system); a missing path raises ``PATH_NOT_FOUND`` when the reader lists it.
+    """
+    try:
+        spark.read.format("binaryFile").option("pathGlobFilter", "_*").load(path)
+    except AnalysisException as err:
+        if "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err):
+            return False
+        raise
+    return True
 
 
 def is_committed(spark: SparkSession, path: str) -> bool:
