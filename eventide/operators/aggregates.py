@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from eventide.operators.fold_kernel import fold_sorted_batches, segmented_float32_sums
+from eventide.operators.joins import broadcast_if_small
+from eventide.operators.prefix import running_aggregate
 
 __all__ = ["segmented_float32_sums"]
 
@@ -55,19 +57,46 @@ def decimal_totals(windowed: DataFrame, scale: int = 2, precision: int = 18) ->
     )
 
 
-def running_totals(windowed: DataFrame) -> DataFrame:
+# A (key, window) group with more rows than this is ranked in offset chunks.
+HOT_GROUP_ROWS = 1 << 20
+
+
+def running_totals(windowed: DataFrame, hot_group_rows: int = HOT_GROUP_ROWS) -> DataFrame:
     """Running total of each key and window in (partition, offset) order.
 
     One row per input row with ``running_total``: the sum over rows of the
-    same key and window at or before it.  A (key, window) group is bounded
-    by the window's length, so one sorted pass per group suffices.
+    same key and window at or before it.  Ordinary groups take one sorted
+    window pass.  Groups above ``hot_group_rows`` (found with a partially
+    aggregated count; their list is broadcast after a size check) are cut
+    into ``(partition, offset chunk)`` pieces and combined with a running
+    sum over the pieces, so a single hot key never lands in one task.
     """
-    w = (
-        Window.partitionBy("key", "window_start")
-        .orderBy("partition", "offset")
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    keys = ["key", "window_start"]
+    value = F.col("business_value").cast("double")
+    sizes = windowed.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows"))
+    hot = broadcast_if_small(
+        sizes.where(F.col("_rows") > hot_group_rows).select(*keys, F.lit(True).alias("_hot")),
+        HOT_GROUPS_BROADCAST_ROWS,
     )
-    return windowed.withColumn("running_total", F.sum(F.col("business_value").cast("double")).over(w))
+    tagged = windowed.join(hot, keys, "left")
+    plain = tagged.where(F.col("_hot").isNull()).drop("_hot")
+    w = Window.partitionBy(*keys).orderBy("partition", "offset").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    plain = plain.withColumn("running_total", F.sum(value).over(w))
+    split = tagged.where(F.col("_hot").isNotNull()).drop("_hot").withColumn("_value", value)
+    split = running_aggregate(
+        split,
+        keys,
+        "offset",
+        "_value",
+        "sum",
+        "running_total",
+        include_current=True,
+        leading_cols=("partition",),
+    ).drop("_value")
+    return plain.unionByName(split)
+
+
+HOT_GROUPS_BROADCAST_ROWS = 100_000
 
 
 FOLD_SCHEMA = T.StructType(

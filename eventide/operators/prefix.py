@@ -52,23 +52,28 @@ def running_aggregate(
     *,
     include_current: bool,
     tiebreak_cols: tuple[str, ...] = (),
+    leading_cols: tuple[str, ...] = (),
     chunk_size: int = DEFAULT_CHUNK_SIZE,
 ) -> DataFrame:
     """Add ``out_col`` = ``func(value_col)`` over rows of the same group that
     come before (and, if ``include_current``, at) each row in
-    ``(order_col, *tiebreak_cols)`` order.  Rows with equal order keys must
-    be told apart by the tiebreak columns.
+    ``(*leading_cols, order_col, *tiebreak_cols)`` order.  Rows with equal
+    order keys must be told apart by the tiebreak columns.  Chunks are
+    ``(*leading_cols, order_col div chunk_size)``.
 
     ``max`` gives null when no row precedes; ``sum`` gives 0.
     """
     agg = _AGG[func]
     combine = _COMBINE[func]
     chunk = "_chunk"
-    keys = list(group_cols) + [chunk]
+    chunk_keys = list(leading_cols) + [chunk]
+    keys = list(group_cols) + chunk_keys
     x = df.withColumn(chunk, chunk_of(F.col(order_col), chunk_size)).repartition(*keys)
 
     per_chunk = x.groupBy(*keys).agg(agg(value_col).alias("_chunk_value"))
-    earlier_chunks = Window.partitionBy(*group_cols).orderBy(chunk).rowsBetween(Window.unboundedPreceding, -1)
+    earlier_chunks = (
+        Window.partitionBy(*group_cols).orderBy(*chunk_keys).rowsBetween(Window.unboundedPreceding, -1)
+    )
     prior = per_chunk.select(*keys, agg("_chunk_value").over(earlier_chunks).alias("_prior"))
 
     upper = Window.currentRow if include_current else -1

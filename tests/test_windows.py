@@ -116,3 +116,24 @@ def test_decimal_totals_round_half_away_from_zero(spark):
     got = {r.key: r.total_value for r in A.decimal_totals(rp.closed_kept()).collect()}
     # 0.125 is exact and rounds up; 2.675 as a float is 2.67499995...
     assert str(got["TYPE1"]) == "2.80"
+
+
+def test_hot_groups_are_split_with_the_same_running_totals(spark):
+    # Three made-up partitions feeding one hot key and window, plus a cold key.
+    rows = []
+    for part in range(3):
+        for i in range(40):
+            rows.append(("TYPE1", payload(value=str(1 + (i % 5) * 0.25)), 1000 + i, part, i * 3))
+    rows.append(("TYPE2", payload(mtype='"TYPE2"', value="2"), 1500, 0, 500))
+    rp = replay(records_df(spark, rows), registry_df(spark), land=LAND_NONE)
+    plain = {(r.partition, r.offset): r.running_total for r in A.running_totals(rp.kept).collect()}
+    split = {(r.partition, r.offset): r.running_total for r in A.running_totals(rp.kept, hot_group_rows=10).collect()}
+    assert plain.keys() == split.keys()
+    for k, v in plain.items():
+        assert split[k] == pytest.approx(v, rel=1e-12)
+    ordered = sorted((k for k in plain if k != (0, 500)))
+    running = 0.0
+    values = {(r.partition, r.offset): r.business_value for r in rp.kept.collect()}
+    for k in ordered:
+        running += values[k]
+        assert split[k] == pytest.approx(running, rel=1e-12)
