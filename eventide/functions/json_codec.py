@@ -99,6 +99,29 @@ def variant_float(v: Column) -> Column:
     return F.try_variant_get(v, "$", "float")
 
 
+def decode_message(value: Column) -> Column:
+    """Bare message JSON to ``struct<generator_name, message_type,
+    business_value>`` (fields null when absent or of another JSON type)."""
+    doc = parse_document(value)
+    return F.struct(
+        F.try_variant_get(doc, "$.generatorName", "string").alias("generator_name"),
+        F.try_variant_get(doc, "$.messageType", "string").alias("message_type"),
+        F.try_variant_get(doc, "$.businessValue", "float").alias("business_value"),
+    )
+
+
+def decode_envelope(value: Column) -> Column:
+    """Envelope JSON to the same struct as :func:`decode_message`, without
+    validation (see :func:`eventide.operators.validate.classify_records`
+    for the strict checks)."""
+    doc = parse_document(value)
+    return F.struct(
+        F.try_variant_get(doc, "$.messageData.generatorName", "string").alias("generator_name"),
+        F.try_variant_get(doc, "$.messageData.messageType", "string").alias("message_type"),
+        F.try_variant_get(doc, "$.messageData.businessValue", "float").alias("business_value"),
+    )
+
+
 def decode_total(value: Column) -> Column:
     """``totalValue`` of a total JSON payload as a double (null if absent)."""
     return F.try_variant_get(F.try_parse_json(value), f"$.{TOTAL_FIELD}", "double")

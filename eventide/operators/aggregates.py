@@ -12,11 +12,14 @@ the last bits matter:
 
 from __future__ import annotations
 
+import functools
+
+import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from eventide.operators.fold_kernel import fold_sorted_batches, segmented_float32_sums
+from eventide.operators.fold_kernel import float32_add, fold_sorted_batches, segmented_float32_sums
 from eventide.operators.joins import broadcast_if_small
 from eventide.operators.prefix import running_aggregate
 
@@ -109,15 +112,33 @@ FOLD_SCHEMA = T.StructType(
 )
 
 
+def ordered_fold(
+    windowed: DataFrame,
+    initial,
+    step,
+    result_type: T.DataType = T.FloatType(),
+    value_dtype=None,
+) -> DataFrame:
+    """A custom aggregate made of an initial value and an adder, applied to
+    each key and window's ``business_value`` in ascending (partition,
+    offset) order: ``key, window_start, window_end, total_value``.
+
+    ``step(acc, x)`` must work element-wise on numpy arrays.  Rows are
+    shuffled by (key, window) and sorted inside each task; the fold streams
+    over the sorted rows in Arrow batches, carrying the open group from one
+    batch to the next, so no group is ever held in memory.
+    """
+    dtype = value_dtype or (np.float32 if isinstance(result_type, T.FloatType) else np.float64)
+    schema = T.StructType(FOLD_SCHEMA.fields[:3] + [T.StructField("total_value", result_type)])
+    rows = windowed.select("key", "window_start", "window_end", "partition", "offset", "business_value")
+    rows = rows.repartition("key", "window_start").sortWithinPartitions("key", "window_start", "partition", "offset")
+    fold = functools.partial(fold_sorted_batches, initial=dtype(initial), step=step, dtype=dtype)
+    return rows.mapInPandas(fold, schema)
+
+
 def float32_fold_totals(windowed: DataFrame) -> DataFrame:
     """Per key and window: start from 0 and add each value in ascending
     (partition, offset) order, rounding to the nearest 32-bit float after
     every addition (ties to even), as the original's float accumulator does.
-
-    Rows are shuffled by (key, window) and sorted inside each task; the fold
-    then streams over the sorted rows in Arrow batches, carrying the open
-    group from one batch to the next, so no group is ever held in memory.
     """
-    rows = windowed.select("key", "window_start", "window_end", "partition", "offset", "business_value")
-    rows = rows.repartition("key", "window_start").sortWithinPartitions("key", "window_start", "partition", "offset")
-    return rows.mapInPandas(fold_sorted_batches, FOLD_SCHEMA)
+    return ordered_fold(windowed, 0.0, float32_add, T.FloatType())

@@ -55,6 +55,13 @@ CLASSIFIED_COLUMNS = RECORD_COLUMNS + [
 ]
 
 
+def assign_event_time(timestamp: Column) -> Column:
+    """Event time is the record timestamp (the producer's clock at send).
+    Null or pre-1970 timestamps are not valid event times; the caller
+    rejects them as ``bad_timestamp``."""
+    return F.when(timestamp.isNotNull() & (F.unix_micros(timestamp) >= 0), timestamp)
+
+
 def registered_type_names(registry: DataFrame) -> DataFrame:
     """Distinct registered type names, flagged for a lookup join."""
     names = registry.select(F.col("type_name").alias("_type_name")).where(F.col("_type_name").isNotNull())
@@ -132,7 +139,7 @@ def classify_records(records: DataFrame, registry: DataFrame) -> DataFrame:
     return df.select(
         *RECORD_COLUMNS,
         reason.alias("reject_reason"),
-        c("timestamp").alias("event_time"),
+        assign_event_time(c("timestamp")).alias("event_time"),
         "generator_name",
         "message_type",
         "business_value",

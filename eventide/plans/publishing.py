@@ -80,6 +80,11 @@ def encode_envelope_json(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def key_by_type(messages: DataFrame) -> DataFrame:
+    """Set the record key to the message type's name, as the producer does."""
+    return messages.withColumn("key", F.col("message_type"))
+
+
 def outbox_outcomes(outbox: DataFrame, registry: DataFrame) -> DataFrame:
     """One row per outbox message: a keyed, encoded record or a rejection.
 
@@ -93,11 +98,11 @@ def outbox_outcomes(outbox: DataFrame, registry: DataFrame) -> DataFrame:
     reason = F.when(F.col("_registered").isNull(), F.lit("unknown_type")).when(
         v.isNull() | F.isnan(v) | (v == F.lit(float("inf"))) | (v == F.lit(float("-inf"))), F.lit("bad_value")
     )
-    df = df.withColumn("reject_reason", reason)
+    df = key_by_type(df.withColumn("reject_reason", reason))
     ok = F.col("reject_reason").isNull()
     return df.select(
         "message_id",
-        F.when(ok, F.col("message_type")).alias("key"),
+        F.when(ok, F.col("key")).alias("key"),
         F.when(ok, encode_envelope(F.col("generator_name"), F.col("message_type"), v)).alias("value"),
         F.when(ok, F.col("created_at")).alias("timestamp"),
         "reject_reason",
@@ -143,8 +148,8 @@ def outbox_end_to_end_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def synthetic_records(messages: DataFrame) -> DataFrame:
     """Generated messages keyed by type and encoded, one partition, offset = id."""
-    return messages.select(
-        F.col("message_type").alias("key"),
+    return key_by_type(messages).select(
+        "key",
         encode_envelope(F.col("generator_name"), F.col("message_type"), F.col("business_value")).alias("value"),
         F.col("event_time").alias("timestamp"),
         F.lit(PUBLISHED_PARTITION).cast("int").alias("partition"),

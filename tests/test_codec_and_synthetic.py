@@ -101,3 +101,33 @@ def test_synthetic_end_to_end_small_sizes(spark, sf001, n):
     df = publishing.synthetic_end_to_end_totals(spark, sf001, n=n)
     assert df.columns == ["key", "window_start", "window_end", "total_value"]
     assert df.count() <= n
+
+
+def test_bare_message_and_total_shapes(spark):
+    from eventide.functions.json_codec import decode_message, decode_total, encode_message, encode_total
+
+    df = spark.createDataFrame([("Generator 2", "TYPE3", 2.5, 7.25)], "g string, t string, v float, total double")
+    out = df.select(
+        decode_message(encode_message(F.col("g"), F.col("t"), F.col("v"))).alias("m"),
+        decode_total(encode_total(F.col("total"))).alias("total"),
+        encode_total(F.col("total")).alias("total_json"),
+    ).collect()[0]
+    assert (out.m.generator_name, out.m.message_type, out.m.business_value) == ("Generator 2", "TYPE3", 2.5)
+    assert out.total == 7.25
+    assert json.loads(out.total_json) == {"totalValue": 7.25}
+
+
+def test_ordered_fold_with_a_custom_adder(spark):
+    from eventide.operators.aggregates import ordered_fold
+    from eventide.plans.replay import LAND_NONE, replay
+    from rows import payload, records_df
+
+    # Made-up values; the adder keeps only the last value seen, so order matters.
+    rows = [("TYPE1", payload(value=str(v)), 100 + i, 0, i) for i, v in enumerate([3.0, 1.0, 2.0])]
+    rows.append(("TYPE2", payload(mtype='"TYPE2"', value="9"), 60000, 0, 9))
+    rp = replay(records_df(spark, rows), registry_df(spark), land=LAND_NONE)
+    from pyspark.sql import types as T
+
+    last = ordered_fold(rp.closed_kept(), 0.0, lambda acc, x: x, T.DoubleType())
+    got = {r.key: r.total_value for r in last.collect()}
+    assert got == {"TYPE1": 2.0}
