@@ -20,7 +20,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from eventide.operators.fold_kernel import float32_add, fold_sorted_batches, segmented_float32_sums
-from eventide.operators.joins import broadcast_if_small
 from eventide.operators.prefix import running_aggregate
 
 __all__ = ["segmented_float32_sums"]
@@ -64,23 +63,27 @@ def decimal_totals(windowed: DataFrame, scale: int = 2, precision: int = 18) ->
 HOT_GROUP_ROWS = 1 << 20
 
 
-def running_totals(windowed: DataFrame, hot_group_rows: int = HOT_GROUP_ROWS) -> DataFrame:
+def running_totals(
+    windowed: DataFrame, hot_group_rows: int = HOT_GROUP_ROWS, group_sizes: DataFrame | None = None
+) -> DataFrame:
     """Running total of each key and window in (partition, offset) order.
 
     One row per input row with ``running_total``: the sum over rows of the
     same key and window at or before it.  Ordinary groups take one sorted
-    window pass.  Groups above ``hot_group_rows`` (found with a partially
-    aggregated count; their list is broadcast after a size check) are cut
-    into ``(partition, offset chunk)`` pieces and combined with a running
-    sum over the pieces, so a single hot key never lands in one task.
+    window pass.  Groups above ``hot_group_rows`` are cut into
+    ``(partition, offset chunk)`` pieces and combined with a running sum
+    over the pieces, so a single hot key never lands in one task.
+
+    ``group_sizes`` (``key, window_start, _rows``) may give an upper bound of
+    each group's size from a cheaper source; the result is exact either way.
+    The hot-group list is small; the join is left to AQE, which broadcasts it
+    once its measured size allows.
     """
     keys = ["key", "window_start"]
     value = F.col("business_value").cast("double")
-    sizes = windowed.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows"))
-    hot = broadcast_if_small(
-        sizes.where(F.col("_rows") > hot_group_rows).select(*keys, F.lit(True).alias("_hot")),
-        HOT_GROUPS_BROADCAST_ROWS,
-    )
+    if group_sizes is None:
+        group_sizes = windowed.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows"))
+    hot = group_sizes.where(F.col("_rows") > hot_group_rows).select(*keys, F.lit(True).alias("_hot"))
     tagged = windowed.join(hot, keys, "left")
     plain = tagged.where(F.col("_hot").isNull()).drop("_hot")
     w = Window.partitionBy(*keys).orderBy("partition", "offset").rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -99,9 +102,6 @@ def running_totals(windowed: DataFrame, hot_group_rows: int = HOT_GROUP_ROWS) ->
     return plain.unionByName(split)
 
 
-HOT_GROUPS_BROADCAST_ROWS = 100_000
-
-
 FOLD_SCHEMA = T.StructType(
     [
         T.StructField("key", T.StringType()),

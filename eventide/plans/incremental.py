@@ -146,7 +146,7 @@ class IncrementalWindowTotals:
         )
 
         # 2. New progress: last offset and stream time per partition.
-        seen = rp.classified.groupBy("partition").agg(F.max("offset").alias("_last"))
+        seen = rp.landed.groupBy("partition").agg(F.max("offset").alias("_last"))
         streams = rp.stream_times.partitions
         progress = (
             prev_progress.join(seen, "partition", "full")

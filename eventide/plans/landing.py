@@ -59,11 +59,12 @@ class TypedMessageLanding:
             F.col("_done").isNull() | (F.col("offset") > F.col("_done"))
         ).drop("_done")
         rp = Replay(fresh, registry, land=LAND_PARQUET, work_dir=f"{self.state}/classified/run={run}")
+        rp.materialize()
         typed_dir = f"{self.target}/typed/run={run}"
         quarantine_dir = f"{self.target}/quarantine/run={run}"
         write_once(rp.accepted, typed_dir, lambda w: w.parquet(typed_dir))
         write_once(rp.rejected, quarantine_dir, lambda w: w.parquet(quarantine_dir))
-        now = rp.classified.groupBy("partition").agg(F.max("offset").alias("_last"))
+        now = rp.landed.groupBy("partition").agg(F.max("offset").alias("_last"))
         progress = landed.join(now, "partition", "full").select(
             "partition", F.greatest("last_offset", "_last").alias("last_offset")
         )

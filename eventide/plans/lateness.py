@@ -114,6 +114,7 @@ def out_of_order_records(spark: SparkSession, tables_dir: str) -> DataFrame:
 def dispositions(rp) -> DataFrame:
     """``partition, offset, disposition, reason, window_start`` for every
     distinct record of a replay."""
+    rp.materialize()
     rejected = rp.rejected.select(
         "partition",
         "offset",

@@ -52,7 +52,7 @@ class Replay:
 
     @cached_property
     def classified(self) -> DataFrame:
-        """Every input row with ``reject_reason`` and decoded fields.
+        """Every input row with ``reject_reason`` and decoded fields (lazy).
 
         The payload text is kept only for rejected rows (the quarantine
         needs it); accepted rows carry their decoded fields instead.
@@ -60,7 +60,18 @@ class Replay:
         c = F.col
         df = classify_records(spread_records(self.records), self.registry)
         df = df.withColumn("value", F.when(c("reject_reason").isNotNull(), c("value")))
-        df = df.withColumn("accepted", c("reject_reason").isNull())
+        return df.withColumn("accepted", c("reject_reason").isNull())
+
+    @cached_property
+    def landed(self) -> DataFrame:
+        """:attr:`classified`, materialized once per the ``land`` mode.
+
+        Plans that read the classified log more than once (stream time has
+        two branches and a scalar subquery) read it from here, so the JSON
+        is parsed once; single-pass views read :attr:`classified` directly
+        unless the replay was landed already.
+        """
+        df = self.classified
         if self.land == LAND_PARQUET:
             spark = self.records.sparkSession
             path = self.work_dir or new_work_folder(spark, "classified")
@@ -70,31 +81,35 @@ class Replay:
             return df.cache()
         return df
 
-    @cached_property
-    def _accepted_rows(self) -> DataFrame:
-        return self.classified.where(F.col("accepted")).select(*MESSAGE_COLUMNS)
+    def materialize(self) -> "Replay":
+        """Land the classified log now, so every later view reads it."""
+        _ = self.landed
+        return self
+
+    def _rows(self) -> DataFrame:
+        return self.__dict__["landed"] if "landed" in self.__dict__ else self.classified
 
     @cached_property
     def rejected(self) -> DataFrame:
         """One row per rejected (partition, offset), record columns + reason."""
         # Rows repeating a (partition, offset) are identical copies, so a
         # hash distinct removes them without sorting.
-        return self.classified.where(~F.col("accepted")).select(*REJECTED_COLUMNS).distinct()
+        return self._rows().where(~F.col("accepted")).select(*REJECTED_COLUMNS).distinct()
 
     @cached_property
     def accepted(self) -> DataFrame:
         """One row per accepted (partition, offset), flat message columns."""
-        return self._accepted_rows.distinct()
+        return self._rows().where(F.col("accepted")).select(*MESSAGE_COLUMNS).distinct()
 
     @cached_property
     def distinct_records(self) -> DataFrame:
         """One row per (partition, offset) of the log, with ``reject_reason``."""
-        return self.classified.select(*RECORD_COLUMNS, "reject_reason").distinct()
+        return self._rows().select(*RECORD_COLUMNS, "reject_reason").distinct()
 
     @cached_property
     def stream_times(self) -> StreamTimes:
         return assign_stream_time(
-            self._accepted_rows,
+            self.landed.where(F.col("accepted")).select(*MESSAGE_COLUMNS),
             initial=self.initial_stream_time,
             chunk_size=self.chunk_size,
         )

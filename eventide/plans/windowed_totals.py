@@ -110,6 +110,7 @@ def run_windowed_totals_job(rp: Replay, out_dir: str) -> dict[str, str]:
     so both always agree.
     """
     out = {name: f"{out_dir.rstrip('/')}/{name}" for name in ("quarantine", "results", "lines")}
+    rp.materialize()
     R.write_table_once(rp.rejected, out["quarantine"])
     R.write_table_once(rp.final_totals().select(*WINDOW_TOTAL_COLUMNS), out["results"])
     spark = rp.records.sparkSession
@@ -178,8 +179,13 @@ def drop_late_records(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def running_window_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For each kept record, its key and window's running total so far."""
-    kept = log_replay(spark, tables_dir).kept
-    return A.running_totals(kept).select(
+    rp = log_replay(spark, tables_dir).materialize()
+    # Accepted records per key and window bound each group's size from above.
+    accepted = rp.landed.where(F.col("accepted"))
+    sizes = accepted.groupBy("key", window_start(F.col("event_time"), DEFAULT_WINDOW).alias("window_start")).agg(
+        F.count(F.lit(1)).alias("_rows")
+    )
+    return A.running_totals(rp.kept, group_sizes=sizes).select(
         "partition", "offset", "key", "window_start", "window_end", "running_total"
     )
 
