@@ -19,11 +19,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from eventide.operators.fold_kernel import float32_add, fold_sorted_batches, segmented_float32_sums
+from eventide.operators.fold_kernel import float32_add, fold_sorted_batches
 from eventide.operators.prefix import running_aggregate
 
-__all__ = ["segmented_float32_sums"]
-
 WINDOW_KEYS = ["key", "window_start", "window_end"]
 
 

@@ -29,7 +29,7 @@ from pyspark.sql import types as T
 from eventide.operators import aggregates as A
 from eventide.operators.joins import broadcast_if_small
 from eventide.plans.replay import LAND_PARQUET, Replay
-from eventide.schemas import DEFAULT_WINDOW, MESSAGE_COLUMNS, REJECTED_COLUMNS, WINDOW_TOTAL_COLUMNS
+from eventide.schemas import DEFAULT_WINDOW, WINDOW_TOTAL_COLUMNS
 from eventide.sources.files import path_exists, write_once
 
 PROGRESS_SCHEMA = T.StructType(
@@ -223,11 +223,3 @@ def incremental_window_totals_run(
     """One incremental run over ``records`` (new offsets only are taken)."""
     return IncrementalWindowTotals(spark, state_dir, output_dir, **kwargs).run(records, registry)
 
-
-__all__ = [
-    "IncrementalWindowTotals",
-    "MESSAGE_COLUMNS",
-    "REJECTED_COLUMNS",
-    "RunResult",
-    "incremental_window_totals_run",
-]

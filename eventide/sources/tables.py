@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from eventide.schemas import COMMITS_SCHEMA, OUTBOX_SCHEMA, RECORD_SCHEMA, REGISTRY_SCHEMA
+from eventide.schemas import COMMITS_SCHEMA, OUTBOX_SCHEMA, REGISTRY_SCHEMA
 from eventide.sources.log import read_log
 
 LOG_TABLE = "topic_records"
@@ -40,12 +40,3 @@ def outbox(spark: SparkSession, tables_dir: str) -> DataFrame:
 def commits(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _read(spark, tables_dir, COMMITS_TABLE, COMMITS_SCHEMA)
 
-
-__all__ = [
-    "RECORD_SCHEMA",
-    "commits",
-    "log_records",
-    "outbox",
-    "registry",
-    "table_path",
-]

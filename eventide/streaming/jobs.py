@@ -18,11 +18,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from eventide.functions.time import duration_ms
 from eventide.operators.validate import accepted_messages, classify_records
 from eventide.plans.incremental import IncrementalWindowTotals
 from eventide.plans.landing import TypedMessageLanding
 from eventide.plans.publishing import outbox_outcomes, published_records
-from eventide.schemas import DEFAULT_WINDOW, OUTBOX_SCHEMA, RECORD_COLUMNS, REJECTED_SCHEMA
+from eventide.schemas import DEFAULT_WINDOW, OUTBOX_SCHEMA, REJECTED_SCHEMA
 from eventide.session import new_work_folder
 from eventide.sources import results as R
 from eventide.sources import tables
@@ -229,8 +230,6 @@ def micro_batch_window_totals(records: DataFrame, registry: DataFrame, window=DE
 
 
 def _interval(window) -> str:
-    from eventide.functions.time import duration_ms
-
     return f"{duration_ms(window)} milliseconds"
 
 
@@ -250,5 +249,3 @@ def micro_batch_lateness_totals(spark: SparkSession, tables_dir: str) -> DataFra
     _run_to_end(q)
     return spark.read.parquet(f"{work}/results")
 
-
-__all__ = ["RECORD_COLUMNS"]

@@ -10,7 +10,6 @@ import pytest
 from brute_force import final_totals, float32_totals, walk
 from conftest import data_root
 from eventide.plans import quality, windowed_totals
-from eventide.sources import tables
 
 
 def _load(folder):

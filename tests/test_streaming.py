@@ -12,7 +12,6 @@ from eventide.plans import windowed_totals as W
 from eventide.plans.incremental import IncrementalWindowTotals
 from eventide.plans.landing import TypedMessageLanding
 from eventide.plans.quality import quarantine_records
-from eventide.schemas import RECORD_SCHEMA
 from eventide.sources import tables
 from eventide.sources.log import read_log_stream
 from eventide.streaming import jobs

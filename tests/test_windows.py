@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 
 from eventide.operators import aggregates as A
+from eventide.operators.fold_kernel import segmented_float32_sums
 from eventide.plans.replay import LAND_NONE, replay
 from rows import EPOCH, payload, records_df, registry_df
 
@@ -101,7 +102,7 @@ def test_segmented_fold_matches_sequential_loop():
     rng = np.random.default_rng(7)
     values = rng.normal(0, 1e4, 500).astype(np.float32)
     starts = np.array([0, 1, 5, 6, 100, 399], dtype=np.int64)
-    got = A.segmented_float32_sums(values, starts, np.float32(3.5))
+    got = segmented_float32_sums(values, starts, np.float32(3.5))
     bounds = list(starts) + [len(values)]
     for s in range(len(starts)):
         acc = np.float32(3.5) if s == 0 else np.float32(0)
