@@ -2,7 +2,7 @@
 
 Encoding uses ``to_json`` with nulls written out, so every payload has the
 same fields.  Decoding parses the text once into a VARIANT, which keeps the
-JSON type of every value; that is what the strict contract needs (a quoted
+JSON type of every value; that is what strict decoding needs (a quoted
 number is not a number, a number is not a name) and what ``from_json``
 cannot tell apart.  Everything stays inside the JVM: no Python per row.
 """

@@ -3,7 +3,7 @@
 Window sizes are given as milliseconds (int), ``datetime.timedelta`` or
 Spark interval text such as ``"5 seconds"`` or ``"1 hour"``.  Windows are
 tumbling, aligned to 1970-01-01 00:00:00 UTC, start inclusive and end
-exclusive, matching both the original topology and ``F.window``.
+exclusive, matching ``F.window``.
 """
 
 from __future__ import annotations

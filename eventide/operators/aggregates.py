@@ -6,7 +6,7 @@ the last bits matter:
 
 * :func:`decimal_totals` rounds each value to cents and adds decimals, so
   the result is the same under any order or partitioning;
-* :func:`float32_fold_totals` repeats the original's 32-bit float addition
+* :func:`float32_fold_totals` repeats a 32-bit float accumulator's addition
   in a fixed record order, bit for bit.
 """
 
@@ -137,6 +137,6 @@ def ordered_fold(
 def float32_fold_totals(windowed: DataFrame) -> DataFrame:
     """Per key and window: start from 0 and add each value in ascending
     (partition, offset) order, rounding to the nearest 32-bit float after
-    every addition (ties to even), as the original's float accumulator does.
+    every addition (ties to even), as a 32-bit float accumulator does.
     """
     return ordered_fold(windowed, 0.0, float32_add, T.FloatType())

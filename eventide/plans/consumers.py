@@ -12,7 +12,7 @@ from eventide.sources import tables
 
 DEFAULT_GROUP = "totals-consumer"
 
-# Reference SQL (DuckDB, tables registered as views under their names).
+# Expected-result SQL (DuckDB, tables registered as views under their names).
 CONSUMER_LAG_SQL = """
 WITH recs AS (SELECT DISTINCT "partition", "offset" FROM topic_records),
 parts AS (SELECT "partition", count(*) AS n, max("offset") + 1 AS end_offset FROM recs GROUP BY 1),

@@ -15,7 +15,7 @@ from eventide.plans.windowed_totals import log_replay
 
 DISPOSITIONS = ["rejected", "late", "closed", "open"]
 
-# Reference SQL (DuckDB, tables registered as views under their names).
+# Expected-result SQL (DuckDB, tables registered as views under their names).
 _TIMED = timed_records_sql(FIVE_SECONDS_US)
 
 LATE_RECORD_AUDIT_SQL = f"""{_TIMED}

@@ -18,7 +18,7 @@ from eventide.sources.synthetic import DEFAULT_SEED, DEFAULT_START, generate_mes
 PUBLISHED_PARTITION = 0
 OUTCOME_COLUMNS = ["message_id", "key", "value", "timestamp", "reject_reason"]
 
-# Reference SQL (DuckDB, tables registered as views under their names).
+# Expected-result SQL (DuckDB, tables registered as views under their names).
 # Published outbox messages are valid envelopes of registered types, so the
 # consumer accepts all of them except those without a usable timestamp.
 PUBLISHED_OUTBOX_RECORDS_SQL = """
@@ -203,6 +203,6 @@ def synthetic_end_to_end_totals(
     start=DEFAULT_START,
 ) -> DataFrame:
     """Generate seeded traffic, publish it and compute the final closed
-    5-second totals, as the original demo would print them."""
+    5-second totals a consumer of that traffic would report."""
     records = synthetic_records(generate_messages_table(spark, tables_dir, n, seed, producers, start))
     return replay(records, tables.registry(spark, tables_dir)).final_totals()

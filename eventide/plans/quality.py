@@ -15,7 +15,7 @@ from eventide.sources import tables
 
 REGISTRY_ROWS = 100_000
 
-# Reference SQL (DuckDB, tables registered as views under their names).
+# Expected-result SQL (DuckDB, tables registered as views under their names).
 DISTINCT_RECORDS_SQL = """
 SELECT DISTINCT ON ("partition", "offset") key, value, "timestamp", "partition", "offset"
 FROM topic_records

@@ -151,8 +151,8 @@ def replay(records: DataFrame, registry: DataFrame, window=DEFAULT_WINDOW, **kwa
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB, tables registered as views under their names), used
-# to test the plans.  ``CLASSIFIED_RECORDS_SQL`` classifies every distinct
+# Expected-result SQL (DuckDB, tables registered as views under their names),
+# used to test the plans.  ``CLASSIFIED_RECORDS_SQL`` classifies every distinct
 # record.  DuckDB's JSON reader is looser than the rules, so the checks are
 # explicit: text after the first complete object is cut off by finding the
 # shortest valid prefix, unquoted NaN/Infinity and repeated field names are

@@ -1,4 +1,4 @@
-"""Windowed totals of the message log: the original topology as a batch
+"""Windowed totals of the message log: the streaming consumer as a batch
 replay, plus its variants (hourly, decimal, float32, open windows, running
 updates) and its outputs (result table, text lines, keyed JSON records)."""
 
@@ -25,7 +25,7 @@ from eventide.sources import tables
 HOUR = "1 hour"
 
 
-# Reference SQL (DuckDB, tables registered as views under their names).
+# Expected-result SQL (DuckDB, tables registered as views under their names).
 def _closed_totals_sql(window_us: int, group: str = "") -> str:
     return f"""{timed_records_sql(window_us)}
 SELECT {group} key, make_timestamp(ws_us) AS window_start, make_timestamp(we_us) AS window_end,
@@ -148,7 +148,7 @@ def decimal_window_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def float32_window_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Final 5-second totals with the original's 32-bit float addition in
+    """Final 5-second totals with 32-bit float accumulation in
     (partition, offset) order."""
     return A.float32_fold_totals(log_replay(spark, tables_dir).closed_kept())
 

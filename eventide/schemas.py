@@ -102,10 +102,10 @@ REJECT_REASONS = [
 # Reasons an outbox message is not published, in priority order.
 OUTBOX_REJECT_REASONS = ["unknown_type", "bad_value"]
 
-# The message types the original producer knows, in declaration order.
+# The default message types a producer knows, in declaration order.
 DEFAULT_MESSAGE_TYPES = ["TYPE1", "TYPE2", "TYPE3", "TYPE4", "TYPE5"]
 
-# Defaults of the original topology: 5 s tumbling windows with no grace,
+# Defaults of the consumer: 5 s tumbling windows with no grace,
 # three producers, one topic.
 DEFAULT_WINDOW = "5 seconds"
 DEFAULT_PRODUCERS = 3

@@ -18,7 +18,7 @@ def result_line(key: Column, total: Column) -> Column:
 
 
 def result_lines(totals: DataFrame) -> DataFrame:
-    """One ``line`` per total, without window bounds, as the original logs."""
+    """One ``line`` per total, without window bounds, as a log line."""
     return totals.select(result_line(F.col("key"), F.col("total_value")).alias("line"))
 
 

@@ -1,6 +1,6 @@
 """Seeded synthetic producer traffic.
 
-Reproduces the original demo's producers at any size: N named producers
+Reproduces producer traffic at any size: N named producers
 take turns, each message has a uniformly drawn type and a value in
 [0, 10), and one producer's messages are about 1.5 s apart.  Every field is
 a pure function of the row id and the seed, via ``h(tag)`` = the first
@@ -21,8 +21,8 @@ from eventide.schemas import DEFAULT_PRODUCERS
 
 DEFAULT_SEED = 42
 DEFAULT_START = dt.datetime(2026, 4, 6, tzinfo=dt.timezone.utc)
-# Producer pause in the original: 1000 to 1999 ms.  A fixed 1500 ms step per
-# round plus 0-499 ms jitter keeps the mean and range without a running sum.
+# A producer pauses 1000 to 1999 ms between messages.  A fixed 1500 ms step
+# per turn plus 0-499 ms jitter keeps the mean and range without a running sum.
 ROUND_MS = 1500
 JITTER_MS = 500
 VALUE_STEPS = 1_000_000
