@@ -7,6 +7,7 @@ State lives in a folder of run-numbered sub-folders:
 ``runs/``                 one row per committed run (the commit record)
 ``run=<n>/bounds``        per partition: last offset taken by run n
 ``run=<n>/progress``      per partition: last processed offset, stream time
+``run=<n>/merged``        all windows of run n: open ones carried plus new totals
 ``run=<n>/open``          totals of windows still open after run n
 ``run=<n>/classified``    the run's classified records (frozen input)
 
@@ -48,6 +49,7 @@ OPEN_SCHEMA = T.StructType(
         T.StructField("total_value", T.DoubleType()),
     ]
 )
+MERGED_SCHEMA = T.StructType(OPEN_SCHEMA.fields + [T.StructField("touched", T.BooleanType())])
 # Progress holds one row per log partition.
 PROGRESS_BROADCAST_ROWS = 1_000_000
 
@@ -101,10 +103,6 @@ class IncrementalWindowTotals:
         rows = self.spark.read.schema(RUNS_SCHEMA).parquet(path).distinct().collect()
         return sorted(r.run for r in rows)
 
-    def _last_before(self, run: int) -> int | None:
-        earlier = [r for r in self.committed_runs() if r < run]
-        return earlier[-1] if earlier else None
-
     def progress(self, run: int | None) -> DataFrame:
         if run is None:
             return self.spark.createDataFrame([], PROGRESS_SCHEMA)
@@ -112,8 +110,9 @@ class IncrementalWindowTotals:
 
     def open_windows(self, run: int | None) -> DataFrame:
         if run is None:
-            return self.spark.createDataFrame([], OPEN_SCHEMA)
-        return self.spark.read.schema(OPEN_SCHEMA).parquet(f"{self._run_dir(run)}/open")
+            return self.spark.createDataFrame([], OPEN_SCHEMA).withColumn("_touched", F.lit(None).cast("boolean"))
+        df = self.spark.read.schema(OPEN_SCHEMA).parquet(f"{self._run_dir(run)}/open")
+        return df.withColumn("_touched", F.lit(None).cast("boolean"))
 
     def next_run(self) -> int:
         runs = self.committed_runs()
@@ -122,11 +121,13 @@ class IncrementalWindowTotals:
     # ---- one run -----------------------------------------------------
     def run(self, records: DataFrame, registry: DataFrame, run: int | None = None) -> RunResult:
         """Process the records of ``records`` above the processed offsets."""
-        run = self.next_run() if run is None else run
+        runs = self.committed_runs()
+        run = (runs[-1] + 1 if runs else 0) if run is None else run
         run_dir = self._run_dir(run)
-        prev = self._last_before(run)
+        earlier = [r for r in runs if r < run]
+        prev = earlier[-1] if earlier else None
         prev_progress = self.progress(prev)
-        done = run in self.committed_runs()
+        done = run in runs
 
         # 1. Freeze the run's input: offsets above the processed ones.
         progress_b = broadcast_if_small(
@@ -161,31 +162,32 @@ class IncrementalWindowTotals:
         write_once(progress, progress_dir, lambda w: w.parquet(progress_dir))
         progress = self.spark.read.schema(PROGRESS_SCHEMA).parquet(progress_dir)
 
-        # 3. Merge this run's kept totals into the open windows.
+        # 3. Merge this run's kept totals into the open windows, once.
         new_totals = A.window_totals(rp.kept).select(*WINDOW_TOTAL_COLUMNS)
         merged = (
             self.open_windows(prev)
-            .unionByName(new_totals)
+            .unionByName(new_totals.withColumn("_touched", F.lit(True)))
             .groupBy("key", "window_start", "window_end")
-            .agg(F.sum("total_value").alias("total_value"))
+            .agg(F.sum("total_value").alias("total_value"), F.max("_touched").alias("touched"))
         )
+        merged_dir = f"{run_dir}/merged"
+        write_once(merged, merged_dir, lambda w: w.parquet(merged_dir))
+        merged = self.spark.read.schema(MERGED_SCHEMA).parquet(merged_dir)
+
         closing = self._closing_time(progress)
-        is_closed = F.col("window_end") <= closing
+        is_closed = F.coalesce(F.col("window_end") <= closing, F.lit(False))
         open_dir = f"{run_dir}/open"
-        write_once(merged.where(~is_closed | closing.isNull()), open_dir, lambda w: w.parquet(open_dir))
+        write_once(merged.where(~is_closed).select(*WINDOW_TOTAL_COLUMNS), open_dir, lambda w: w.parquet(open_dir))
         closed_dir = f"{self.output_dir}/run={run}"
-        closed = merged.where(is_closed)
+        closed = merged.where(is_closed).select(*WINDOW_TOTAL_COLUMNS)
         write_once(closed, closed_dir, lambda w: w.parquet(closed_dir))
 
         # 4. Commit the run.
         if not done:
             self.spark.createDataFrame([(run,)], RUNS_SCHEMA).write.mode("append").parquet(f"{self.state_dir}/runs")
-        touched = new_totals.select("key", "window_start").distinct()
-        changed = (
-            merged.join(touched, ["key", "window_start"], "left_semi")
-            .unionByName(closed)
-            .dropDuplicates(["key", "window_start"])
-            .withColumn("is_closed", F.coalesce(is_closed, F.lit(False)))
+        # Windows whose total changed in this run, or that closed in it.
+        changed = merged.where(F.coalesce(F.col("touched"), F.lit(False)) | is_closed).select(
+            *WINDOW_TOTAL_COLUMNS, is_closed.alias("is_closed")
         )
         return RunResult(
             run=run,
