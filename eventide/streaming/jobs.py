@@ -1,7 +1,9 @@
 """Streaming jobs.
 
-Exact jobs (per-record lateness, closing across partitions, insert-once
-landing) run each micro-batch through the incremental engines with
+The quarantine stream drops copies with a per-partition stateful operator
+(``applyInPandasWithState``) and writes through the exactly-once file sink.
+Exact totals (per-record lateness, closing across partitions) and the
+insert-once landing run each micro-batch through the incremental engines with
 ``foreachBatch``: the batch id is the run number, so a batch replayed after
 a restart rewrites nothing and repeats no row.  Progress of the source is
 kept in the query checkpoint; window state in the engine's state folder.
@@ -17,6 +19,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupStateTimeout
 
 from eventide.functions.time import duration_ms
 from eventide.operators.validate import accepted_messages, classify_records
@@ -29,6 +32,7 @@ from eventide.sources import results as R
 from eventide.sources import tables
 from eventide.sources.files import path_exists, write_once
 from eventide.sources.log import read_log_stream
+from eventide.streaming.offset_state import pass_new_offsets
 
 
 def _start(stream: DataFrame, checkpoint: str, handler, trigger: dict) -> StreamingQuery:
@@ -130,9 +134,10 @@ def upsert_running_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_upsert_table(spark, f"{work}/upsert")
 
 
-# ---------------------------------------------------------------- quarantine
-def start_quarantine(records: DataFrame, registry: DataFrame, work_dir: str, trigger: dict | None = None):
-    """Stream rejected records into ``work_dir/landing/quarantine``, each
+# ---------------------------------------------------------------- landing
+def start_landing(records: DataFrame, registry: DataFrame, work_dir: str, trigger: dict | None = None):
+    """Stream the log into a typed table and a quarantine table under
+    ``work_dir/landing`` (see :class:`TypedMessageLanding`), each
     (partition, offset) once across batches and restarts."""
     landing = TypedMessageLanding(records.sparkSession, f"{work_dir}/landing")
 
@@ -142,11 +147,40 @@ def start_quarantine(records: DataFrame, registry: DataFrame, work_dir: str, tri
     return _start(records, f"{work_dir}/checkpoint", handle, trigger or {"availableNow": True})
 
 
+# ---------------------------------------------------------------- quarantine
+def new_offsets_only(stream: DataFrame) -> DataFrame:
+    """Pass each (partition, offset) once, even when copies arrive in later
+    micro-batches or after a restart: a stateful operator per log partition
+    keeps the highest offset passed on (state lives in the checkpoint)."""
+    return stream.groupBy("partition").applyInPandasWithState(
+        pass_new_offsets,
+        outputStructType=stream.schema,
+        stateStructType="highest_offset long",
+        outputMode="append",
+        timeoutConf=GroupStateTimeout.NoTimeout,
+    )
+
+
+def start_quarantine(records: DataFrame, registry: DataFrame, work_dir: str, trigger: dict | None = None):
+    """Stream rejected records with their reason into ``work_dir/quarantine``
+    through the Parquet file sink, which commits each micro-batch exactly
+    once; copies are dropped by :func:`new_offsets_only`."""
+    rejected = classify_records(records, registry).where(F.col("reject_reason").isNotNull())
+    rejected = new_offsets_only(rejected.select(*[f.name for f in REJECTED_SCHEMA.fields]))
+    writer = (
+        rejected.writeStream.format("parquet")
+        .outputMode("append")
+        .option("checkpointLocation", f"{work_dir}/checkpoint")
+        .option("path", f"{work_dir}/quarantine")
+    )
+    return writer.trigger(**(trigger or {"availableNow": True})).start()
+
+
 def streaming_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream rejected log records into a quarantine folder, each once."""
     work = new_work_folder(spark, "streaming-quarantine")
     _run_to_end(start_quarantine(_log_stream(spark, tables_dir), tables.registry(spark, tables_dir), work))
-    rows = TypedMessageLanding(spark, f"{work}/landing").quarantine()
-    return rows.select(*[f.name for f in REJECTED_SCHEMA.fields])
+    return spark.read.schema(REJECTED_SCHEMA).parquet(f"{work}/quarantine")
 
 
 # ---------------------------------------------------------------- outbox

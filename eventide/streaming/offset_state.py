@@ -1,0 +1,36 @@
+"""Per-partition offset state for streams, run inside Python workers.
+
+A log delivers each partition in offset order, so a record whose offset is
+at or below the highest one already passed on is a copy.  The state per
+log partition is that one offset.  This module imports only pandas and
+numpy and is shipped to executors by value.
+"""
+
+import sys
+
+from pyspark import cloudpickle
+
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+def pass_new_offsets(key, batches, state):
+    """Yield the rows of one log partition whose offsets are new: above the
+    highest offset passed on in earlier micro-batches and not repeated in
+    this one.  The state keeps that highest offset."""
+    highest = state.get[0] if state.exists else None
+    seen = set()
+    top = highest
+    for pdf in batches:
+        if pdf.empty:
+            continue
+        fresh = pdf if highest is None else pdf[pdf["offset"] > highest]
+        fresh = fresh.drop_duplicates(subset=["offset"])
+        fresh = fresh[~fresh["offset"].isin(seen)]
+        if fresh.empty:
+            continue
+        seen.update(int(o) for o in fresh["offset"])
+        batch_top = int(fresh["offset"].max())
+        top = batch_top if top is None else max(top, batch_top)
+        yield fresh
+    if top is not None:
+        state.update((top,))

@@ -126,3 +126,22 @@ def test_micro_batch_watermark_totals_run(spark, sf001):
     df = jobs.micro_batch_lateness_totals(spark, sf001)
     assert set(df.columns) == {"key", "window_start", "window_end", "total_value"}
     assert df.count() > 0
+
+
+def test_quarantine_stream_passes_each_record_once_across_batches(spark, sf001, tmp_path):
+    src = tmp_path / "src"
+    src.mkdir()
+    pieces = _log_pieces(sf001, 4)
+    # Repeat the second piece as a later file: its records arrive again.
+    _add_pieces(str(src), pieces[:2], 0)
+    registry = tables.registry(spark, sf001)
+    work = str(tmp_path / "work")
+    jobs.start_quarantine(_stream(spark, str(src)), registry, work).awaitTermination()
+    _add_pieces(str(src), [pieces[1], pieces[2], pieces[3]], 2)
+    time.sleep(0.1)
+    jobs.start_quarantine(_stream(spark, str(src)), registry, work).awaitTermination()
+    got = spark.read.parquet(f"{work}/quarantine")
+    want = quarantine_records(spark, sf001)
+    assert got.count() == got.select("partition", "offset").distinct().count()
+    assert got.select(*want.columns).exceptAll(want).count() == 0
+    assert want.exceptAll(got.select(*want.columns)).count() == 0
