@@ -57,11 +57,16 @@ def generate_messages(
     producers: int = DEFAULT_PRODUCERS,
     start: dt.datetime = DEFAULT_START,
 ) -> DataFrame:
-    """``id, generator_name, message_type, business_value, event_time``."""
+    """``id, generator_name, message_type, business_value, event_time``.
+
+    ``start`` is the first producer round; a naive datetime is read as UTC.
+    """
     if producers <= 0:
         raise ValueError("producers must be positive")
     types = indexed_types(registry)
     n_types = types.agg(F.count(F.lit(1))).scalar()
+    if start.tzinfo is None:
+        start = start.replace(tzinfo=dt.timezone.utc)
     start_us = int(start.timestamp() * 1_000_000)
     rid = F.col("id")
     ids = spark.range(n).select(
