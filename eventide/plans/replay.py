@@ -19,14 +19,15 @@ from __future__ import annotations
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from eventide.operators import aggregates as A
 from eventide.operators.prefix import DEFAULT_CHUNK_SIZE
 from eventide.operators.stream_time import StreamTimes, assign_stream_time, mark_late
 from eventide.operators.validate import classify_records
-from eventide.schemas import DEFAULT_WINDOW, MESSAGE_COLUMNS, RECORD_COLUMNS, REJECTED_COLUMNS
+from eventide.schemas import DEFAULT_WINDOW, MESSAGE_COLUMNS, RECORD_COLUMNS, RECORD_SCHEMA, REJECTED_COLUMNS
 from eventide.session import new_work_folder
 from eventide.sources.files import write_once
 from eventide.sources.log import spread_records
@@ -38,12 +39,26 @@ LAND_CACHE = "cache"
 LAND_NONE = "none"
 
 
+# Schema of a landed classified log (see :meth:`Replay.landed`).
+LANDED_SCHEMA = T.StructType(
+    RECORD_SCHEMA.fields
+    + [
+        T.StructField("reject_reason", T.StringType()),
+        T.StructField("event_time", T.TimestampType()),
+        T.StructField("generator_name", T.StringType()),
+        T.StructField("message_type", T.StringType()),
+        T.StructField("business_value", T.FloatType()),
+        T.StructField("accepted", T.BooleanType()),
+    ]
+)
+
+
 @dataclass
 class Replay:
     """Lazily built views of one log replay; nothing runs until an action."""
 
-    records: DataFrame
-    registry: DataFrame
+    records: DataFrame | None
+    registry: DataFrame | None
     window: object = DEFAULT_WINDOW
     chunk_size: int = DEFAULT_CHUNK_SIZE
     initial_stream_time: DataFrame | None = None
@@ -81,6 +96,16 @@ class Replay:
             return df.cache()
         return df
 
+    @classmethod
+    def from_landed(cls, spark: SparkSession, path: str, window=DEFAULT_WINDOW, **kwargs) -> "Replay":
+        """A replay over a classified log landed earlier (see :func:`land_log`):
+        reports read it directly, with no decoding."""
+        rp = cls(None, None, window, **kwargs)
+        landed = spark.read.schema(LANDED_SCHEMA).parquet(path)
+        rp.__dict__["classified"] = landed
+        rp.__dict__["landed"] = landed
+        return rp
+
     def materialize(self) -> "Replay":
         """Land the classified log now, so every later view reads it."""
         _ = self.landed
@@ -146,6 +171,13 @@ class Replay:
         return A.window_totals(self.open_kept())
 
 
+def land_log(records: DataFrame, registry: DataFrame, path: str) -> str:
+    """Classify the log once and land it at ``path`` (written once), so any
+    number of reports can run from it with :meth:`Replay.from_landed`."""
+    Replay(records, registry, land=LAND_PARQUET, work_dir=path).materialize()
+    return path
+
+
 def replay(records: DataFrame, registry: DataFrame, window=DEFAULT_WINDOW, **kwargs) -> Replay:
     return Replay(records, registry, window, **kwargs)
 

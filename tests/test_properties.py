@@ -50,3 +50,16 @@ def test_exact_totals_do_not_depend_on_partitioning(log, parts):
     }
     assert f32.keys() == f32b.keys()
     assert all(f32[k].tobytes() == f32b[k].tobytes() for k in f32)
+
+
+def test_reports_from_a_landed_log(spark, sf001, log, tmp_path):
+    from eventide.plans.replay import Replay, land_log
+
+    records, registry = log
+    path = land_log(records, registry, str(tmp_path / "landed"))
+    landed = Replay.from_landed(spark, path)
+    direct = replay(records, registry, land=LAND_NONE)
+    assert landed.final_totals().exceptAll(direct.final_totals()).count() == 0
+    assert landed.rejected.count() == direct.rejected.count()
+    hourly = Replay.from_landed(spark, path, "1 hour")
+    assert hourly.final_totals().count() == replay(records, registry, "1 hour", land=LAND_NONE).final_totals().count()
