@@ -18,6 +18,13 @@ def data_root() -> Path:
     return Path(value)
 
 
+def table_folders(*names: str) -> list[str]:
+    """The named table folders that exist under the data root (the copy
+    with odd rows is optional)."""
+    root = data_root()
+    return [n for n in names if (root / n).exists() or n != "odd"]
+
+
 @pytest.fixture(scope="session")
 def spark():
     from pyspark.sql import SparkSession

@@ -8,7 +8,7 @@ import pandas as pd
 import pytest
 
 from brute_force import final_totals, float32_totals, walk
-from conftest import data_root
+from conftest import data_root, table_folders
 from eventide.plans import quality, windowed_totals
 
 
@@ -34,7 +34,7 @@ def _us(ts) -> int:
     return int(pd.Timestamp(ts).value // 1000)
 
 
-@pytest.fixture(scope="module", params=["sf0.001", "odd"])
+@pytest.fixture(scope="module", params=table_folders("sf0.001", "odd"))
 def case(request):
     folder = str(data_root() / request.param)
     records, registry = _load(folder)
