@@ -47,18 +47,6 @@ def encode_total(total_value: Column) -> Column:
     return F.to_json(F.struct(total_value.cast("double").alias(TOTAL_FIELD)), _WRITE_NULLS)
 
 
-def _variant_type(v: Column) -> Column:
-    """JSON type of a variant value: STRING, BIGINT, DECIMAL(p,s), DOUBLE,
-    BOOLEAN, OBJECT<...>, ARRAY<...>, VOID (JSON null); SQL null if absent."""
-    return F.schema_of_variant(v)
-
-
-def _is_number(type_name: Column) -> Column:
-    return type_name.isin("TINYINT", "SMALLINT", "INT", "BIGINT", "FLOAT", "DOUBLE") | type_name.startswith(
-        "DECIMAL"
-    )
-
-
 def parse_document(value: Column) -> Column:
     """Parse JSON text once into a VARIANT; null when the text is not JSON.
 
@@ -80,13 +68,15 @@ def message_fields(md: Column) -> Column:
 
 
 def field_type(fields: Column, name: str) -> Column:
-    """JSON type of one field (VOID for JSON null, SQL null when absent)."""
-    return _variant_type(fields.getItem(name))
+    """JSON type of one field: STRING, BIGINT, DECIMAL(p,s), DOUBLE, BOOLEAN,
+    OBJECT<...>, ARRAY<...>, or VOID for JSON null; SQL null when absent."""
+    return F.schema_of_variant(fields.getItem(name))
 
 
 def is_number_type(type_name: Column) -> Column:
     """Whether a JSON type name from :func:`field_type` is a number."""
-    return _is_number(type_name)
+    numbers = type_name.isin("TINYINT", "SMALLINT", "INT", "BIGINT", "FLOAT", "DOUBLE")
+    return numbers | type_name.startswith("DECIMAL")
 
 
 def variant_string(v: Column) -> Column:

@@ -69,10 +69,6 @@ def registered_type_names(registry: DataFrame) -> DataFrame:
     return broadcast_if_small(names, REGISTRY_BROADCAST_ROWS)
 
 
-def is_registered(message_type: Column, names: DataFrame) -> Column:
-    return F.coalesce(names["_registered"], F.lit(False))
-
-
 def classify_records(records: DataFrame, registry: DataFrame) -> DataFrame:
     """Add ``reject_reason`` and the decoded message columns to each record.
 
@@ -119,7 +115,7 @@ def classify_records(records: DataFrame, registry: DataFrame) -> DataFrame:
         | (c("_type_type").isNotNull() & type_is_container)
     )
     unknown_type = (
-        c("_type_type").isNotNull() & (c("_type_type") != "VOID") & ~is_registered(c("message_type"), names)
+        c("_type_type").isNotNull() & (c("_type_type") != "VOID") & ~F.coalesce(c("_registered"), F.lit(False))
     )
     bad_value = (
         c("business_value").isNull()
