@@ -4,7 +4,7 @@ totals of still-open windows forward, and appends the windows that closed.
 
 State lives in a folder of run-numbered sub-folders:
 
-``runs/``                 one row per committed run (the commit record)
+``commits/run=<n>``       the commit record of run n, written last
 ``run=<n>/bounds``        per partition: last offset taken by run n
 ``run=<n>/progress``      per partition: last processed offset, stream time
 ``run=<n>/merged``        all windows of run n: open ones carried plus new totals
@@ -31,7 +31,7 @@ from eventide.operators import aggregates as A
 from eventide.operators.joins import broadcast_if_small
 from eventide.plans.replay import LAND_PARQUET, Replay
 from eventide.schemas import DEFAULT_WINDOW, WINDOW_TOTAL_COLUMNS
-from eventide.sources.files import path_exists, write_once
+from eventide.sources.files import commit_run, is_committed, list_committed_runs, path_exists, write_once
 
 PROGRESS_SCHEMA = T.StructType(
     [
@@ -40,7 +40,6 @@ PROGRESS_SCHEMA = T.StructType(
         T.StructField("stream_time", T.TimestampType()),
     ]
 )
-RUNS_SCHEMA = T.StructType([T.StructField("run", T.LongType())])
 OPEN_SCHEMA = T.StructType(
     [
         T.StructField("key", T.StringType()),
@@ -97,11 +96,20 @@ class IncrementalWindowTotals:
         return f"{self.state_dir}/run={run}"
 
     def committed_runs(self) -> list[int]:
-        path = f"{self.state_dir}/runs"
-        if not path_exists(self.spark, path):
-            return []
-        rows = self.spark.read.schema(RUNS_SCHEMA).parquet(path).distinct().collect()
-        return sorted(r.run for r in rows)
+        """All committed run numbers (lists the commit folder)."""
+        return list_committed_runs(self.spark, f"{self.state_dir}/commits")
+
+    def is_run_committed(self, run: int) -> bool:
+        return is_committed(self.spark, f"{self.state_dir}/commits/run={run}")
+
+    def previous_run(self, run: int) -> int | None:
+        """The latest committed run before ``run``.  Runs are usually
+        consecutive (micro-batch ids), so ``run - 1`` is checked directly and
+        the commit folder is only listed when that fails."""
+        if run > 0 and self.is_run_committed(run - 1):
+            return run - 1
+        earlier = [r for r in self.committed_runs() if r < run]
+        return earlier[-1] if earlier else None
 
     def progress(self, run: int | None) -> DataFrame:
         if run is None:
@@ -121,13 +129,13 @@ class IncrementalWindowTotals:
     # ---- one run -----------------------------------------------------
     def run(self, records: DataFrame, registry: DataFrame, run: int | None = None) -> RunResult:
         """Process the records of ``records`` above the processed offsets."""
-        runs = self.committed_runs()
-        run = (runs[-1] + 1 if runs else 0) if run is None else run
+        if run is None:
+            runs = self.committed_runs()
+            run = runs[-1] + 1 if runs else 0
         run_dir = self._run_dir(run)
-        earlier = [r for r in runs if r < run]
-        prev = earlier[-1] if earlier else None
+        prev = self.previous_run(run)
         prev_progress = self.progress(prev)
-        done = run in runs
+        done = self.is_run_committed(run)
 
         # 1. Freeze the run's input: offsets above the processed ones.
         progress_b = broadcast_if_small(
@@ -183,8 +191,7 @@ class IncrementalWindowTotals:
         write_once(closed, closed_dir, lambda w: w.parquet(closed_dir))
 
         # 4. Commit the run.
-        if not done:
-            self.spark.createDataFrame([(run,)], RUNS_SCHEMA).write.mode("append").parquet(f"{self.state_dir}/runs")
+        commit_run(self.spark, f"{self.state_dir}/commits", run)
         # Windows whose total changed in this run, or that closed in it.
         changed = merged.where(F.coalesce(F.col("touched"), F.lit(False)) | is_closed).select(
             *WINDOW_TOTAL_COLUMNS, is_closed.alias("is_closed")

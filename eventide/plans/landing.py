@@ -7,7 +7,7 @@ so rerunning on the same or a grown log, or streaming it, lands every
 ``typed/run=<n>``       accepted records as flat typed rows
 ``quarantine/run=<n>``  rejected records with their reason
 ``_state/run=<n>``      per-partition last landed offset after run n
-``_state/runs``         committed run numbers
+``_state/commits/run=<n>``  the commit record of run n, written last
 
 Every folder is written once, so a stopped run is repeated safely under
 the same number.
@@ -24,12 +24,11 @@ from eventide.plans.replay import LAND_PARQUET, Replay
 from eventide.schemas import MESSAGE_SCHEMA, REJECTED_SCHEMA
 from eventide.session import new_work_folder
 from eventide.sources import tables
-from eventide.sources.files import path_exists, write_once
+from eventide.sources.files import commit_run, is_committed, list_committed_runs, path_exists, write_once
 
 LANDED_SCHEMA = T.StructType(
     [T.StructField("partition", T.IntegerType()), T.StructField("last_offset", T.LongType())]
 )
-RUNS_SCHEMA = T.StructType([T.StructField("run", T.LongType())])
 
 
 class TypedMessageLanding:
@@ -41,10 +40,13 @@ class TypedMessageLanding:
         self.state = f"{self.target}/_state"
 
     def committed_runs(self) -> list[int]:
-        path = f"{self.state}/runs"
-        if not path_exists(self.spark, path):
-            return []
-        return sorted(r.run for r in self.spark.read.schema(RUNS_SCHEMA).parquet(path).distinct().collect())
+        return list_committed_runs(self.spark, f"{self.state}/commits")
+
+    def _previous_run(self, run: int) -> int | None:
+        if run > 0 and is_committed(self.spark, f"{self.state}/commits/run={run - 1}"):
+            return run - 1
+        earlier = [r for r in self.committed_runs() if r < run]
+        return earlier[-1] if earlier else None
 
     def _landed(self, run: int | None) -> DataFrame:
         if run is None:
@@ -52,10 +54,10 @@ class TypedMessageLanding:
         return self.spark.read.schema(LANDED_SCHEMA).parquet(f"{self.state}/run={run}")
 
     def run(self, records: DataFrame, registry: DataFrame, run: int | None = None) -> int:
-        runs = self.committed_runs()
-        run = (runs[-1] + 1 if runs else 0) if run is None else run
-        earlier = [r for r in runs if r < run]
-        landed = self._landed(earlier[-1] if earlier else None)
+        if run is None:
+            runs = self.committed_runs()
+            run = runs[-1] + 1 if runs else 0
+        landed = self._landed(self._previous_run(run))
         done = broadcast_if_small(landed.select("partition", F.col("last_offset").alias("_done")), 1_000_000)
         fresh = records.join(done, "partition", "left").where(
             F.col("_done").isNull() | (F.col("offset") > F.col("_done"))
@@ -72,8 +74,7 @@ class TypedMessageLanding:
         )
         state_dir = f"{self.state}/run={run}"
         write_once(progress, state_dir, lambda w: w.parquet(state_dir))
-        if run not in runs:
-            self.spark.createDataFrame([(run,)], RUNS_SCHEMA).write.mode("append").parquet(f"{self.state}/runs")
+        commit_run(self.spark, f"{self.state}/commits", run)
         return run
 
     def typed(self) -> DataFrame:

@@ -42,3 +42,21 @@ def write_once(df: DataFrame, path: str, write: Callable[[object], None]) -> boo
         return False
     write(df.write.mode("append"))
     return True
+
+
+RUN_SCHEMA = "run bigint"
+
+
+def commit_run(spark: SparkSession, commits_dir: str, run: int) -> None:
+    """Record that run ``run`` finished: a marker folder ``run=<n>`` under
+    ``commits_dir``, written once and last."""
+    path = f"{commits_dir.rstrip('/')}/run={run}"
+    write_once(spark.createDataFrame([(run,)], RUN_SCHEMA), path, lambda w: w.parquet(path))
+
+
+def list_committed_runs(spark: SparkSession, commits_dir: str) -> list[int]:
+    """Run numbers with a commit marker, ascending (lists the folder)."""
+    if not path_exists(spark, commits_dir):
+        return []
+    rows = spark.read.schema(RUN_SCHEMA).parquet(commits_dir).distinct().collect()
+    return sorted(r.run for r in rows)
