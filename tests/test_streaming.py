@@ -13,7 +13,9 @@ from eventide.plans.incremental import IncrementalWindowTotals
 from eventide.plans.landing import TypedMessageLanding
 from eventide.plans.quality import quarantine_records
 from eventide.sources import tables
-from eventide.sources.log import read_log_stream
+from eventide.operators import aggregates as A
+from eventide.plans.replay import LAND_NONE, replay
+from eventide.sources.log import read_log, read_log_stream
 from eventide.streaming import jobs
 
 
@@ -59,6 +61,19 @@ def test_stream_with_restart_equals_batch(spark, sf001, expected, tmp_path):
     # The first run sees two pieces and stops; the rest arrives before a restart.
     _add_pieces(str(src), pieces[:2], 0)
     jobs.start_windowed_totals(_stream(spark, str(src)), registry, work, lines=True, upsert=True).awaitTermination()
+
+    # After the stop, the upsert table holds the totals of the records seen so far.
+    seen = read_log(spark, str(src))
+    so_far = replay(seen, registry, land=LAND_NONE)
+    closing = so_far.closing_time()
+    want_now = (
+        A.window_totals(so_far.kept)
+        .withColumn("is_closed", F.col("window_end") <= closing)
+        .collect()
+    )
+    now = {(r.key, r.window_start): (round(r.total_value, 6), r.is_closed) for r in jobs.read_upsert_table(spark, f"{work}/upsert").collect()}
+    assert now == {(r.key, r.window_start): (round(r.total_value, 6), r.is_closed) for r in want_now}
+
     _add_pieces(str(src), pieces[2:], 2)
     time.sleep(0.1)
     jobs.start_windowed_totals(_stream(spark, str(src)), registry, work, lines=True, upsert=True).awaitTermination()
