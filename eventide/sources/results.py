@@ -11,10 +11,20 @@ from eventide.sources.files import write_once
 LINE_SEPARATOR = " = "
 
 
+def plain_decimal(value: Column) -> Column:
+    """A double as positional decimal text (no exponent, no trailing zeros),
+    with the digits of its shortest round-trip form, e.g. ``0.00089``,
+    ``12345678.5`` or ``-2``.  Values beyond 20 integer digits keep Spark's
+    own notation."""
+    fixed = value.cast("double").try_cast("decimal(38,18)").cast("string")
+    trimmed = F.regexp_replace(F.regexp_replace(fixed, r"(\.\d*?)0+$", "$1"), r"\.$", "")
+    return F.coalesce(trimmed, value.cast("double").cast("string"))
+
+
 def result_line(key: Column, total: Column) -> Column:
     """``<key> = <total>``: the record key unchanged, then the total as a
-    decimal number that reads back to the same double."""
-    return F.concat(key, F.lit(LINE_SEPARATOR), total.cast("double").cast("string"))
+    plain decimal number that reads back to the same double."""
+    return F.concat(key, F.lit(LINE_SEPARATOR), plain_decimal(total))
 
 
 def result_lines(totals: DataFrame) -> DataFrame:

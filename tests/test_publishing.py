@@ -116,3 +116,16 @@ def test_native_watermark_equals_exact_rule_with_one_record_per_batch(spark, tmp
         for r in W.replay(records_df(spark, [(k, payload(mtype=f'"{k}"', value=v), ms, 0, i) for i, (k, ms, v) in enumerate(rows)]), reg, land="none").final_totals().collect()
     }
     assert got == exact
+
+
+@pytest.mark.parametrize(
+    "value,text",
+    [(4.25, "4.25"), (0.00089, "0.00089"), (-2.0, "-2"), (100.0, "100"), (12345678.5, "12345678.5"),
+     (8.799276351928711, "8.799276351928711"), (0.0, "0"), (-0.5, "-0.5")],
+)
+def test_plain_decimal(spark, value, text):
+    from eventide.sources.results import plain_decimal
+
+    got = spark.createDataFrame([(value,)], "v double").select(plain_decimal(F.col("v")).alias("t")).first().t
+    assert got == text
+    assert float(got) == value

@@ -82,9 +82,11 @@ def test_stream_with_restart_equals_batch(spark, sf001, expected, tmp_path):
     assert results.count() == results.select("key", "window_start").distinct().count()
     assert _as_set(results) == expected
 
-    lines = sorted(r.value for r in spark.read.text(f"{work}/lines").collect())
-    want_lines = sorted(f"{k} = {v}" for k, v in [(r.key, r.total_value) for r in results.collect()])
-    assert lines == want_lines
+    lines = sorted(
+        (line.rsplit(" = ", 1)[0], float(line.rsplit(" = ", 1)[1]))
+        for line in (r.value for r in spark.read.text(f"{work}/lines").collect())
+    )
+    assert lines == sorted((r.key, r.total_value) for r in results.collect())
 
     upsert = jobs.read_upsert_table(spark, f"{work}/upsert")
     closed = upsert.where(F.col("is_closed"))
