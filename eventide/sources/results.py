@@ -12,13 +12,22 @@ LINE_SEPARATOR = " = "
 
 
 def plain_decimal(value: Column) -> Column:
-    """A double as positional decimal text (no exponent, no trailing zeros),
-    with the digits of its shortest round-trip form, e.g. ``0.00089``,
-    ``12345678.5`` or ``-2``.  Values beyond 20 integer digits keep Spark's
-    own notation."""
-    fixed = value.cast("double").try_cast("decimal(38,18)").cast("string")
-    trimmed = F.regexp_replace(F.regexp_replace(fixed, r"(\.\d*?)0+$", "$1"), r"\.$", "")
-    return F.coalesce(trimmed, value.cast("double").cast("string"))
+    """A double as positional decimal text with exactly the digits of its
+    shortest round-trip form (no exponent, no trailing zeros), e.g.
+    ``0.0063735246658325195``, ``12345678.5`` or ``-2``."""
+    text = value.cast("double").cast("string")
+    parts = r"^(-?)(\d)\.(\d+)E(-?\d+)$"
+    sign = F.regexp_extract(text, parts, 1)
+    digits = F.regexp_replace(F.concat(F.regexp_extract(text, parts, 2), F.regexp_extract(text, parts, 3)), "0+$", "")
+    digits = F.when(digits == "", F.lit("0")).otherwise(digits)
+    exp = F.regexp_extract(text, parts, 4).cast("int")
+    n = F.length(digits)
+    small = F.concat(sign, F.lit("0."), F.repeat(F.lit("0"), -exp - 1), digits)
+    whole = F.concat(sign, digits, F.repeat(F.lit("0"), exp + 1 - n))
+    mixed = F.concat(sign, F.substr(digits, F.lit(1), exp + 1), F.lit("."), F.substr(digits, exp + 2))
+    scientific = F.when(exp < 0, small).when(n <= exp + 1, whole).otherwise(mixed)
+    positional = F.regexp_replace(text, r"\.0$", "")
+    return F.when(text.rlike(parts), scientific).otherwise(positional)
 
 
 def result_line(key: Column, total: Column) -> Column:

@@ -121,7 +121,9 @@ def test_native_watermark_equals_exact_rule_with_one_record_per_batch(spark, tmp
 @pytest.mark.parametrize(
     "value,text",
     [(4.25, "4.25"), (0.00089, "0.00089"), (-2.0, "-2"), (100.0, "100"), (12345678.5, "12345678.5"),
-     (8.799276351928711, "8.799276351928711"), (0.0, "0"), (-0.5, "-0.5")],
+     (8.799276351928711, "8.799276351928711"), (0.0, "0"), (-0.5, "-0.5"),
+     (0.0063735246658325195, "0.0063735246658325195"), (1e-8, "0.00000001"), (-1.5e-5, "-0.000015"),
+     (1e7, "10000000"), (1.2345678e7, "12345678"), (123456789.125, "123456789.125"), (1e22, "10000000000000000000000")],
 )
 def test_plain_decimal(spark, value, text):
     from eventide.sources.results import plain_decimal
