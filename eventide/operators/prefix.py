@@ -7,7 +7,7 @@ chunks of consecutive order values (``order div chunk_size``):
 
 1. one shuffle on ``(group, chunk)``; every chunk is at most
    ``chunk_size`` order values, however skewed the groups are;
-2. a per-chunk aggregate over that same shuffle (the exchange is reused);
+2. a per-chunk aggregate, partially aggregated before its (small) shuffle;
 3. a running aggregate over earlier chunks on the small per-chunk table;
 4. a running aggregate inside each chunk, combined with step 3.
 
@@ -68,9 +68,12 @@ def running_aggregate(
     chunk = "_chunk"
     chunk_keys = list(leading_cols) + [chunk]
     keys = list(group_cols) + chunk_keys
-    x = df.withColumn(chunk, chunk_of(F.col(order_col), chunk_size)).repartition(*keys)
+    chunked = df.withColumn(chunk, chunk_of(F.col(order_col), chunk_size))
+    x = chunked.repartition(*keys)
 
-    per_chunk = x.groupBy(*keys).agg(agg(value_col).alias("_chunk_value"))
+    # Per-chunk aggregates from the unshuffled rows, so partial aggregation
+    # shrinks what is shuffled for them to one row per chunk and task.
+    per_chunk = chunked.groupBy(*keys).agg(agg(value_col).alias("_chunk_value"))
     earlier_chunks = (
         Window.partitionBy(*group_cols).orderBy(*chunk_keys).rowsBetween(Window.unboundedPreceding, -1)
     )

@@ -61,9 +61,12 @@ def assign_stream_time(
     runs over lower offsets of the same log (incremental processing).
     """
     c = F.col
-    x = messages.withColumn("_chunk", chunk_of(c("offset"), chunk_size)).repartition("partition", "_chunk")
+    chunked = messages.withColumn("_chunk", chunk_of(c("offset"), chunk_size))
+    x = chunked.repartition("partition", "_chunk")
 
-    per_chunk = x.groupBy("partition", "_chunk").agg(F.max("event_time").alias("_chunk_max"))
+    # Per-chunk maxima straight from the unshuffled rows: partial aggregation
+    # leaves one row per chunk and task to shuffle.
+    per_chunk = chunked.groupBy("partition", "_chunk").agg(F.max("event_time").alias("_chunk_max"))
     if initial is not None:
         carried = initial.select(
             c("partition").cast("int").alias("partition"),
