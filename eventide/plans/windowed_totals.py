@@ -233,3 +233,37 @@ def replace_window_range(
     out_path = out_path or new_work_folder(spark, "replaced-range")
     R.write_table_once(merged, out_path)
     return spark.read.parquet(out_path).select(*WINDOW_TOTAL_COLUMNS)
+
+
+HOT_KEY_WINDOW_SHARE_SQL = f"""WITH totals AS ({FINAL_TOTALS_SQL})
+SELECT window_start, window_end, count(*) AS keys,
+       arg_max(key, (total_value, key)) AS top_key,
+       max(total_value) AS top_value,
+       sum(total_value) AS window_value,
+       count(*) FILTER (WHERE total_value = (SELECT max(t2.total_value) FROM totals t2
+                                             WHERE t2.window_start = totals.window_start)) AS tied_keys
+FROM totals GROUP BY window_start, window_end
+"""
+
+
+def hot_key_window_share(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per closed 5-second window: how many keys it holds, the key with the
+    largest total (ties to the greatest key name), that total, the window's
+    total over all keys, and how many keys tie for the top.  Shows how
+    concentrated the value is, the skew partial aggregation absorbs."""
+    totals = final_totals(spark, tables_dir)
+    per_window = totals.groupBy("window_start", "window_end").agg(
+        F.count(F.lit(1)).alias("keys"),
+        F.max_by("key", F.struct("total_value", "key")).alias("top_key"),
+        F.max("total_value").alias("top_value"),
+        F.sum("total_value").alias("window_value"),
+    )
+    ties = (
+        totals.join(per_window.select("window_start", "top_value"), "window_start")
+        .where(F.col("total_value") == F.col("top_value"))
+        .groupBy("window_start")
+        .agg(F.count(F.lit(1)).alias("tied_keys"))
+    )
+    return per_window.join(ties, "window_start", "left").select(
+        "window_start", "window_end", "keys", "top_key", "top_value", "window_value", "tied_keys"
+    )

@@ -30,6 +30,7 @@ REPORTS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "running_window_totals": windowed_totals.running_window_totals,
     "final_result_lines": windowed_totals.final_result_lines,
     "publish_window_totals": windowed_totals.publish_window_totals,
+    "hot_key_window_share": windowed_totals.hot_key_window_share,
     "late_record_audit": lateness.late_record_audit,
     "dropped_late_totals": lateness.dropped_late_totals,
     "out_of_order_records": lateness.out_of_order_records,
