@@ -18,4 +18,6 @@ from eventide.schemas import (
     REJECT_REASONS,
 )
 
-__all__ = ["ENVELOPE_FIELDS", "MESSAGE_COLUMNS", "RECORD_SCHEMA", "REJECT_REASONS"]
+__version__ = "0.1.0"
+
+__all__ = ["ENVELOPE_FIELDS", "MESSAGE_COLUMNS", "RECORD_SCHEMA", "REJECT_REASONS", "__version__"]
