@@ -74,6 +74,15 @@ def _keys(data: bytes, level: int, of_range: int) -> np.ndarray:
     return wide.view("<u8").ravel() | np.uint64(of_range << 8 * PAIR_BYTES)
 
 
+def _count_bytes(counts: np.ndarray) -> bytes:
+    """The counts in as few bytes each as the largest needs."""
+    return counts.astype(np.min_scalar_type(int(counts.max(initial=0)))).tobytes()
+
+
+def _counts(data: bytes, n: int) -> np.ndarray:
+    return np.frombuffer(data, f"<u{len(data) // n}").astype("i8") if n else np.zeros(0, "i8")
+
+
 def _learned(table: pa.Table) -> np.ndarray:
     return ~table["held_out"].to_numpy()
 
@@ -87,7 +96,7 @@ def _list_block(table: pa.Table, range_bits: int) -> pa.Table:
         of_range = keys >> shift if range_bits else np.zeros(keys.size, "u8")
         starts = np.flatnonzero(np.append(True, of_range[1:] != of_range[:-1]))
         for a, b in zip(starts, np.append(starts[1:], keys.size)):
-            rows.append((level, int(of_range[a]), _bytes(keys[a:b], level), counts[level][a:b].astype("<u4").tobytes()))
+            rows.append((level, int(of_range[a]), _bytes(keys[a:b], level), _count_bytes(counts[level][a:b])))
     level, of_range, keys, own = zip(*rows)
     blocks = pa.array(np.full(len(rows), table["block"][0].as_py()), pa.int32())
     columns = [pa.array(level, pa.int32()), pa.array(of_range, pa.int32()), blocks, pa.array(keys), pa.array(own)]
@@ -98,7 +107,7 @@ def _sum_range(table: pa.Table) -> pa.Table:
     """Totals over all blocks, for each block where they differ from its own counts."""
     level, of_range = table["level"][0].as_py(), table["range"][0].as_py()
     keys = [_keys(k.as_py(), level, of_range) for k in table["keys"]]
-    counts = [np.frombuffer(c.as_py(), "<u4") for c in table["counts"]]
+    counts = [_counts(c.as_py(), k.size) for c, k in zip(table["counts"], keys)]
     distinct, at = np.unique(np.concatenate(keys), return_inverse=True)
     totals = np.bincount(at, np.concatenate(counts), distinct.size).astype("<i8")
     rows, a = [], 0
@@ -107,7 +116,7 @@ def _sum_range(table: pa.Table) -> pa.Table:
         a += own.size
         new = found != own
         seen = (int(totals.sum()), int((totals > 0).sum())) if level == WORDS and not rows else (0, 0)
-        rows.append((block, level, of_range, _bytes(own_keys[new], level), found[new].tobytes(), *seen))
+        rows.append((block, level, of_range, _bytes(own_keys[new], level), _count_bytes(found[new]), *seen))
     types = [pa.int32()] * 3 + [pa.binary()] * 2 + [pa.int64()] * 2
     names = ["block", "level", "range", "keys", "counts", "tokens", "distinct"]
     return pa.Table.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], names)
@@ -120,7 +129,8 @@ def _score_block(table: pa.Table, totals: pa.Table, range_bits: int, tokens: int
     words, pairs = block.counts(_learned(table))
     for row in totals.select(["level", "range", "keys", "counts"]).to_pylist():
         keys, counts = (block.word_keys, words) if row["level"] == WORDS else (block.pair_keys, pairs)
-        counts[np.searchsorted(keys, _keys(row["keys"], row["level"], row["range"]))] = np.frombuffer(row["counts"], "<i8")
+        given = _keys(row["keys"], row["level"], row["range"])
+        counts[np.searchsorted(keys, given)] = _counts(row["counts"], given.size)
     seen = np.zeros(block.order.size)
     seen[block.order] = words
     alone = np.log10((seen + ADDED) / (tokens + ADDED * (distinct + 1)))

@@ -38,37 +38,33 @@ class RisingSequence:
         ones = (values >> self.low_bits) + np.arange(values.size)
         high = np.zeros((int(top >> self.low_bits) + values.size) // 64 * 64 + 64, "u1")
         high[ones] = 1
-        self.high = _mapped(np.packbits(high, bitorder="little").view("<u8"))
-        self.ones_before = _mapped(np.append(0, np.cumsum(np.bitwise_count(self.high), dtype="i8")))
-
-    def _position(self, nth: np.ndarray, before: np.ndarray, flip: np.uint64) -> np.ndarray:
-        """Where the nth set bit (from 0) of ``high ^ flip`` is, halving a 64-bit word six times."""
-        word = np.searchsorted(before, nth, side="right") - 1
-        bits, left, at = self.high[word] ^ flip, (nth - before[word]).astype("i8"), np.zeros(nth.size, "u8")
-        for width in (32, 16, 8, 4, 2, 1):
-            lower = np.bitwise_count(bits >> at & np.uint64((1 << width) - 1))
-            past = left >= lower
-            left -= np.where(past, lower, 0)
-            at += np.where(past, width, 0).astype("u8")
-        return word * 64 + at.astype("i8")
+        self.high = _mapped(np.packbits(high, bitorder="little"))
+
+    def _unary(self) -> np.ndarray:
+        """The high bits' unary code, unpacked for a batch of look-ups."""
+        return np.unpackbits(self.high, bitorder="little").view(bool)
 
     def __getitem__(self, index: np.ndarray) -> np.ndarray:
-        high = self._position(index, self.ones_before, np.uint64(0)) - index
+        high = np.flatnonzero(self._unary())[index] - index
         return high << self.low_bits | self.low[index].astype("i8")
 
-    def successor(self, target: np.ndarray) -> np.ndarray:
-        """Index of the first value at or above each target; the size where there is none."""
-        high = target >> self.low_bits
-        zeros_before = np.arange(self.ones_before.size) * 64 - self.ones_before
-        high = np.minimum(high, zeros_before[-1] - 1)
-        starts = np.where(high > 0, self._position(np.maximum(high - 1, 0), zeros_before, np.uint64(2**64 - 1)) + 1 - high, 0)
-        at = np.minimum(starts, self.size)
-        open_ = np.flatnonzero(at < self.size)
-        while open_.size:  # values with the same high bits, about one on average
-            open_ = open_[self[at[open_]] < target[open_]]
+    def successor(self, target: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Index of the first value at or above each target, or the size, and whether it equals the target."""
+        unary = self._unary()
+        zeros = np.flatnonzero(~unary)
+        high = np.minimum(target >> self.low_bits, zeros.size - 1)
+        # Values with smaller high bits come before the zero that closes their group.
+        at = np.where(high > 0, zeros[high - 1] + 1 - high, 0)
+        stop = zeros[high] - high
+        low = target & ((1 << self.low_bits) - 1)
+        open_ = np.flatnonzero(at < stop)
+        while open_.size:  # values with the same high bits, one or two on average
+            open_ = open_[self.low[at[open_]] < low[open_]]
             at[open_] += 1
-            open_ = open_[at[open_] < self.size]
-        return at
+            open_ = open_[at[open_] < stop[open_]]
+        equal = at < stop
+        equal[equal] = self.low[at[equal]] == low[equal]
+        return at, equal & (high == target >> self.low_bits)
 
 
 class BigramTrie:
@@ -92,10 +88,8 @@ class BigramTrie:
         """Log10 probability of each word after its context."""
         every = np.arange(self.alone.size)
         base, first = self.bases[every], self.pointers[np.append(every, every.size)]
-        at = self.successors.successor(target := base[context] + word)
-        inside = (at >= first[context]) & (at < first[context + 1])
-        known = np.flatnonzero(inside)
-        known = known[self.successors[at[known]] == target[known]]
+        at, equal = self.successors.successor(base[context] + word)
+        known = np.flatnonzero(equal & (at >= first[context]) & (at < first[context + 1]))
         out = self.alone[word].astype("i8") + self.back_off[context]
         out[known] = self.after[at[known]]
         return out * -STEP
