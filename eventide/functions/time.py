@@ -35,8 +35,8 @@ _UNIT_MS = {
 }
 
 
-def duration_ms(size) -> int:
-    """Window size in whole milliseconds."""
+def duration_ms(size, least: int = 1) -> int:
+    """Window size in whole milliseconds, at least ``least``."""
     if isinstance(size, bool):
         raise TypeError("window size must be a duration, not a bool")
     if isinstance(size, int):
@@ -48,8 +48,8 @@ def duration_ms(size) -> int:
         if not match or match.group(2).lower() not in _UNIT_MS:
             raise ValueError(f"cannot read window size {size!r}")
         ms = int(match.group(1)) * _UNIT_MS[match.group(2).lower()]
-    if ms <= 0:
-        raise ValueError("window size must be positive")
+    if ms < least:
+        raise ValueError("window size must be positive" if least else "delay must not be negative")
     return ms
 
 
@@ -75,6 +75,6 @@ def hour_start(ts: Column) -> Column:
     return window_start(ts, 3_600_000)
 
 
-def to_millis_precision(ts: Column) -> Column:
-    """Drop sub-millisecond digits: log timestamps carry whole milliseconds."""
-    return F.timestamp_millis(F.unix_millis(ts))
+def after(at: Column, delay) -> Column:
+    """The time ``delay`` after ``at``."""
+    return at + F.expr(f"INTERVAL {duration_ms(delay, least=0) / 1000} SECONDS")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from eventide.operators.prefix import running_aggregate
 
-COPY_KEYS = ["partition", "key", "value", "timestamp"]
+COPY_KEYS = ["partition", "digest"]
 
 
 def copies_of_earlier_records(records: DataFrame) -> DataFrame:
@@ -21,6 +21,9 @@ def copies_of_earlier_records(records: DataFrame) -> DataFrame:
     ranked, and ranking uses the chunked running count, so even one group
     holding a third of the log is spread over many tasks.
     """
+    # JSON leaves null fields out, so a null differs from every text.
+    content = F.to_json(F.struct("key", "value", F.unix_micros("timestamp").alias("at")))
+    records = records.select("partition", "offset", F.sha2(content, 256).alias("digest"))
     renamed = {k: f"_copy_{k}" for k in COPY_KEYS}
     groups = (
         records.groupBy(*COPY_KEYS)

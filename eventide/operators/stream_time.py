@@ -25,7 +25,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from eventide.functions.time import window_end, window_start
+from eventide.functions.time import after, window_end, window_start
 from eventide.operators.prefix import DEFAULT_CHUNK_SIZE, chunk_of
 
 
@@ -93,10 +93,11 @@ def assign_stream_time(
     return StreamTimes(out, partitions)
 
 
-def mark_late(records: DataFrame, window) -> DataFrame:
-    """Add ``window_start``, ``window_end`` and ``is_late`` for a window size."""
+def mark_late(records: DataFrame, window, grace="0 seconds") -> DataFrame:
+    """Add ``window_start``, ``window_end`` and ``is_late`` for a window size.  A record is late
+    when its window ended at least ``grace`` before the stream time."""
     c = F.col
     start = window_start(c("event_time"), window)
     out = records.withColumn("window_start", start).withColumn("window_end", window_end(c("window_start"), window))
-    late = c("prev_stream_time").isNotNull() & (c("window_end") <= c("prev_stream_time"))
+    late = c("prev_stream_time").isNotNull() & (after(c("window_end"), grace) <= c("prev_stream_time"))
     return out.withColumn("is_late", late)

@@ -105,14 +105,12 @@ def classify_records(records: DataFrame, registry: DataFrame) -> DataFrame:
     extra_inner = c("_fields").isNotNull() & (
         F.size(F.array_except(F.map_keys(c("_fields")), F.array(*[F.lit(f) for f in ENVELOPE_FIELDS]))) > 0
     )
-    type_is_container = c("_type_type").startswith("OBJECT") | c("_type_type").startswith("ARRAY")
     malformed = (
         c("_doc").isNull()
         | c("_top").isNull()
         | (~md_is_null & c("_fields").isNull())
         | (c("_name_type").isNotNull() & ~c("_name_type").isin("STRING", "VOID"))
         | (c("_value_type").isNotNull() & (c("_value_type") != "VOID") & ~J.is_number_type(c("_value_type")))
-        | (c("_type_type").isNotNull() & type_is_container)
     )
     unknown_type = (
         c("_type_type").isNotNull() & (c("_type_type") != "VOID") & ~F.coalesce(c("_registered"), F.lit(False))

@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.operators import offsets as O
-from eventide.plans.quality import read_records
-from eventide.schemas import RECORD_COLUMNS
+from eventide.plans.quality import distinct_records
 from eventide.sources import tables
 
 DEFAULT_GROUP = "totals-consumer"
@@ -72,4 +71,4 @@ def resume_from_commits(spark: SparkSession, tables_dir: str, group_id: str = DE
     """The records a consumer group still has to read after a stop."""
     commits = tables.commits(spark, tables_dir).where(F.col("group_id") == F.lit(group_id))
     latest = O.latest_commits(O.distinct_commits(commits))
-    return O.unread_records(read_records(spark, tables_dir), latest).select(*RECORD_COLUMNS)
+    return distinct_records(O.unread_records(tables.log_records(spark, tables_dir), latest))

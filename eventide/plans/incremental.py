@@ -72,8 +72,10 @@ class IncrementalWindowTotals:
 
     ``state_dir`` keeps progress and open windows; ``output_dir`` receives
     the closed totals of each run as ``run=<n>`` folders.  With
-    ``partitions`` the closing time waits until every listed log partition
-    has accepted records; otherwise the partitions seen so far count.
+    ``end_offsets(partition, end_offset)`` nothing closes while a listed log
+    partition without accepted records has not been read up to its end, which
+    makes results the same however the log is split into runs.  Without it
+    the partitions seen so far count.
     """
 
     def __init__(
@@ -83,13 +85,13 @@ class IncrementalWindowTotals:
         output_dir: str,
         *,
         window=DEFAULT_WINDOW,
-        partitions: list[int] | None = None,
+        end_offsets: DataFrame | None = None,
     ):
         self.spark = spark
         self.state_dir = state_dir.rstrip("/")
         self.output_dir = output_dir.rstrip("/")
         self.window = window
-        self.partitions = partitions
+        self.end_offsets = end_offsets
 
     # ---- state -------------------------------------------------------
     def _run_dir(self, run: int) -> str:
@@ -122,10 +124,6 @@ class IncrementalWindowTotals:
         df = self.spark.read.schema(OPEN_SCHEMA).parquet(f"{self._run_dir(run)}/open")
         return df.withColumn("_touched", F.lit(None).cast("boolean"))
 
-    def next_run(self) -> int:
-        runs = self.committed_runs()
-        return runs[-1] + 1 if runs else 0
-
     # ---- one run -----------------------------------------------------
     def run(self, records: DataFrame, registry: DataFrame, run: int | None = None) -> RunResult:
         """Process the records of ``records`` above the processed offsets."""
@@ -167,7 +165,7 @@ class IncrementalWindowTotals:
             )
         )
         progress_dir = f"{run_dir}/progress"
-        write_once(progress, progress_dir, lambda w: w.parquet(progress_dir))
+        write_once(progress, progress_dir, lambda w: w.parquet(progress_dir), ["partition"])
         progress = self.spark.read.schema(PROGRESS_SCHEMA).parquet(progress_dir)
 
         # 3. Merge this run's kept totals into the open windows, once.
@@ -179,16 +177,16 @@ class IncrementalWindowTotals:
             .agg(F.sum("total_value").alias("total_value"), F.max("_touched").alias("touched"))
         )
         merged_dir = f"{run_dir}/merged"
-        write_once(merged, merged_dir, lambda w: w.parquet(merged_dir))
+        write_once(merged, merged_dir, lambda w: w.parquet(merged_dir), ["key", "window_start"])
         merged = self.spark.read.schema(MERGED_SCHEMA).parquet(merged_dir)
 
         closing = self._closing_time(progress)
         is_closed = F.coalesce(F.col("window_end") <= closing, F.lit(False))
         open_dir = f"{run_dir}/open"
-        write_once(merged.where(~is_closed).select(*WINDOW_TOTAL_COLUMNS), open_dir, lambda w: w.parquet(open_dir))
+        write_once(merged.where(~is_closed).select(*WINDOW_TOTAL_COLUMNS), open_dir, lambda w: w.parquet(open_dir), ["key", "window_start"])
         closed_dir = f"{self.output_dir}/run={run}"
         closed = merged.where(is_closed).select(*WINDOW_TOTAL_COLUMNS)
-        write_once(closed, closed_dir, lambda w: w.parquet(closed_dir))
+        write_once(closed, closed_dir, lambda w: w.parquet(closed_dir), ["key", "window_start"])
 
         # 4. Commit the run.
         commit_run(self.spark, f"{self.state_dir}/commits", run)
@@ -208,15 +206,12 @@ class IncrementalWindowTotals:
         )
 
     def _closing_time(self, progress: DataFrame):
-        times = progress.where(F.col("stream_time").isNotNull())
-        closing = times.agg(F.min("stream_time")).scalar()
-        if self.partitions is None:
-            return closing
-        # Every expected partition must have a stream time before anything closes.
-        have = times.where(F.col("partition").isin(list(self.partitions))).agg(
-            F.count_distinct("partition")
-        ).scalar()
-        return F.when(have >= F.lit(len(set(self.partitions))), closing)
+        if self.end_offsets is None:
+            return progress.agg(F.min("stream_time")).scalar()
+        unread = F.coalesce(F.col("last_offset") < F.col("end_offset"), F.lit(True))
+        waiting = F.col("stream_time").isNull() & F.col("end_offset").isNotNull() & unread
+        known = progress.join(self.end_offsets, "partition", "full")
+        return known.agg(F.when(~F.coalesce(F.max(waiting), F.lit(False)), F.min("stream_time"))).scalar()
 
     # ---- results -----------------------------------------------------
     def results(self) -> DataFrame:
@@ -224,11 +219,3 @@ class IncrementalWindowTotals:
         if not path_exists(self.spark, self.output_dir):
             return self.spark.createDataFrame([], OPEN_SCHEMA)
         return self.spark.read.schema(OPEN_SCHEMA).parquet(self.output_dir).select(*WINDOW_TOTAL_COLUMNS)
-
-
-def incremental_window_totals_run(
-    spark: SparkSession, records: DataFrame, registry: DataFrame, state_dir: str, output_dir: str, **kwargs
-) -> RunResult:
-    """One incremental run over ``records`` (new offsets only are taken)."""
-    return IncrementalWindowTotals(spark, state_dir, output_dir, **kwargs).run(records, registry)
-

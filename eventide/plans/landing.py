@@ -1,12 +1,11 @@
 """Land the log as a typed message table plus a quarantine table.
 
-Each run takes, per log partition, only offsets above the last one landed,
-so rerunning on the same or a grown log, or streaming it, lands every
-(partition, offset) once.  Layout under the target folder:
+Each run takes only records whose (partition, offset) no other run landed,
+so rerunning on the same or a grown log, or streaming it in any order, lands
+every record once.  Layout under the target folder:
 
 ``typed/run=<n>``       accepted records as flat typed rows
 ``quarantine/run=<n>``  rejected records with their reason
-``_state/run=<n>``      per-partition last landed offset after run n
 ``_state/commits/run=<n>``  the commit record of run n, written last
 
 Every folder is written once, so a stopped run is repeated safely under
@@ -19,15 +18,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from eventide.operators.joins import broadcast_if_small
 from eventide.plans.replay import LAND_PARQUET, Replay
 from eventide.schemas import MESSAGE_SCHEMA, REJECTED_SCHEMA
 from eventide.session import new_work_folder
 from eventide.sources import tables
-from eventide.sources.files import commit_run, is_committed, list_committed_runs, path_exists, write_once
+from eventide.sources.files import commit_run, list_committed_runs, path_exists, rows_not_in, write_once
 
 LANDED_SCHEMA = T.StructType(
-    [T.StructField("partition", T.IntegerType()), T.StructField("last_offset", T.LongType())]
+    [T.StructField("partition", T.IntegerType()), T.StructField("offset", T.LongType()), T.StructField("run", T.IntegerType())]
 )
 
 
@@ -42,38 +40,26 @@ class TypedMessageLanding:
     def committed_runs(self) -> list[int]:
         return list_committed_runs(self.spark, f"{self.state}/commits")
 
-    def _previous_run(self, run: int) -> int | None:
-        if run > 0 and is_committed(self.spark, f"{self.state}/commits/run={run - 1}"):
-            return run - 1
-        earlier = [r for r in self.committed_runs() if r < run]
-        return earlier[-1] if earlier else None
-
-    def _landed(self, run: int | None) -> DataFrame:
-        if run is None:
-            return self.spark.createDataFrame([], LANDED_SCHEMA)
-        return self.spark.read.schema(LANDED_SCHEMA).parquet(f"{self.state}/run={run}")
+    def _landed_by_others(self, run: int) -> DataFrame:
+        """``(partition, offset)`` of every record that other runs landed."""
+        landed = self.spark.createDataFrame([], LANDED_SCHEMA)
+        for name in ("typed", "quarantine"):
+            if path_exists(self.spark, f"{self.target}/{name}"):
+                landed = landed.union(self.spark.read.schema(LANDED_SCHEMA).parquet(f"{self.target}/{name}"))
+        return landed.where(F.col("run") != run).select("partition", "offset")
 
     def run(self, records: DataFrame, registry: DataFrame, run: int | None = None) -> int:
         if run is None:
             runs = self.committed_runs()
             run = runs[-1] + 1 if runs else 0
-        landed = self._landed(self._previous_run(run))
-        done = broadcast_if_small(landed.select("partition", F.col("last_offset").alias("_done")), 1_000_000)
-        fresh = records.join(done, "partition", "left").where(
-            F.col("_done").isNull() | (F.col("offset") > F.col("_done"))
-        ).drop("_done")
+        fresh = rows_not_in(records, self._landed_by_others(run), ["partition", "offset"])
         rp = Replay(fresh, registry, land=LAND_PARQUET, work_dir=f"{self.state}/classified/run={run}")
         rp.materialize()
+        keys = ["partition", "offset"]
         typed_dir = f"{self.target}/typed/run={run}"
         quarantine_dir = f"{self.target}/quarantine/run={run}"
-        write_once(rp.accepted, typed_dir, lambda w: w.parquet(typed_dir))
-        write_once(rp.rejected, quarantine_dir, lambda w: w.parquet(quarantine_dir))
-        now = rp.landed.groupBy("partition").agg(F.max("offset").alias("_last"))
-        progress = landed.join(now, "partition", "full").select(
-            "partition", F.greatest("last_offset", "_last").alias("last_offset")
-        )
-        state_dir = f"{self.state}/run={run}"
-        write_once(progress, state_dir, lambda w: w.parquet(state_dir))
+        write_once(rp.accepted, typed_dir, lambda w: w.parquet(typed_dir), keys)
+        write_once(rp.rejected, quarantine_dir, lambda w: w.parquet(quarantine_dir), keys)
         commit_run(self.spark, f"{self.state}/commits", run)
         return run
 

@@ -12,7 +12,7 @@ from eventide.plans.replay import FIVE_SECONDS_US, replay, timed_records_sql
 from eventide.schemas import DEFAULT_PRODUCERS, RECORD_COLUMNS
 from eventide.session import new_work_folder
 from eventide.sources import tables
-from eventide.sources.files import write_once
+from eventide.sources.files import append_new
 from eventide.sources.synthetic import DEFAULT_SEED, DEFAULT_START, generate_messages
 
 PUBLISHED_PARTITION = 0
@@ -123,10 +123,11 @@ def published_records(outcomes: DataFrame) -> DataFrame:
 
 def run_publish_outbox(outcomes: DataFrame, log_dir: str, quarantine_dir: str) -> None:
     """Append accepted records to the log folder and rejected messages to the
-    quarantine folder, each once (a rerun skips a committed folder)."""
-    write_once(published_records(outcomes), log_dir, lambda w: w.parquet(log_dir))
+    quarantine folder.  Messages that are there already are left out, so a
+    grown outbox adds its new messages and a rerun adds nothing."""
+    append_new(published_records(outcomes), log_dir, ["partition", "offset"])
     rejected = outcomes.where(F.col("reject_reason").isNotNull()).select("message_id", "reject_reason")
-    write_once(rejected, quarantine_dir, lambda w: w.parquet(quarantine_dir))
+    append_new(rejected, quarantine_dir, ["message_id"])
 
 
 def publish_outbox_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -186,11 +187,11 @@ def generate_and_publish(
     start=DEFAULT_START,
     log_dir: str | None = None,
 ) -> DataFrame:
-    """Generate, key, encode and write synthetic records to a log folder;
-    returns the records read back from it."""
+    """Generate, key, encode and append synthetic records to a log folder,
+    without those whose offsets it holds; returns the whole log read back."""
     msgs = generate_messages_table(spark, tables_dir, n, seed, producers, start)
     log_dir = log_dir or new_work_folder(spark, "synthetic-log")
-    write_once(synthetic_records(msgs), log_dir, lambda w: w.parquet(log_dir))
+    append_new(synthetic_records(msgs), log_dir, ["partition", "offset"])
     return spark.read.parquet(log_dir).select(*RECORD_COLUMNS)
 
 

@@ -76,7 +76,7 @@ FROM ranked WHERE copy_number > 1
 
 def distinct_records(records: DataFrame) -> DataFrame:
     """One row per (partition, offset); such rows are identical copies."""
-    return records.dropDuplicates(["partition", "offset"]).select(*RECORD_COLUMNS)
+    return records.select(*RECORD_COLUMNS).distinct()
 
 
 def read_records(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -86,12 +86,12 @@ def read_records(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def quarantine_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every record that fails decoding or validation, with its reason."""
-    return replay(tables.log_records(spark, tables_dir), tables.registry(spark, tables_dir)).rejected
+    return replay(tables.records_to_decode(spark, tables_dir), tables.registry(spark, tables_dir)).rejected
 
 
 def accepted_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One flat typed row per accepted record."""
-    return replay(tables.log_records(spark, tables_dir), tables.registry(spark, tables_dir)).accepted
+    return replay(tables.records_to_decode(spark, tables_dir), tables.registry(spark, tables_dir)).accepted
 
 
 def reject_reason_counts_of(rejected: DataFrame) -> DataFrame:

@@ -23,14 +23,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from eventide.functions.time import after
 from eventide.operators import aggregates as A
 from eventide.operators.prefix import DEFAULT_CHUNK_SIZE
 from eventide.operators.stream_time import StreamTimes, assign_stream_time, mark_late
 from eventide.operators.validate import classify_records
-from eventide.schemas import DEFAULT_WINDOW, MESSAGE_COLUMNS, RECORD_COLUMNS, RECORD_SCHEMA, REJECTED_COLUMNS
+from eventide.schemas import DEFAULT_WINDOW, MESSAGE_COLUMNS, RECORD_SCHEMA, REJECTED_COLUMNS
 from eventide.session import new_work_folder
 from eventide.sources.files import write_once
-from eventide.sources.log import spread_records
 
 # How a replay keeps its classified records: written to Parquet (batch
 # jobs), cached (one micro-batch) or recomputed on use.
@@ -60,6 +60,7 @@ class Replay:
     records: DataFrame | None
     registry: DataFrame | None
     window: object = DEFAULT_WINDOW
+    grace: object = "0 seconds"  # how long a window waits for late records before it closes
     chunk_size: int = DEFAULT_CHUNK_SIZE
     initial_stream_time: DataFrame | None = None
     land: str = LAND_PARQUET
@@ -73,7 +74,7 @@ class Replay:
         needs it); accepted rows carry their decoded fields instead.
         """
         c = F.col
-        df = classify_records(spread_records(self.records), self.registry)
+        df = classify_records(self.records, self.registry)
         df = df.withColumn("value", F.when(c("reject_reason").isNotNull(), c("value")))
         return df.withColumn("accepted", c("reject_reason").isNull())
 
@@ -90,7 +91,7 @@ class Replay:
         if self.land == LAND_PARQUET:
             spark = self.records.sparkSession
             path = self.work_dir or new_work_folder(spark, "classified")
-            write_once(df, path, lambda w: w.partitionBy("accepted").parquet(path))
+            write_once(df, path, lambda w: w.partitionBy("accepted").parquet(path), keys=["partition", "offset"])
             return spark.read.schema(df.schema).parquet(path)
         if self.land == LAND_CACHE:
             return df.cache()
@@ -126,11 +127,6 @@ class Replay:
         """One row per accepted (partition, offset), flat message columns."""
         return self._rows().where(F.col("accepted")).select(*MESSAGE_COLUMNS).distinct()
 
-    @cached_property
-    def distinct_records(self) -> DataFrame:
-        """One row per (partition, offset) of the log, with ``reject_reason``."""
-        return self._rows().select(*RECORD_COLUMNS, "reject_reason").distinct()
-
     @cached_property
     def stream_times(self) -> StreamTimes:
         return assign_stream_time(
@@ -143,7 +139,7 @@ class Replay:
     def timed(self) -> DataFrame:
         """Accepted records (one per partition, offset) with ``window_start``,
         ``window_end``, ``prev_stream_time``, ``stream_time``, ``is_late``."""
-        return mark_late(self.stream_times.records, self.window)
+        return mark_late(self.stream_times.records, self.window, self.grace)
 
     def closing_time(self) -> Column:
         return self.stream_times.closing_time()
@@ -158,10 +154,10 @@ class Replay:
         return self.timed.where(F.col("is_late"))
 
     def closed_kept(self) -> DataFrame:
-        return self.kept.where(F.col("window_end") <= self.closing_time())
+        return self.kept.where(after(F.col("window_end"), self.grace) <= self.closing_time())
 
     def open_kept(self) -> DataFrame:
-        return self.kept.where(F.col("window_end") > self.closing_time())
+        return self.kept.where(after(F.col("window_end"), self.grace) > self.closing_time())
 
     def final_totals(self) -> DataFrame:
         """Closed windows: ``key, window_start, window_end, total_value``."""
@@ -234,7 +230,6 @@ SELECT key, value, "timestamp", "partition", "offset",
       OR (gn_type IS NOT NULL AND gn_type NOT IN ('VARCHAR', 'NULL'))
       OR (bv_type IS NOT NULL AND bv_type NOT IN ('NULL', 'UBIGINT', 'BIGINT', 'DOUBLE'))
       OR (bv_type = 'DOUBLE' AND bv_text IN ('NaN', '-NaN', 'Infinity', '-Infinity'))
-      OR coalesce(mt_type IN ('OBJECT', 'ARRAY'), false)
       THEN 'malformed_json'
     WHEN len(list_filter(top_keys, lambda k: k <> 'messageData')) > 0
       OR len(list_filter(coalesce(inner_keys, []),

@@ -21,6 +21,7 @@ from eventide.schemas import DEFAULT_WINDOW, MESSAGE_COLUMNS, WINDOW_TOTAL_COLUM
 from eventide.session import new_work_folder
 from eventide.sources import results as R
 from eventide.sources import tables
+from eventide.sources.files import append_new
 
 HOUR = "1 hour"
 
@@ -96,7 +97,7 @@ GROUP BY ALL
 
 
 def log_replay(spark: SparkSession, tables_dir: str, window=DEFAULT_WINDOW) -> Replay:
-    return replay(tables.log_records(spark, tables_dir), tables.registry(spark, tables_dir), window)
+    return replay(tables.records_to_decode(spark, tables_dir), tables.registry(spark, tables_dir), window)
 
 
 def run_windowed_totals_job(rp: Replay, out_dir: str) -> dict[str, str]:
@@ -198,11 +199,12 @@ def final_result_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.text(folder).withColumnRenamed("value", "line")
 
 
-def publish_window_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+def publish_window_totals(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Closed totals as keyed JSON records ``{"totalValue": ...}``, appended
-    once to an output log folder and read back."""
-    folder = new_work_folder(spark, "published-totals")
-    R.write_table_once(R.total_records(final_totals(spark, tables_dir)), folder)
+    once each to the output log folder ``out_dir`` (a new one by default), also
+    after a restart or when more windows have closed; returns the folder read back."""
+    folder = out_dir or new_work_folder(spark, "published-totals")
+    append_new(R.total_records(final_totals(spark, tables_dir)), folder, ["key", "window_start"])
     return spark.read.parquet(folder)
 
 
@@ -251,19 +253,33 @@ def hot_key_window_share(spark: SparkSession, tables_dir: str) -> DataFrame:
     largest total (ties to the greatest key name), that total, the window's
     total over all keys, and how many keys tie for the top.  Shows how
     concentrated the value is, the skew partial aggregation absorbs."""
-    totals = final_totals(spark, tables_dir)
-    per_window = totals.groupBy("window_start", "window_end").agg(
-        F.count(F.lit(1)).alias("keys"),
-        F.max_by("key", F.struct("total_value", "key")).alias("top_key"),
-        F.max("total_value").alias("top_value"),
-        F.sum("total_value").alias("window_value"),
-    )
-    ties = (
-        totals.join(per_window.select("window_start", "top_value"), "window_start")
-        .where(F.col("total_value") == F.col("top_value"))
-        .groupBy("window_start")
-        .agg(F.count(F.lit(1)).alias("tied_keys"))
-    )
-    return per_window.join(ties, "window_start", "left").select(
-        "window_start", "window_end", "keys", "top_key", "top_value", "window_value", "tied_keys"
+    # Keys with one total are counted first, so ties need no second pass over the doubles.
+    same = final_totals(spark, tables_dir).groupBy("window_start", "window_end", "total_value")
+    same = same.agg(F.count(F.lit(1)).alias("keys"), F.max("key").alias("key"))
+    top = F.max_by(F.struct("key", "total_value", "keys"), "total_value").alias("top")
+    value = F.sum(F.col("total_value") * F.col("keys")).alias("window_value")
+    windows = same.groupBy("window_start", "window_end").agg(F.sum("keys").alias("keys"), top, value)
+    return windows.select(
+        "window_start",
+        "window_end",
+        "keys",
+        F.col("top.key").alias("top_key"),
+        F.col("top.total_value").alias("top_value"),
+        "window_value",
+        F.col("top.keys").alias("tied_keys"),
     )
+
+
+GRACE_PERIOD_TOTALS_SQL = f"""{timed_records_sql(FIVE_SECONDS_US)}
+SELECT key, make_timestamp(ws_us) AS window_start, make_timestamp(we_us) AS window_end,
+       sum(business_value::DOUBLE) AS total_value
+FROM timed
+WHERE (prev_us IS NULL OR we_us + 600000000 > prev_us) AND we_us + 600000000 <= (SELECT closing_us FROM closing)
+GROUP BY ALL
+"""
+
+
+def grace_period_totals(spark: SparkSession, tables_dir: str, grace="10 minutes") -> DataFrame:
+    """Closed 5-second totals that wait ``grace`` for late records before a window closes."""
+    log, types = tables.records_to_decode(spark, tables_dir), tables.registry(spark, tables_dir)
+    return replay(log, types, grace=grace).final_totals()

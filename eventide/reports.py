@@ -31,6 +31,7 @@ REPORTS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "final_result_lines": windowed_totals.final_result_lines,
     "publish_window_totals": windowed_totals.publish_window_totals,
     "hot_key_window_share": windowed_totals.hot_key_window_share,
+    "grace_period_totals": windowed_totals.grace_period_totals,
     "late_record_audit": lateness.late_record_audit,
     "dropped_late_totals": lateness.dropped_late_totals,
     "out_of_order_records": lateness.out_of_order_records,

@@ -99,14 +99,6 @@ REJECT_REASONS = [
     "bad_value",
 ]
 
-# Reasons an outbox message is not published, in priority order.
-OUTBOX_REJECT_REASONS = ["unknown_type", "bad_value"]
-
-# The default message types a producer knows, in declaration order.
-DEFAULT_MESSAGE_TYPES = ["TYPE1", "TYPE2", "TYPE3", "TYPE4", "TYPE5"]
-
-# Defaults of the consumer: 5 s tumbling windows with no grace,
-# three producers, one topic.
+# Defaults: 5 s tumbling windows, three producers.
 DEFAULT_WINDOW = "5 seconds"
 DEFAULT_PRODUCERS = 3
-DEFAULT_TOPIC = "streaming.input"

@@ -2,9 +2,9 @@
 
 Jobs never delete or overwrite a folder they were given.  Instead each
 output folder is written once: when it already holds a ``_SUCCESS`` marker
-(Spark writes it after the job commit), a rerun skips it; otherwise the
-rows are appended.  Spark's committer only makes files visible at job
-commit, so a run stopped before that leaves nothing behind to duplicate.
+(Spark writes it last), a rerun skips it.  A run can also stop after some or
+all files were published but before the marker; then a rerun appends only
+the rows that are not there yet.
 """
 
 from __future__ import annotations
@@ -13,6 +13,7 @@ from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
@@ -34,12 +35,32 @@ def is_committed(spark: SparkSession, path: str) -> bool:
     return path_exists(spark, f"{path.rstrip('/')}/_SUCCESS")
 
 
-def write_once(df: DataFrame, path: str, write: Callable[[object], None]) -> bool:
+def rows_not_in(df: DataFrame, there: DataFrame, keys: list[str]) -> DataFrame:
+    """Rows of ``df`` whose keys, nulls matching nulls, are not in ``there``."""
+    there = there.select(*(F.col(k).alias(f"_there_{k}") for k in keys)).distinct()
+    same = [F.col(k).eqNullSafe(F.col(f"_there_{k}")) for k in keys]
+    return df.join(there, same, "left_anti")
+
+
+def append_new(df: DataFrame, path: str, keys: list[str]) -> None:
+    """Append the rows of ``df`` to the Parquet folder ``path`` whose keys it does not hold yet."""
+    if path_exists(df.sparkSession, path):
+        df = rows_not_in(df, df.sparkSession.read.schema(df.schema).parquet(path), keys)
+    df.write.mode("append").parquet(path)
+
+
+def write_once(
+    df: DataFrame, path: str, write: Callable[[object], None], keys: list[str] | None = None, fmt: str = "parquet"
+) -> bool:
     """Append ``df`` to ``path`` with ``write(df.write.mode("append"))``
     unless an earlier run already committed that folder.  Returns whether
-    it wrote."""
+    it wrote.  Rows that a stopped run left there are told by ``keys``, or by
+    all columns."""
     if is_committed(df.sparkSession, path):
         return False
+    if path_exists(df.sparkSession, path):
+        there = df.sparkSession.read.schema(df.schema).format(fmt).load(path)
+        df = rows_not_in(df, there, keys) if keys else df.exceptAll(there)
     write(df.write.mode("append"))
     return True
 

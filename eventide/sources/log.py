@@ -83,10 +83,9 @@ def spread_records(records: DataFrame) -> DataFrame:
     source with few splits (one large row group, few Kafka partitions)
     would decode on a handful of cores.  Such input is hash-partitioned on
     ``(partition, offset)``, which also puts copies of a record together.
-    Wide inputs, the normal case at scale, are left untouched.
+    Wide inputs, the normal case at scale, are left untouched.  ``records``
+    must be a plain file scan: for that, counting splits runs no job.
     """
-    if records.isStreaming:
-        return records
     cores = records.sparkSession.sparkContext.defaultParallelism
     if records.rdd.getNumPartitions() >= cores:
         return records

@@ -53,9 +53,9 @@ def total_records(totals: DataFrame) -> DataFrame:
 
 def write_lines_once(totals: DataFrame, path: str) -> bool:
     """Write result lines to a text folder, once."""
-    return write_once(result_lines(totals), path, lambda w: w.text(path))
+    return write_once(result_lines(totals), path, lambda w: w.text(path), fmt="text")
 
 
-def write_table_once(df: DataFrame, path: str) -> bool:
+def write_table_once(df: DataFrame, path: str, keys: list[str] | None = None) -> bool:
     """Write a Parquet table folder, once."""
-    return write_once(df, path, lambda w: w.parquet(path))
+    return write_once(df, path, lambda w: w.parquet(path), keys)

@@ -1,7 +1,7 @@
 """Streaming jobs.
 
-The quarantine stream drops copies with a per-partition stateful operator
-(``applyInPandasWithState``) and writes through the exactly-once file sink.
+The quarantine stream drops copies by their offsets and writes through the
+exactly-once file sink.
 Exact totals (per-record lateness, closing across partitions) and the
 insert-once landing run each micro-batch through the incremental engines with
 ``foreachBatch``: the batch id is the run number, so a batch replayed after
@@ -19,7 +19,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from eventide.functions.time import duration_ms
 from eventide.operators.validate import accepted_messages, classify_records
@@ -32,7 +31,6 @@ from eventide.sources import results as R
 from eventide.sources import tables
 from eventide.sources.files import path_exists, write_once
 from eventide.sources.log import read_log_stream
-from eventide.streaming.offset_state import pass_new_offsets
 
 
 def _start(stream: DataFrame, checkpoint: str, handler, trigger: dict) -> StreamingQuery:
@@ -46,7 +44,7 @@ def start_windowed_totals(
     work_dir: str,
     *,
     window=DEFAULT_WINDOW,
-    partitions: list[int] | None = None,
+    end_offsets: DataFrame | None = None,
     lines: bool = False,
     upsert: bool = False,
     trigger: dict | None = None,
@@ -58,23 +56,24 @@ def start_windowed_totals(
     each once), ``quarantine/run=<batch>`` (rejected records), and with
     ``lines`` also ``lines/run=<batch>`` (``KEY = TOTAL`` text), with
     ``upsert`` also ``upsert/run=<batch>`` (changed totals per batch, see
-    :func:`read_upsert_table`).
+    :func:`read_upsert_table`).  For ``end_offsets`` see
+    :class:`IncrementalWindowTotals`.
     """
     spark = records.sparkSession
     engine = IncrementalWindowTotals(
-        spark, f"{work_dir}/state", f"{work_dir}/results", window=window, partitions=partitions
+        spark, f"{work_dir}/state", f"{work_dir}/results", window=window, end_offsets=end_offsets
     )
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         result = engine.run(batch, registry, run=batch_id)
         q_dir = f"{work_dir}/quarantine/run={batch_id}"
-        write_once(result.rejected, q_dir, lambda w: w.parquet(q_dir))
+        write_once(result.rejected, q_dir, lambda w: w.parquet(q_dir), ["partition", "offset"])
         if lines:
             R.write_lines_once(result.closed, f"{work_dir}/lines/run={batch_id}")
         if upsert:
             u_dir = f"{work_dir}/upsert/run={batch_id}"
             changed = result.changed.withColumn("run", F.lit(batch_id).cast("bigint"))
-            write_once(changed, u_dir, lambda w: w.parquet(u_dir))
+            write_once(changed, u_dir, lambda w: w.parquet(u_dir), ["key", "window_start"])
 
     return _start(records, f"{work_dir}/checkpoint", handle, trigger or {"availableNow": True})
 
@@ -92,7 +91,12 @@ def read_upsert_table(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _log_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_log_stream(spark, tables_dir, path_glob=f"{tables.LOG_TABLE}.parquet")
+    return read_log_stream(spark, tables.stream_path(tables_dir, tables.LOG_TABLE))
+
+
+def _end_offsets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The last offset of each log partition as the table stands now."""
+    return tables.log_records(spark, tables_dir).groupBy("partition").agg(F.max("offset").alias("end_offset"))
 
 
 def _run_to_end(query: StreamingQuery) -> None:
@@ -101,11 +105,16 @@ def _run_to_end(query: StreamingQuery) -> None:
         raise query.exception()
 
 
+def _start_table_totals(spark: SparkSession, tables_dir: str, work: str, **outputs) -> StreamingQuery:
+    stream, types = _log_stream(spark, tables_dir), tables.registry(spark, tables_dir)
+    return start_windowed_totals(stream, types, work, end_offsets=_end_offsets(spark, tables_dir), **outputs)
+
+
 def streaming_windowed_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream the log, emit each closed 5-second total once; returns the
     results folder after the available input has been processed."""
     work = new_work_folder(spark, "streaming-totals")
-    q = start_windowed_totals(_log_stream(spark, tables_dir), tables.registry(spark, tables_dir), work)
+    q = _start_table_totals(spark, tables_dir, work)
     _run_to_end(q)
     return IncrementalWindowTotals(spark, f"{work}/state", f"{work}/results").results()
 
@@ -113,9 +122,7 @@ def streaming_windowed_totals(spark: SparkSession, tables_dir: str) -> DataFrame
 def streaming_result_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream the log and write ``KEY = TOTAL`` lines as windows close."""
     work = new_work_folder(spark, "streaming-lines")
-    q = start_windowed_totals(
-        _log_stream(spark, tables_dir), tables.registry(spark, tables_dir), work, lines=True
-    )
+    q = _start_table_totals(spark, tables_dir, work, lines=True)
     _run_to_end(q)
     path = f"{work}/lines"
     if not path_exists(spark, path):
@@ -127,9 +134,7 @@ def upsert_running_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Keep a table of current totals per key and window, open ones
     included, updated as records stream in."""
     work = new_work_folder(spark, "upsert-totals")
-    q = start_windowed_totals(
-        _log_stream(spark, tables_dir), tables.registry(spark, tables_dir), work, upsert=True
-    )
+    q = _start_table_totals(spark, tables_dir, work, upsert=True)
     _run_to_end(q)
     return read_upsert_table(spark, f"{work}/upsert")
 
@@ -148,25 +153,12 @@ def start_landing(records: DataFrame, registry: DataFrame, work_dir: str, trigge
 
 
 # ---------------------------------------------------------------- quarantine
-def new_offsets_only(stream: DataFrame) -> DataFrame:
-    """Pass each (partition, offset) once, even when copies arrive in later
-    micro-batches or after a restart: a stateful operator per log partition
-    keeps the highest offset passed on (state lives in the checkpoint)."""
-    return stream.groupBy("partition").applyInPandasWithState(
-        pass_new_offsets,
-        outputStructType=stream.schema,
-        stateStructType="highest_offset long",
-        outputMode="append",
-        timeoutConf=GroupStateTimeout.NoTimeout,
-    )
-
-
 def start_quarantine(records: DataFrame, registry: DataFrame, work_dir: str, trigger: dict | None = None):
     """Stream rejected records with their reason into ``work_dir/quarantine``
     through the Parquet file sink, which commits each micro-batch exactly
-    once; copies are dropped by :func:`new_offsets_only`."""
+    once.  A record that arrives again, in any order, is dropped by its offset."""
     rejected = classify_records(records, registry).where(F.col("reject_reason").isNotNull())
-    rejected = new_offsets_only(rejected.select(*[f.name for f in REJECTED_SCHEMA.fields]))
+    rejected = rejected.select(*[f.name for f in REJECTED_SCHEMA.fields]).dropDuplicates(["partition", "offset"])
     writer = (
         rejected.writeStream.format("parquet")
         .outputMode("append")
@@ -192,9 +184,9 @@ def start_publish_outbox(outbox: DataFrame, registry: DataFrame, work_dir: str,
         outcomes = outbox_outcomes(batch, registry).cache()
         log_dir = f"{work_dir}/log/run={batch_id}"
         q_dir = f"{work_dir}/quarantine/run={batch_id}"
-        write_once(published_records(outcomes), log_dir, lambda w: w.parquet(log_dir))
+        write_once(published_records(outcomes), log_dir, lambda w: w.parquet(log_dir), ["partition", "offset"])
         rejected = outcomes.where(F.col("reject_reason").isNotNull()).select("message_id", "reject_reason")
-        write_once(rejected, q_dir, lambda w: w.parquet(q_dir))
+        write_once(rejected, q_dir, lambda w: w.parquet(q_dir), ["message_id"])
         outcomes.unpersist()
 
     return _start(outbox, f"{work_dir}/checkpoint", handle, trigger or {"availableNow": True})
@@ -237,11 +229,7 @@ def read_published(spark: SparkSession, work_dir: str) -> DataFrame:
 def streaming_publish_outbox(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Read the outbox as a stream and publish it once per message."""
     work = new_work_folder(spark, "streaming-outbox")
-    stream = (
-        spark.readStream.schema(OUTBOX_SCHEMA)
-        .option("pathGlobFilter", f"{tables.OUTBOX_TABLE}.parquet")
-        .parquet(tables_dir)
-    )
+    stream = spark.readStream.schema(OUTBOX_SCHEMA).parquet(tables.stream_path(tables_dir, tables.OUTBOX_TABLE))
     _run_to_end(start_publish_outbox(stream, tables.registry(spark, tables_dir), work))
     return read_published(spark, work)
 

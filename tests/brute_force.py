@@ -71,9 +71,6 @@ def classify(key, value, ts_us, registry: set[str]):
         bv = md.get("businessValue")
         if "businessValue" in md and bv is not None and (isinstance(bv, bool) or not isinstance(bv, (int, float))):
             return "malformed_json", None, None, None
-        mt = md.get("messageType")
-        if isinstance(mt, (dict, list)):
-            return "malformed_json", None, None, None
     if set(doc) - {"messageData"} or (isinstance(md, dict) and set(md) - INNER):
         return "unknown_field", None, None, None
     if md is None:
