@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 TOKEN = re.compile(
-    r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:"[^"]*"|'[^']*'|[^"'>])*+>|[^>]*>)|<[!?][^>]*>""", re.DOTALL
+    r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:"[^"]*"|'[^']*'|[^"'>])*+>|[^>]*>)|<[!?][^>]*>|</?[a-zA-Z][^>]*\Z""", re.DOTALL
 )
 # Elements without content, elements whose content is not markup, and elements inside a line of text.
 EMPTY = frozenset("area base br col embed hr img input link meta source track wbr".split())

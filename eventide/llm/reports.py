@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.llm import main_text, mixing, near_vectors, ngram_model, packing, quality, secret_scan, simhash, url_rules
+from eventide.llm.texts import use_small_batches
 from eventide.sources.tables import table_path
 
 URL_RULES = [
@@ -20,6 +21,7 @@ LEAST_QUALITY = 0.3
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    use_small_batches(spark)
     return spark.read.parquet(table_path(tables_dir, name))
 
 

@@ -7,11 +7,18 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import SparkSession
 
 WORD = r"[^\x20\x09-\x0D]+"
 BLOCK_BYTES = 1 << 20
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """Pass rows to Python a thousand at a time.  Rows hold whole texts, and an executor
+    holds several batches at once."""
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "1000")
+
+
 def text_blocks(texts: pa.Array, limit: int = BLOCK_BYTES) -> Iterator[tuple[int, pa.Array]]:
     """Whole texts (null as empty) in slices of about ``limit`` bytes, each with its first row number.
     A longer text is a slice of its own."""
