@@ -5,7 +5,7 @@ import numpy as np
 import pyarrow as pa
 import xxhash
 
-from eventide.llm.simhash import fingerprint_texts, near_duplicate_texts
+from eventide.llm.simhash import drop_near_duplicates, fingerprint_texts, near_duplicate_texts
 
 
 def plain_fingerprint(text):
@@ -62,5 +62,15 @@ def test_split_groups_give_the_same_components(spark, documents):
     assert groups[0] == groups[1] and groups[0]
 
 
+def test_one_row_of_each_component_is_kept(spark, documents):
+    docs = documents(near_texts())
+    kept = drop_near_duplicates(docs)
+    groups = {r.component_id for r in near_duplicate_texts(docs).collect()}
+    assert sorted(r.doc_id for r in kept.where("doc_id is not null").collect()) == sorted(g for g in groups if g is not None)
+    assert kept.columns == docs.columns and kept.where("doc_id is null").count() <= 1
+    plan = kept._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[-1]
+    assert plan.count("Exchange hashpartitioning") <= 2
+
+
 def test_empty_table(spark, documents):
     assert near_duplicate_texts(documents([])).count() == 0
