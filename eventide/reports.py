@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from eventide.plans import consumers, landing, lateness, publishing, quality, windowed_totals
+from eventide.plans import consumers, landing, lateness, monitoring, publishing, quality, windowed_totals
 from eventide.streaming import jobs as streaming
 
 REPORTS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
@@ -39,6 +39,10 @@ REPORTS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "partition_stream_time": lateness.partition_stream_time,
     "stream_time_jumps": lateness.stream_time_jumps,
     "producer_lateness": lateness.producer_lateness,
+    "totals_rollup_job": monitoring.totals_rollup_job,
+    "retry_corrections": monitoring.retry_corrections,
+    "grace_tradeoff": monitoring.grace_tradeoff,
+    "producer_sessions": monitoring.producer_sessions,
     "consumer_lag": consumers.consumer_lag,
     "offset_resets": consumers.offset_resets,
     "resume_from_commits": consumers.resume_from_commits,
