@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from eventide.functions.time import millis_between
 from eventide.operators.joins import broadcast_if_small
-from eventide.operators.prefix import running_aggregate
+from eventide.operators.prefix import DEFAULT_CHUNK_SIZE, chunk_of, running_aggregate
 
 # Latest commits hold one row per group and partition; broadcast below this.
 COMMITS_BROADCAST_ROWS = 1_000_000
@@ -104,3 +105,63 @@ def consumer_lag(record_offsets: DataFrame, commits: DataFrame) -> DataFrame:
         "end_offset",
         lag.cast("bigint").alias("lag"),
     )
+
+
+def commit_latency(records: DataFrame, commits: DataFrame, chunk_size: int = DEFAULT_CHUNK_SIZE) -> DataFrame:
+    """Per consumer group and log partition: how long records waited from their timestamp until the group's
+    first commit past them, on average, for 95% of them and at most, in milliseconds.
+
+    ``records`` holds one row per distinct ``partition, offset, timestamp``; those with a null timestamp or one
+    before 1970 are left out.  A commit that moves a group further than ever before is the first to cover the
+    offsets in between.  These stretches are cut at chunks of offsets, so records find them by an equality join.
+    """
+    usable = F.unix_micros("timestamp") >= 0
+    partitions = records.groupBy("partition").agg(
+        F.count_if(usable).alias("records"), (F.max("offset") + 1).alias("end_offset")
+    )
+    by_time = Window.partitionBy("group_id", "partition").orderBy("committed_at", "committed_offset")
+    before = F.max("committed_offset").over(by_time.rowsBetween(Window.unboundedPreceding, -1))
+    stretches = (
+        distinct_commits(commits)
+        .withColumn("from_offset", F.coalesce(before, F.lit(0)))
+        .join(partitions.select("partition", "end_offset"), "partition")
+        .withColumn("to_offset", F.least("committed_offset", "end_offset"))
+        .where("from_offset < to_offset")
+        .withColumn("chunk", F.explode(F.sequence(*(chunk_of(F.col(c), chunk_size) for c in ("from_offset", "to_offset")))))
+        .select("group_id", "partition", "chunk", "from_offset", "to_offset", "committed_at")
+    )
+    latency = millis_between(F.col("committed_at"), F.col("timestamp")).alias("latency_ms")
+    counts = (
+        records.where(usable)
+        .withColumn("chunk", chunk_of(F.col("offset"), chunk_size))
+        .join(stretches, ["partition", "chunk"])
+        .where("offset >= from_offset AND offset < to_offset")
+        .groupBy("group_id", "partition", latency)
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+    pair = ["group_id", "partition"]
+    totals = counts.groupBy(*pair).agg(
+        F.sum("n").alias("committed_records"),
+        (F.sum(F.col("latency_ms") * F.col("n")) / F.sum("n")).alias("avg_latency_ms"),
+        F.max("latency_ms").alias("max_latency_ms"),
+    )
+    ranked = running_aggregate(counts, pair, "latency_ms", "n", "sum", "reached", include_current=True)
+    most = ranked.join(totals, pair).where("reached * 100 >= committed_records * 95")
+    most = most.groupBy(*pair).agg(F.min("latency_ms").alias("p95_latency_ms"))
+    # Every group gets a row for every log partition; the partition list is one small array.
+    listed = partitions.agg(F.collect_list("partition")).scalar()
+    pairs = commits.select("group_id").distinct().select("group_id", F.explode(listed).alias("partition"))
+    committed = F.coalesce("committed_records", F.lit(0))
+    return (
+        pairs.join(partitions, "partition")
+        .join(totals, pair, "left")
+        .join(most, pair, "left")
+        .select(
+            *pair,
+            committed.alias("committed_records"),
+            (F.col("records") - committed).alias("uncommitted_records"),
+            "avg_latency_ms",
+            "p95_latency_ms",
+            "max_latency_ms",
+        )
+    )

@@ -55,6 +55,35 @@ FROM recs r LEFT JOIN latest l ON l."partition" = r."partition"
 WHERE l.committed_offset IS NULL OR r."offset" >= l.committed_offset
 """
 
+PARTITION_COMMIT_LAG_SQL = """
+WITH recs AS (SELECT DISTINCT "partition", "offset", "timestamp" FROM topic_records),
+pairs AS (
+  SELECT * FROM (SELECT DISTINCT group_id FROM committed_offsets), (SELECT DISTINCT "partition" FROM recs)
+),
+covered AS (
+  SELECT c.group_id, r."partition", r."offset",
+         (epoch_us(min(c.committed_at)) - epoch_us(any_value(r."timestamp"))) // 1000 AS latency
+  FROM recs r JOIN committed_offsets c ON c."partition" = r."partition" AND c.committed_offset > r."offset"
+  WHERE epoch_us(r."timestamp") >= 0
+  GROUP BY ALL
+),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY group_id, "partition" ORDER BY latency) AS place,
+         count(*) OVER (PARTITION BY group_id, "partition") AS n
+  FROM covered
+),
+measured AS (
+  SELECT group_id, "partition", count(*) AS n, avg(latency) AS mean, max(latency) AS most,
+         min(latency) FILTER (WHERE place * 100 >= n * 95) AS p95
+  FROM ranked GROUP BY ALL
+)
+SELECT group_id, "partition", coalesce(n, 0) AS committed_records,
+       (SELECT count(*) FROM recs r WHERE r."partition" = pairs."partition" AND epoch_us(r."timestamp") >= 0)
+         - coalesce(n, 0) AS uncommitted_records,
+       mean AS avg_latency_ms, p95 AS p95_latency_ms, most AS max_latency_ms
+FROM pairs LEFT JOIN measured USING (group_id, "partition")
+"""
+
 
 def consumer_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per group and partition: records still unread after the latest commit."""
@@ -72,3 +101,9 @@ def resume_from_commits(spark: SparkSession, tables_dir: str, group_id: str = DE
     commits = tables.commits(spark, tables_dir).where(F.col("group_id") == F.lit(group_id))
     latest = O.latest_commits(O.distinct_commits(commits))
     return distinct_records(O.unread_records(tables.log_records(spark, tables_dir), latest))
+
+
+def partition_commit_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per group and partition: how long records waited from their event time until the group committed past them."""
+    records = tables.log_records(spark, tables_dir).select("partition", "offset", "timestamp").distinct()
+    return O.commit_latency(records, tables.commits(spark, tables_dir))

@@ -44,6 +44,7 @@ REPORTS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "grace_tradeoff": monitoring.grace_tradeoff,
     "producer_sessions": monitoring.producer_sessions,
     "consumer_lag": consumers.consumer_lag,
+    "partition_commit_lag": consumers.partition_commit_lag,
     "offset_resets": consumers.offset_resets,
     "resume_from_commits": consumers.resume_from_commits,
     "encode_envelope_json": publishing.encode_envelope_json,
