@@ -6,20 +6,26 @@ every record once.  Layout under the target folder:
 
 ``typed/run=<n>``       accepted records as flat typed rows
 ``quarantine/run=<n>``  rejected records with their reason
+``rejudged``            records whose outcome changed after new types were registered
 ``_state/commits/run=<n>``  the commit record of run n, written last
 
 Every folder is written once, so a stopped run is repeated safely under
-the same number.
+the same number.  A row in ``rejudged`` takes the place of the record's row in
+the quarantine: one appended row moves a record from one table to the other,
+so a stop at any point leaves no record in both or in neither.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from eventide.plans.replay import LAND_PARQUET, Replay
-from eventide.schemas import MESSAGE_SCHEMA, REJECTED_SCHEMA
+from eventide.plans.quality import ACCEPTED_MESSAGES_SQL
+from eventide.plans.replay import LAND_PARQUET, LANDED_SCHEMA as OUTCOME_SCHEMA, Replay
+from eventide.schemas import MESSAGE_COLUMNS, MESSAGE_SCHEMA, RECORD_COLUMNS, REJECTED_COLUMNS, REJECTED_SCHEMA
 from eventide.session import new_work_folder
 from eventide.sources import tables
 from eventide.sources.files import commit_run, list_committed_runs, path_exists, rows_not_in, write_once
@@ -64,10 +70,28 @@ class TypedMessageLanding:
         return run
 
     def typed(self) -> DataFrame:
-        return self._read("typed", MESSAGE_SCHEMA)
+        readmitted = self._rejudged().where("reject_reason IS NULL").select(*MESSAGE_COLUMNS)
+        return self._read("typed", MESSAGE_SCHEMA).select(*MESSAGE_COLUMNS).union(readmitted)
 
     def quarantine(self) -> DataFrame:
-        return self._read("quarantine", REJECTED_SCHEMA)
+        rejudged = self._rejudged()
+        waiting = self._read("quarantine", REJECTED_SCHEMA).join(rejudged, ["partition", "offset"], "left_anti")
+        still = rejudged.where("reject_reason IS NOT NULL").select(*REJECTED_COLUMNS)
+        return waiting.select(*REJECTED_COLUMNS).union(still)
+
+    def readmit(self, registry: DataFrame) -> DataFrame:
+        """Judge the records of unknown types again by ``registry``, which names the new types too, and
+        return those that moved to the typed table.  Other reasons do not depend on the registry.  A
+        repeated run moves only what an earlier one left."""
+        unknown = F.lit("unknown_type")
+        waiting = self.quarantine().where(F.col("reject_reason") == unknown).select(*RECORD_COLUMNS)
+        outcomes = Replay(waiting, registry, work_dir=new_work_folder(self.spark, "judged-again")).landed
+        changed = outcomes.where(~F.col("reject_reason").eqNullSafe(unknown)).select(*OUTCOME_SCHEMA.names)
+        changed.write.mode("append").parquet(f"{self.target}/rejudged")
+        return changed.where("reject_reason IS NULL").select(*MESSAGE_COLUMNS)
+
+    def _rejudged(self) -> DataFrame:
+        return self._read("rejudged", OUTCOME_SCHEMA)
 
     def _read(self, name: str, schema) -> DataFrame:
         path = f"{self.target}/{name}"
@@ -83,3 +107,31 @@ def typed_message_table_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     landing = TypedMessageLanding(spark, new_work_folder(spark, "typed-landing"))
     landing.run(tables.log_records(spark, tables_dir), tables.registry(spark, tables_dir))
     return landing.typed().select(*[f.name for f in MESSAGE_SCHEMA.fields])
+
+
+NEW_TYPES = ("TYPE41", "TYPE42", "TYPE43", "TYPE44")
+
+# Expected-result SQL (DuckDB, tables registered as views under their names).
+_TYPE_NAMES = "SELECT type_name FROM message_types"
+READMITTED_MESSAGES_SQL = f"""
+SELECT * FROM ({ACCEPTED_MESSAGES_SQL.replace(_TYPE_NAMES, f"{_TYPE_NAMES} UNION ALL SELECT unnest({list(NEW_TYPES)})")})
+WHERE ("partition", "offset") NOT IN (SELECT ("partition", "offset") FROM ({ACCEPTED_MESSAGES_SQL}))
+"""
+
+
+def with_new_types(registry: DataFrame, names: Iterable[str]) -> DataFrame:
+    """The registered type names and ``names``."""
+    new = registry.sparkSession.createDataFrame([(n,) for n in names], "type_name string")
+    return registry.select("type_name").union(new)
+
+
+def readmit_new_types_job(
+    spark: SparkSession, tables_dir: str, new_types: Iterable[str] = NEW_TYPES, target_dir: str | None = None
+) -> DataFrame:
+    """Land the log with the registered types, then take back the quarantined records that ``new_types`` make
+    valid.  Returns the readmitted messages.  ``target_dir`` names tables landed earlier, which are then
+    brought up to date first; by default they are new."""
+    landing = TypedMessageLanding(spark, target_dir or new_work_folder(spark, "typed-landing"))
+    registry = tables.registry(spark, tables_dir)
+    landing.run(tables.log_records(spark, tables_dir), registry)
+    return landing.readmit(with_new_types(registry, new_types))

@@ -9,9 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.functions.time import duration_ms, hour_start, millis_between
-from eventide.plans.replay import CLASSIFIED_RECORDS_SQL
-from eventide.plans.replay import FIVE_SECONDS_US, timed_records_sql
-from eventide.plans.windowed_totals import log_replay
+from eventide.plans.replay import CLASSIFIED_RECORDS_SQL, FIVE_SECONDS_US, LogSource, log_replay, timed_records_sql
 
 DISPOSITIONS = ["rejected", "late", "closed", "open"]
 
@@ -71,10 +69,10 @@ WHERE t.prev_us IS NOT NULL AND (t.us - t.prev_us) // 1000 > 60000
 """
 
 
-def late_record_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+def late_record_audit(spark: SparkSession, log: LogSource) -> DataFrame:
     """Every accepted record dropped as late, the stream time that made it
     late and by how many milliseconds."""
-    late = log_replay(spark, tables_dir).late
+    late = log_replay(spark, log).late
     return late.select(
         "partition",
         "offset",
@@ -87,20 +85,20 @@ def late_record_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def dropped_late_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+def dropped_late_totals(spark: SparkSession, log: LogSource) -> DataFrame:
     """Per key and window: how many records and how much value were dropped
     as late."""
-    late = log_replay(spark, tables_dir).late
+    late = log_replay(spark, log).late
     return late.groupBy("key", "window_start", "window_end").agg(
         F.count(F.lit(1)).alias("dropped_count"),
         F.sum(F.col("business_value").cast("double")).alias("dropped_value"),
     )
 
 
-def out_of_order_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+def out_of_order_records(spark: SparkSession, log: LogSource) -> DataFrame:
     """Accepted records older than their partition's stream time on arrival,
     late or not."""
-    timed = log_replay(spark, tables_dir).timed
+    timed = log_replay(spark, log).timed
     return timed.where(F.col("event_time") < F.col("prev_stream_time")).select(
         "partition",
         "offset",
@@ -138,15 +136,15 @@ def dispositions(rp) -> DataFrame:
     return rejected.unionByName(accepted)
 
 
-def record_disposition(spark: SparkSession, tables_dir: str) -> DataFrame:
+def record_disposition(spark: SparkSession, log: LogSource) -> DataFrame:
     """Every distinct record exactly once: rejected, late, closed or open."""
-    return dispositions(log_replay(spark, tables_dir))
+    return dispositions(log_replay(spark, log))
 
 
-def partition_stream_time(spark: SparkSession, tables_dir: str) -> DataFrame:
+def partition_stream_time(spark: SparkSession, log: LogSource) -> DataFrame:
     """Per log partition: record counts by outcome, offset range and final
     stream time (null when the partition has no accepted record)."""
-    rp = log_replay(spark, tables_dir)
+    rp = log_replay(spark, log)
     d = dispositions(rp)
     counts = d.groupBy("partition").agg(
         F.count(F.lit(1)).alias("records"),
@@ -163,12 +161,12 @@ def partition_stream_time(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stream_time_jumps(
-    spark: SparkSession, tables_dir: str, threshold: dt.timedelta | int | str = dt.timedelta(seconds=60)
+    spark: SparkSession, log: LogSource, threshold: dt.timedelta | int | str = dt.timedelta(seconds=60)
 ) -> DataFrame:
     """Accepted records that pushed their partition's stream time forward by
     more than ``threshold``, with how many later records were late while the
     stream time stood at that record's event time."""
-    timed = log_replay(spark, tables_dir).timed
+    timed = log_replay(spark, log).timed
     limit_ms = duration_ms(threshold)
     jump = millis_between(F.col("event_time"), F.col("prev_stream_time"))
     jumps = timed.where(F.col("prev_stream_time").isNotNull() & (jump > limit_ms)).select(
@@ -211,12 +209,12 @@ FROM timed GROUP BY ALL
 """
 
 
-def producer_lateness(spark: SparkSession, tables_dir: str) -> DataFrame:
+def producer_lateness(spark: SparkSession, log: LogSource) -> DataFrame:
     """Per producer and UTC hour of event time: accepted records, how many
     were dropped as late, their value and the worst lateness.  A producer
     whose clock runs behind shows late records in every partition; a slow
     partition shows them for every producer."""
-    timed = log_replay(spark, tables_dir).timed
+    timed = log_replay(spark, log).timed
     lateness_ms = millis_between(F.col("prev_stream_time"), F.col("event_time"))
     late = F.col("is_late")
     return timed.groupBy("generator_name", hour_start(F.col("event_time")).alias("hour_start")).agg(

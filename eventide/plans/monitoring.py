@@ -11,8 +11,7 @@ from pyspark.sql import functions as F
 from eventide.functions.time import duration_ms, window_end, window_start
 from eventide.operators.dedup import copies_of_earlier_records
 from eventide.plans.quality import REDELIVERED_RECORDS_SQL, read_records
-from eventide.plans.replay import CLASSIFIED_RECORDS_SQL, FIVE_SECONDS_US, timed_records_sql
-from eventide.plans.windowed_totals import log_replay
+from eventide.plans.replay import CLASSIFIED_RECORDS_SQL, FIVE_SECONDS_US, LogSource, log_replay, timed_records_sql
 from eventide.session import new_work_folder
 from eventide.sources import results as R
 
@@ -85,13 +84,13 @@ FROM sessions
 """
 
 
-def totals_rollup_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+def totals_rollup_job(spark: SparkSession, log: LogSource, out_dir: str | None = None) -> DataFrame:
     """Closed 5-second totals added up to UTC minutes, hours and days, per key and (with a null key) over all keys.
 
     ``is_complete`` tells that no window of the bucket is still open.  The rollup is written once, to ``out_dir``
     (a new folder by default), and read back.
     """
-    rp = log_replay(spark, tables_dir)
+    rp = log_replay(spark, log)
 
     def add_up(*columns: str):
         return [F.sum(c).alias(c) for c in columns]
@@ -131,10 +130,10 @@ def retry_corrections(spark: SparkSession, tables_dir: str) -> DataFrame:
     return totals.where("retry_count > 0")
 
 
-def grace_tradeoff(spark: SparkSession, tables_dir: str, grace_seconds: Iterable[int] = GRACE_SECONDS) -> DataFrame:
+def grace_tradeoff(spark: SparkSession, log: LogSource, grace_seconds: Iterable[int] = GRACE_SECONDS) -> DataFrame:
     """For each grace period: the late records and their value that would still be dropped, and how many
     results would be closed or still held back at the end of the log."""
-    rp = log_replay(spark, tables_dir)
+    rp = log_replay(spark, log)
     graces = sorted(set(grace_seconds))
     end = F.unix_micros("window_end")
     # A record is late under every grace period up to its delay; a result exists if its least delayed record is kept.
@@ -168,14 +167,14 @@ def grace_tradeoff(spark: SparkSession, tables_dir: str, grace_seconds: Iterable
     return results.agg(F.array(*map(row, graces)).alias("rows")).select(F.inline("rows"))
 
 
-def producer_sessions(spark: SparkSession, tables_dir: str, silence=LONGEST_SILENCE) -> DataFrame:
+def producer_sessions(spark: SparkSession, log: LogSource, silence=LONGEST_SILENCE) -> DataFrame:
     """Per producer, the periods in which no two neighbouring records were more than ``silence`` apart.
 
     Records in one time slot as long as the silence always share a session.  They are added up first, so
     the ordered pass sees at most one row per producer and slot, however much a producer sends.
     """
     slots = (
-        log_replay(spark, tables_dir)
+        log_replay(spark, log)
         .accepted.groupBy("generator_name", window_start(F.col("event_time"), silence).alias("slot"))
         .agg(
             F.min("event_time").alias("first"),

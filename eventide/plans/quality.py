@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from eventide.functions.time import hour_start
 from eventide.operators.dedup import copies_of_earlier_records
 from eventide.operators.joins import broadcast_if_small
-from eventide.plans.replay import CLASSIFIED_RECORDS_SQL, replay
+from eventide.plans.replay import CLASSIFIED_RECORDS_SQL, LogSource, log_replay
 from eventide.schemas import RECORD_COLUMNS
 from eventide.sources import tables
 
@@ -84,14 +84,14 @@ def read_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     return distinct_records(tables.log_records(spark, tables_dir))
 
 
-def quarantine_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+def quarantine_records(spark: SparkSession, log: LogSource) -> DataFrame:
     """Every record that fails decoding or validation, with its reason."""
-    return replay(tables.records_to_decode(spark, tables_dir), tables.registry(spark, tables_dir)).rejected
+    return log_replay(spark, log).rejected
 
 
-def accepted_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
+def accepted_messages(spark: SparkSession, log: LogSource) -> DataFrame:
     """One flat typed row per accepted record."""
-    return replay(tables.records_to_decode(spark, tables_dir), tables.registry(spark, tables_dir)).accepted
+    return log_replay(spark, log).accepted
 
 
 def reject_reason_counts_of(rejected: DataFrame) -> DataFrame:
@@ -100,14 +100,14 @@ def reject_reason_counts_of(rejected: DataFrame) -> DataFrame:
     ).agg(F.count(F.lit(1)).alias("rejected_count"))
 
 
-def reject_reason_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+def reject_reason_counts(spark: SparkSession, log: LogSource) -> DataFrame:
     """Rejected records per reason and UTC hour of their record timestamp."""
-    return reject_reason_counts_of(quarantine_records(spark, tables_dir))
+    return reject_reason_counts_of(quarantine_records(spark, log))
 
 
-def key_type_mismatches(spark: SparkSession, tables_dir: str) -> DataFrame:
+def key_type_mismatches(spark: SparkSession, log: LogSource) -> DataFrame:
     """Accepted records whose key is not exactly their payload type."""
-    acc = accepted_messages(spark, tables_dir)
+    acc = accepted_messages(spark, log)
     return acc.where(~F.col("key").eqNullSafe(F.col("message_type"))).select(
         "partition", "offset", "key", "message_type"
     )

@@ -16,6 +16,7 @@ consumer would produce, computed as one declarative Spark plan.
 
 from __future__ import annotations
 
+import dataclasses
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -30,6 +31,7 @@ from eventide.operators.stream_time import StreamTimes, assign_stream_time, mark
 from eventide.operators.validate import classify_records
 from eventide.schemas import DEFAULT_WINDOW, MESSAGE_COLUMNS, RECORD_SCHEMA, REJECTED_COLUMNS
 from eventide.session import new_work_folder
+from eventide.sources import tables
 from eventide.sources.files import write_once
 
 # How a replay keeps its classified records: written to Parquet (batch
@@ -107,6 +109,14 @@ class Replay:
         rp.__dict__["landed"] = landed
         return rp
 
+    def with_rules(self, **rules) -> "Replay":
+        """The same landed records under another ``window`` or ``grace``."""
+        if all(getattr(self, name) == value for name, value in rules.items()):
+            return self
+        rp = dataclasses.replace(self, **rules)
+        rp.__dict__["classified"] = rp.__dict__["landed"] = self.landed
+        return rp
+
     def materialize(self) -> "Replay":
         """Land the classified log now, so every later view reads it."""
         _ = self.landed
@@ -167,6 +177,10 @@ class Replay:
         return A.window_totals(self.open_kept())
 
 
+# What a report reads: a tables folder, or a replay shared with other reports.
+LogSource = str | Replay
+
+
 def land_log(records: DataFrame, registry: DataFrame, path: str) -> str:
     """Classify the log once and land it at ``path`` (written once), so any
     number of reports can run from it with :meth:`Replay.from_landed`."""
@@ -174,6 +188,14 @@ def land_log(records: DataFrame, registry: DataFrame, path: str) -> str:
     return path
 
 
+def log_replay(spark: SparkSession, log: LogSource, window=DEFAULT_WINDOW) -> Replay:
+    """The replay a report runs on: of the log in a tables folder, or a given one, whose records are then
+    decoded once for all reports."""
+    if isinstance(log, Replay):
+        return log.with_rules(window=window)
+    return replay(tables.records_to_decode(spark, log), tables.registry(spark, log), window)
+
+
 def replay(records: DataFrame, registry: DataFrame, window=DEFAULT_WINDOW, **kwargs) -> Replay:
     return Replay(records, registry, window, **kwargs)
 

@@ -13,14 +13,14 @@ from eventide.plans.replay import (
     CLASSIFIED_RECORDS_SQL,
     FIVE_SECONDS_US,
     ONE_HOUR_US,
+    LogSource,
     Replay,
-    replay,
+    log_replay,
     timed_records_sql,
 )
 from eventide.schemas import DEFAULT_WINDOW, MESSAGE_COLUMNS, WINDOW_TOTAL_COLUMNS
 from eventide.session import new_work_folder
 from eventide.sources import results as R
-from eventide.sources import tables
 from eventide.sources.files import append_new
 
 HOUR = "1 hour"
@@ -96,10 +96,6 @@ GROUP BY ALL
 """
 
 
-def log_replay(spark: SparkSession, tables_dir: str, window=DEFAULT_WINDOW) -> Replay:
-    return replay(tables.records_to_decode(spark, tables_dir), tables.registry(spark, tables_dir), window)
-
-
 def run_windowed_totals_job(rp: Replay, out_dir: str) -> dict[str, str]:
     """The full job: quarantine table, results table and result lines.
 
@@ -114,73 +110,73 @@ def run_windowed_totals_job(rp: Replay, out_dir: str) -> dict[str, str]:
     rp.materialize()
     R.write_table_once(rp.rejected, out["quarantine"])
     R.write_table_once(rp.final_totals().select(*WINDOW_TOTAL_COLUMNS), out["results"])
-    spark = rp.records.sparkSession
+    spark = rp.landed.sparkSession
     R.write_lines_once(spark.read.parquet(out["results"]), out["lines"])
     return out
 
 
-def windowed_totals_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+def windowed_totals_job(spark: SparkSession, log: LogSource) -> DataFrame:
     """Final total per key and closed 5-second window, bad records set aside
     and late ones dropped; runs the whole job and returns the results table."""
-    out = run_windowed_totals_job(log_replay(spark, tables_dir), new_work_folder(spark, "windowed-totals"))
+    out = run_windowed_totals_job(log_replay(spark, log), new_work_folder(spark, "windowed-totals"))
     return spark.read.parquet(out["results"])
 
 
-def final_totals(spark: SparkSession, tables_dir: str, window=DEFAULT_WINDOW) -> DataFrame:
+def final_totals(spark: SparkSession, log: LogSource, window=DEFAULT_WINDOW) -> DataFrame:
     """Closed-window totals without writing any output."""
-    return log_replay(spark, tables_dir, window).final_totals()
+    return log_replay(spark, log, window).final_totals()
 
 
-def hourly_final_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+def hourly_final_totals(spark: SparkSession, log: LogSource) -> DataFrame:
     """Final per-key totals over closed one-hour windows."""
-    return final_totals(spark, tables_dir, HOUR)
+    return final_totals(spark, log, HOUR)
 
 
-def generator_hourly_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+def generator_hourly_totals(spark: SparkSession, log: LogSource) -> DataFrame:
     """Final hourly totals per producer and record key."""
-    rp = log_replay(spark, tables_dir, HOUR)
+    rp = log_replay(spark, log, HOUR)
     totals = A.window_totals(rp.closed_kept(), "generator_name")
     return totals.select("generator_name", "key", "window_start", "window_end", "total_value")
 
 
-def decimal_window_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+def decimal_window_totals(spark: SparkSession, log: LogSource) -> DataFrame:
     """Final 5-second totals in DECIMAL(18,2), independent of record order."""
-    return A.decimal_totals(log_replay(spark, tables_dir).closed_kept())
+    return A.decimal_totals(log_replay(spark, log).closed_kept())
 
 
-def float32_window_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+def float32_window_totals(spark: SparkSession, log: LogSource) -> DataFrame:
     """Final 5-second totals with 32-bit float accumulation in
     (partition, offset) order."""
-    return A.float32_fold_totals(log_replay(spark, tables_dir).closed_kept())
+    return A.float32_fold_totals(log_replay(spark, log).closed_kept())
 
 
-def open_window_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+def open_window_totals(spark: SparkSession, log: LogSource) -> DataFrame:
     """Totals of windows still open at the end of the log."""
-    return log_replay(spark, tables_dir).open_totals()
+    return log_replay(spark, log).open_totals()
 
 
-def windowed_sum(spark: SparkSession, tables_dir: str, window=DEFAULT_WINDOW) -> DataFrame:
+def windowed_sum(spark: SparkSession, log: LogSource, window=DEFAULT_WINDOW) -> DataFrame:
     """Total per key and tumbling window over all accepted records, late
     records and open windows included."""
-    acc = log_replay(spark, tables_dir).accepted
+    acc = log_replay(spark, log).accepted
     windowed = acc.withColumn("window_start", window_start(F.col("event_time"), window))
     windowed = windowed.withColumn("window_end", window_end(F.col("window_start"), window))
     return A.window_totals(windowed)
 
 
-def sum_by_key(spark: SparkSession, tables_dir: str) -> DataFrame:
+def sum_by_key(spark: SparkSession, log: LogSource) -> DataFrame:
     """Total per record key over all accepted records, no windows."""
-    return A.sum_by_key(log_replay(spark, tables_dir).accepted)
+    return A.sum_by_key(log_replay(spark, log).accepted)
 
 
-def drop_late_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+def drop_late_records(spark: SparkSession, log: LogSource) -> DataFrame:
     """Accepted records whose window was still open when they arrived."""
-    return log_replay(spark, tables_dir).kept.select(*MESSAGE_COLUMNS)
+    return log_replay(spark, log).kept.select(*MESSAGE_COLUMNS)
 
 
-def running_window_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+def running_window_totals(spark: SparkSession, log: LogSource) -> DataFrame:
     """For each kept record, its key and window's running total so far."""
-    rp = log_replay(spark, tables_dir).materialize()
+    rp = log_replay(spark, log).materialize()
     # Accepted records per key and window bound each group's size from above.
     accepted = rp.landed.where(F.col("accepted"))
     sizes = accepted.groupBy("key", window_start(F.col("event_time"), DEFAULT_WINDOW).alias("window_start")).agg(
@@ -191,20 +187,20 @@ def running_window_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def final_result_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+def final_result_lines(spark: SparkSession, log: LogSource) -> DataFrame:
     """``<key> = <total>`` per closed window, written to a text folder and
     read back."""
     folder = new_work_folder(spark, "result-lines")
-    R.write_lines_once(final_totals(spark, tables_dir), folder)
+    R.write_lines_once(final_totals(spark, log), folder)
     return spark.read.text(folder).withColumnRenamed("value", "line")
 
 
-def publish_window_totals(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+def publish_window_totals(spark: SparkSession, log: LogSource, out_dir: str | None = None) -> DataFrame:
     """Closed totals as keyed JSON records ``{"totalValue": ...}``, appended
     once each to the output log folder ``out_dir`` (a new one by default), also
     after a restart or when more windows have closed; returns the folder read back."""
     folder = out_dir or new_work_folder(spark, "published-totals")
-    append_new(R.total_records(final_totals(spark, tables_dir)), folder, ["key", "window_start"])
+    append_new(R.total_records(final_totals(spark, log)), folder, ["key", "window_start"])
     return spark.read.parquet(folder)
 
 
@@ -219,14 +215,14 @@ def replace_range(existing: DataFrame, recomputed: DataFrame, start, end) -> Dat
 
 
 def replace_window_range(
-    spark: SparkSession, tables_dir: str, existing_path: str, start, end, out_path: str | None = None
+    spark: SparkSession, log: LogSource, existing_path: str, start, end, out_path: str | None = None
 ) -> DataFrame:
     """Recompute closed totals for ``[start, end)`` from the whole log (late
     and closing rules need records outside the range) and merge them into
     the results table at ``existing_path``.  The merged table is written,
     once, as a new table folder (``out_path``) rather than over the input;
     returns it read back."""
-    recomputed = final_totals(spark, tables_dir).where(
+    recomputed = final_totals(spark, log).where(
         (F.col("window_start") >= F.lit(start).cast("timestamp"))
         & (F.col("window_start") < F.lit(end).cast("timestamp"))
     )
@@ -248,13 +244,13 @@ FROM totals GROUP BY window_start, window_end
 """
 
 
-def hot_key_window_share(spark: SparkSession, tables_dir: str) -> DataFrame:
+def hot_key_window_share(spark: SparkSession, log: LogSource) -> DataFrame:
     """Per closed 5-second window: how many keys it holds, the key with the
     largest total (ties to the greatest key name), that total, the window's
     total over all keys, and how many keys tie for the top.  Shows how
     concentrated the value is, the skew partial aggregation absorbs."""
     # Keys with one total are counted first, so ties need no second pass over the doubles.
-    same = final_totals(spark, tables_dir).groupBy("window_start", "window_end", "total_value")
+    same = final_totals(spark, log).groupBy("window_start", "window_end", "total_value")
     same = same.agg(F.count(F.lit(1)).alias("keys"), F.max("key").alias("key"))
     top = F.max_by(F.struct("key", "total_value", "keys"), "total_value").alias("top")
     value = F.sum(F.col("total_value") * F.col("keys")).alias("window_value")
@@ -279,7 +275,6 @@ GROUP BY ALL
 """
 
 
-def grace_period_totals(spark: SparkSession, tables_dir: str, grace="10 minutes") -> DataFrame:
+def grace_period_totals(spark: SparkSession, log: LogSource, grace="10 minutes") -> DataFrame:
     """Closed 5-second totals that wait ``grace`` for late records before a window closes."""
-    log, types = tables.records_to_decode(spark, tables_dir), tables.registry(spark, tables_dir)
-    return replay(log, types, grace=grace).final_totals()
+    return log_replay(spark, log).with_rules(grace=grace).final_totals()

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from eventide.plans import consumers, landing, lateness, monitoring, publishing, quality, windowed_totals
 from eventide.streaming import jobs as streaming
+from eventide.streaming import topics
 
 REPORTS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "read_records": quality.read_records,
@@ -54,6 +55,8 @@ REPORTS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "generate_and_publish": publishing.generate_and_publish,
     "synthetic_end_to_end_totals": publishing.synthetic_end_to_end_totals,
     "typed_message_table_job": landing.typed_message_table_job,
+    "readmit_new_types_job": landing.readmit_new_types_job,
+    "topic_totals_job": topics.topic_totals_job,
     "streaming_windowed_totals": streaming.streaming_windowed_totals,
     "streaming_result_lines": streaming.streaming_result_lines,
     "upsert_running_totals": streaming.upsert_running_totals,

@@ -33,7 +33,7 @@ from eventide.sources.files import path_exists, write_once
 from eventide.sources.log import read_log_stream
 
 
-def _start(stream: DataFrame, checkpoint: str, handler, trigger: dict) -> StreamingQuery:
+def start_batches(stream: DataFrame, checkpoint: str, handler, trigger: dict) -> StreamingQuery:
     return stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(handler).trigger(**trigger).start()
 
 
@@ -75,7 +75,7 @@ def start_windowed_totals(
             changed = result.changed.withColumn("run", F.lit(batch_id).cast("bigint"))
             write_once(changed, u_dir, lambda w: w.parquet(u_dir), ["key", "window_start"])
 
-    return _start(records, f"{work_dir}/checkpoint", handle, trigger or {"availableNow": True})
+    return start_batches(records, f"{work_dir}/checkpoint", handle, trigger or {"availableNow": True})
 
 
 def read_upsert_table(spark: SparkSession, path: str) -> DataFrame:
@@ -90,24 +90,24 @@ def read_upsert_table(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def _log_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+def log_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_log_stream(spark, tables.stream_path(tables_dir, tables.LOG_TABLE))
 
 
-def _end_offsets(spark: SparkSession, tables_dir: str) -> DataFrame:
+def log_end_offsets(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The last offset of each log partition as the table stands now."""
     return tables.log_records(spark, tables_dir).groupBy("partition").agg(F.max("offset").alias("end_offset"))
 
 
-def _run_to_end(query: StreamingQuery) -> None:
+def run_to_end(query: StreamingQuery) -> None:
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
 
 
 def _start_table_totals(spark: SparkSession, tables_dir: str, work: str, **outputs) -> StreamingQuery:
-    stream, types = _log_stream(spark, tables_dir), tables.registry(spark, tables_dir)
-    return start_windowed_totals(stream, types, work, end_offsets=_end_offsets(spark, tables_dir), **outputs)
+    stream, types = log_stream(spark, tables_dir), tables.registry(spark, tables_dir)
+    return start_windowed_totals(stream, types, work, end_offsets=log_end_offsets(spark, tables_dir), **outputs)
 
 
 def streaming_windowed_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -115,7 +115,7 @@ def streaming_windowed_totals(spark: SparkSession, tables_dir: str) -> DataFrame
     results folder after the available input has been processed."""
     work = new_work_folder(spark, "streaming-totals")
     q = _start_table_totals(spark, tables_dir, work)
-    _run_to_end(q)
+    run_to_end(q)
     return IncrementalWindowTotals(spark, f"{work}/state", f"{work}/results").results()
 
 
@@ -123,7 +123,7 @@ def streaming_result_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream the log and write ``KEY = TOTAL`` lines as windows close."""
     work = new_work_folder(spark, "streaming-lines")
     q = _start_table_totals(spark, tables_dir, work, lines=True)
-    _run_to_end(q)
+    run_to_end(q)
     path = f"{work}/lines"
     if not path_exists(spark, path):
         return spark.createDataFrame([], "line string")
@@ -135,7 +135,7 @@ def upsert_running_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     included, updated as records stream in."""
     work = new_work_folder(spark, "upsert-totals")
     q = _start_table_totals(spark, tables_dir, work, upsert=True)
-    _run_to_end(q)
+    run_to_end(q)
     return read_upsert_table(spark, f"{work}/upsert")
 
 
@@ -149,7 +149,7 @@ def start_landing(records: DataFrame, registry: DataFrame, work_dir: str, trigge
     def handle(batch: DataFrame, batch_id: int) -> None:
         landing.run(batch, registry, run=batch_id)
 
-    return _start(records, f"{work_dir}/checkpoint", handle, trigger or {"availableNow": True})
+    return start_batches(records, f"{work_dir}/checkpoint", handle, trigger or {"availableNow": True})
 
 
 # ---------------------------------------------------------------- quarantine
@@ -171,7 +171,7 @@ def start_quarantine(records: DataFrame, registry: DataFrame, work_dir: str, tri
 def streaming_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream rejected log records into a quarantine folder, each once."""
     work = new_work_folder(spark, "streaming-quarantine")
-    _run_to_end(start_quarantine(_log_stream(spark, tables_dir), tables.registry(spark, tables_dir), work))
+    run_to_end(start_quarantine(log_stream(spark, tables_dir), tables.registry(spark, tables_dir), work))
     return spark.read.schema(REJECTED_SCHEMA).parquet(f"{work}/quarantine")
 
 
@@ -189,7 +189,7 @@ def start_publish_outbox(outbox: DataFrame, registry: DataFrame, work_dir: str,
         write_once(rejected, q_dir, lambda w: w.parquet(q_dir), ["message_id"])
         outcomes.unpersist()
 
-    return _start(outbox, f"{work_dir}/checkpoint", handle, trigger or {"availableNow": True})
+    return start_batches(outbox, f"{work_dir}/checkpoint", handle, trigger or {"availableNow": True})
 
 
 def read_published(spark: SparkSession, work_dir: str) -> DataFrame:
@@ -230,7 +230,7 @@ def streaming_publish_outbox(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Read the outbox as a stream and publish it once per message."""
     work = new_work_folder(spark, "streaming-outbox")
     stream = spark.readStream.schema(OUTBOX_SCHEMA).parquet(tables.stream_path(tables_dir, tables.OUTBOX_TABLE))
-    _run_to_end(start_publish_outbox(stream, tables.registry(spark, tables_dir), work))
+    run_to_end(start_publish_outbox(stream, tables.registry(spark, tables_dir), work))
     return read_published(spark, work)
 
 
@@ -259,7 +259,7 @@ def micro_batch_lateness_totals(spark: SparkSession, tables_dir: str) -> DataFra
     """Native-watermark windowed totals, appended to a Parquet folder by the
     file sink (exactly once through its checkpoint) and read back."""
     work = new_work_folder(spark, "micro-batch-totals")
-    totals = micro_batch_window_totals(_log_stream(spark, tables_dir), tables.registry(spark, tables_dir))
+    totals = micro_batch_window_totals(log_stream(spark, tables_dir), tables.registry(spark, tables_dir))
     q = (
         totals.writeStream.format("parquet")
         .outputMode("append")
@@ -268,6 +268,6 @@ def micro_batch_lateness_totals(spark: SparkSession, tables_dir: str) -> DataFra
         .trigger(availableNow=True)
         .start()
     )
-    _run_to_end(q)
+    run_to_end(q)
     return spark.read.parquet(f"{work}/results")
 

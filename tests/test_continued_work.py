@@ -5,11 +5,14 @@ from pyspark.sql import functions as F
 
 from eventide.plans import publishing, windowed_totals
 from eventide.plans.incremental import IncrementalWindowTotals
-from eventide.plans.landing import TypedMessageLanding
-from eventide.plans.quality import quarantine_records
+from eventide.plans.landing import NEW_TYPES, TypedMessageLanding, readmit_new_types_job, with_new_types
+from eventide.plans.quality import accepted_messages, quarantine_records
+from eventide.plans.replay import replay
 from eventide.sources import tables
 from eventide.sources.files import write_once
+from eventide.sources.topics import Topics
 from eventide.streaming import jobs
+from eventide.streaming.topics import REJECTS_TOPIC, RESULTS_TOPIC, read_rejects, read_totals, topic_totals_job
 
 
 def rows(df):
@@ -91,12 +94,48 @@ def test_a_container_as_type_is_an_unknown_type(spark, sf001):
     values = ['{"messageData":{"messageType":%s,"businessValue":1}}' % t for t in ('{"a":1}', "[1]", "7")]
     log = spark.createDataFrame([("k", v, None, 0, i) for i, v in enumerate(values)], schema)
     log = log.withColumn("timestamp", F.lit("2026-04-06").cast("timestamp"))
-    found = windowed_totals.replay(log, tables.registry(spark, sf001)).rejected
+    found = replay(log, tables.registry(spark, sf001)).rejected
     assert {r.reject_reason for r in found.collect()} == {"unknown_type"} and found.count() == 3
 
 
 def test_grace_keeps_late_records_and_closes_later(spark, sf001):
     none = close_totals(windowed_totals.grace_period_totals(spark, sf001, "0 seconds"))
     assert none == close_totals(windowed_totals.windowed_totals_job(spark, sf001))
-    late = windowed_totals.replay(tables.log_records(spark, sf001), tables.registry(spark, sf001), grace="10 minutes").late
+    late = replay(tables.log_records(spark, sf001), tables.registry(spark, sf001), grace="10 minutes").late
     assert late.count() < windowed_totals.log_replay(spark, sf001).late.count()
+
+
+def test_reports_share_one_replay(spark, sf001):
+    shared = windowed_totals.log_replay(spark, sf001).materialize()
+    for report in (windowed_totals.hourly_final_totals, windowed_totals.grace_period_totals):
+        assert close_totals(report(spark, shared)) == close_totals(report(spark, sf001))
+    assert rows(quarantine_records(spark, shared)) == rows(quarantine_records(spark, sf001))
+    assert "classified" in shared.with_rules(window="1 hour").landed.inputFiles()[0]
+
+
+def test_new_types_move_records_out_of_the_quarantine(spark, sf01, tmp_path):
+    target = str(tmp_path / "landing")
+    moved = readmit_new_types_job(spark, sf01, target_dir=target)
+    assert moved.count() > 0
+    types = with_new_types(tables.registry(spark, sf01), NEW_TYPES)
+    want = replay(tables.log_records(spark, sf01), types)
+    landing = TypedMessageLanding(spark, target)
+    assert rows(landing.typed()) == rows(want.accepted)
+    assert rows(landing.quarantine()) == rows(want.rejected)
+    before = accepted_messages(spark, sf01)
+    assert rows(moved) == rows(want.accepted.join(before, ["partition", "offset"], "left_anti"))
+    assert readmit_new_types_job(spark, sf01, target_dir=target).isEmpty()
+    assert rows(landing.typed()) == rows(want.accepted)
+
+
+def test_topics_hold_totals_and_rejects_once_after_a_restart(spark, sf001, tmp_path):
+    work = str(tmp_path / "work")
+    want = close_totals(windowed_totals.windowed_totals_job(spark, sf001))
+    assert close_totals(topic_totals_job(spark, sf001, work_dir=work)) == want
+    # As if the run had stopped before Spark noted the batch as done.
+    for name in ("0", ".0.crc"):
+        (tmp_path / "work/checkpoint/commits" / name).unlink()
+    assert close_totals(topic_totals_job(spark, sf001, work_dir=work)) == want
+    topics = Topics(spark, folder=f"{work}/topics")
+    assert spark.read.parquet(f"{work}/topics/{RESULTS_TOPIC}").count() == 2 * read_totals(topics.read(RESULTS_TOPIC)).count()
+    assert rows(read_rejects(topics.read(REJECTS_TOPIC))) == rows(quarantine_records(spark, sf001))
