@@ -34,6 +34,7 @@ ASIDE_NAMES = re.compile(
 )
 CLOSED_BY_BLOCK = frozenset(["p"])
 CLOSED_BY_SAME = frozenset("li dt dd tr td th option".split())
+INSIDE_PARAGRAPH = INLINE | EMPTY | {"button", "select", "option"}
 
 
 class _Element:
@@ -45,6 +46,11 @@ class _Element:
         self.chars = self.tags = self.link_chars = self.link_tags = self.own = 0
 
 
+def ends_before(tag: str, following: str) -> bool:
+    """Whether an element without an end tag ends where ``following`` starts."""
+    return tag in CLOSED_BY_BLOCK and following not in INSIDE_PARAGRAPH or tag == following and tag in CLOSED_BY_SAME
+
+
 def _parse(page: str) -> tuple[_Element, list[str]]:
     """The tree of block elements outside asides, and its lines of text in page order."""
     root = at = _Element("body", None, 0)
@@ -67,6 +73,12 @@ def _parse(page: str) -> tuple[_Element, list[str]]:
             at.last = len(blocks)
             at = at.parent
 
+    def is_open(tag: str) -> bool:
+        x = at
+        while x and x.tag != tag:
+            x = x.parent
+        return x not in (None, root)
+
     def add_text(text: str) -> None:
         if text and not aside:
             line.append(text)
@@ -83,6 +95,10 @@ def _parse(page: str) -> tuple[_Element, list[str]]:
             found = re.compile(rf"</{re.escape(tag)}\s*>", re.IGNORECASE).search(page, position)
             position = found.end() if found else len(page)
             continue
+        if aside and closing and tag not in aside and tag not in INLINE and is_open(tag):
+            aside.clear()  # the end of an element around an aside ends the aside
+        elif aside and not closing and ends_before(aside[-1], tag):
+            aside.pop()
         if aside:
             if closing and tag in aside:
                 while aside.pop() != tag:
