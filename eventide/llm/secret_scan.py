@@ -3,7 +3,8 @@
 Three patterns find assigned passwords and keys, cloud access keys and long
 hexadecimal strings.  Other strings that follow a sensitive word are judged by novelty: a
 zstandard compressor is primed with common identifiers and the text around the string, and
-the string is reported when it still costs nearly as many bytes as it has characters.
+the string is reported when it still costs nearly as many bytes as it has characters.  Strings
+that follow a reported one are judged too, as keys and tokens often come in several parts.
 """
 
 from __future__ import annotations
@@ -24,8 +25,10 @@ KINDS = ("assign", "access", "hex", "novel")
 ASSIGNED_LENGTH = 6
 
 SENSITIVE = re.compile(r"auth|bearer|credential|key|passphrase|passw|private|pwd|secret|signature|token", re.IGNORECASE | re.ASCII)
-CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{16,}")
-REACH = 40  # characters between a sensitive word and the start of a candidate
+SHORTEST = 16
+CANDIDATE = re.compile(rf"[A-Za-z0-9+/_=-]{{{SHORTEST},}}")
+LAST_LINE = re.compile(r"(?:\s|\\[nr])++([A-Za-z0-9+/=]++)(?=(?:\s|\\[nr])*+-----END)")  # of a key in PEM form, of any length
+REACH = 40  # characters between a sensitive word or reported string and the start of a candidate, without other candidates
 SURROUNDINGS = 200  # characters on either side that prime the compressor
 NOVELTY = 0.9  # marginal bytes for each character
 
@@ -51,24 +54,40 @@ def marginal_bytes(candidate: str, around: str) -> int:
     return len(packer.compress(candidate.encode())) - len(packer.compress(b""))
 
 
+def is_novel(text: str, start: int, end: int) -> bool:
+    """Whether the string has digits and letters and is new next to what surrounds it."""
+    own = text[start:end]
+    if not re.search("[0-9]", own) or not re.search("[A-Za-z]", own):
+        return False
+    around = text[max(0, start - SURROUNDINGS) : start] + text[end : end + SURROUNDINGS]
+    return marginal_bytes(own, around) >= NOVELTY * len(own)
+
+
 def find_secrets(text: str) -> list[tuple[str, int, int]]:
     """``(kind, start, end)`` in characters, by start and then in the order of ``KINDS``."""
     found = [("assign", *m.span()) for m in ASSIGNED.finditer(text) if len(m[2]) >= ASSIGNED_LENGTH]
     found += [(kind, *m.span()) for kind, pattern in PATTERNS for m in pattern.finditer(text)]
-    reached = 0
+    known = sorted((a, b) for _, a, b in found)
+    passed = covered = 0  # known spans that start before the candidate's end, and the last end among them
+    reached = limit = 0
     novel = []
     for word in SENSITIVE.finditer(text):
-        m = CANDIDATE.search(text, max(reached, word.end()), word.end() + REACH)
-        if m is None:
-            continue
-        start, end = CANDIDATE.match(text, m.start()).span()
-        reached = end
-        own = text[start:end]
-        if not re.search("[0-9]", own) or not re.search("[A-Za-z]", own) or any(a < end and start < b for _, a, b in found):
-            continue
-        around = text[max(0, start - SURROUNDINGS) : start] + text[end : end + SURROUNDINGS]
-        if marginal_bytes(own, around) >= NOVELTY * len(own):
-            novel.append(("novel", start, end))
+        reached, limit = max(reached, word.end()), max(limit, word.end() + REACH)
+        while m := CANDIDATE.search(text, reached, limit + SHORTEST):
+            start, end = CANDIDATE.match(text, m.start()).span()
+            reached = end
+            while passed < len(known) and known[passed][0] < end:
+                covered = max(covered, known[passed][1])
+                passed += 1
+            if covered <= start:
+                if not is_novel(text, start, end):
+                    limit += end - start
+                    continue
+                novel.append(("novel", start, end))
+            if last := LAST_LINE.match(text, end):
+                novel.append(("novel", *last.span(1)))
+                reached = last.end()
+            limit = reached + REACH
     return sorted(found + novel, key=lambda s: (s[1], KINDS.index(s[0]), s[2]))
 
 
