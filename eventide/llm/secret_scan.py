@@ -29,6 +29,7 @@ SHORTEST = 16
 CANDIDATE = re.compile(rf"[A-Za-z0-9+/_=-]{{{SHORTEST},}}")
 LAST_LINE = re.compile(r"(?:\s|\\[nr])++([A-Za-z0-9+/=]++)(?=(?:\s|\\[nr])*+-----END)")  # of a key in PEM form, of any length
 REACH = 40  # characters between a sensitive word or reported string and the start of a candidate, without other candidates
+PIECE = 63  # characters judged at once; zstandard packs the letters of longer strings into fewer bits
 SURROUNDINGS = 200  # characters on either side that prime the compressor
 NOVELTY = 0.9  # marginal bytes for each character
 
@@ -55,12 +56,16 @@ def marginal_bytes(candidate: str, around: str) -> int:
 
 
 def is_novel(text: str, start: int, end: int) -> bool:
-    """Whether the string has digits and letters and is new next to what surrounds it."""
+    """Whether the string has digits and letters, and any piece of it is new next to what surrounds the piece."""
     own = text[start:end]
     if not re.search("[0-9]", own) or not re.search("[A-Za-z]", own):
         return False
-    around = text[max(0, start - SURROUNDINGS) : start] + text[end : end + SURROUNDINGS]
-    return marginal_bytes(own, around) >= NOVELTY * len(own)
+    pieces = -(-len(own) // PIECE)
+    cuts = [start + len(own) * i // pieces for i in range(pieces + 1)]
+    return any(
+        marginal_bytes(text[a:b], text[max(0, a - SURROUNDINGS) : a] + text[b : b + SURROUNDINGS]) >= NOVELTY * (b - a)
+        for a, b in zip(cuts, cuts[1:])
+    )
 
 
 def find_secrets(text: str) -> list[tuple[str, int, int]]:
