@@ -26,21 +26,27 @@ RAW = frozenset("script style textarea title noscript template iframe svg".split
 INLINE = frozenset(
     "a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q ruby s samp small span strong sub sup time tt u var wbr".split()
 )
-# What is never part of an article, by element and by words in class, id or role.
+# What is no part of an article, by element and by whole names in class, id or role.
 ASIDE = frozenset("nav header footer aside form button select dialog menu head".split())
-ASIDE_NAMES = re.compile(
-    r"""\b(?:class|id|role)\s*=\s*["']?[^"'>]*?\b(?:ads?|advert\w*|banner|breadcrumbs?|comments?|cookies?|footer|header|menu|nav\w*|newsletter|notice|popup|promo\w*|related|share|sharing|sidebar|social|sponsor\w*|subscribe|widget)\b""",
-    re.IGNORECASE,
+NAMES = (
+    r"(?:ads?|advert\w*|banner|breadcrumbs?|comments?|cookies?|footer|header|menu|nav\w*|newsletter|notice|popup|promo\w*"
+    r"|related|share|sharing|sidebar|social|sponsor\w*|subscribe|widget)"
 )
+NAMED = r"""(?<![\w-])(?:class|id|role)\s*=\s*(?:["'](?:[^"'>]*\s)?)?%s(?![^\s"'/>])"""
+ASIDE_NAMES = re.compile(NAMED % f"{NAMES}(?:[-_]+{NAMES})*", re.IGNORECASE)
+COMMENTS = re.compile(NAMED % "comments?", re.IGNORECASE)
+ARTICLE = frozenset(["article", "main"])
 CLOSED_BY_BLOCK = frozenset(["p"])
 CLOSED_BY_SAME = frozenset("li dt dd tr td th option".split())
 INSIDE_PARAGRAPH = INLINE | EMPTY | {"button", "select", "option"}
 
 
 class _Element:
-    __slots__ = ("tag", "parent", "children", "chars", "tags", "link_chars", "link_tags", "first", "last", "own")
+    __slots__ = ("tag", "parent", "children", "chars", "tags", "link_chars", "link_tags", "first", "last", "own", "articles", "start")
 
-    def __init__(self, tag: str, parent: _Element | None, first: int):
+    def __init__(self, tag: str, parent: _Element | None, first: int, start: int | None = None):
+        self.start = start  # where the page has it, if it may be an aside
+        self.articles = int(tag in ARTICLE)
         self.tag, self.parent, self.first, self.last = tag, parent, first, first
         self.children: list[_Element] = []
         self.chars = self.tags = self.link_chars = self.link_tags = self.own = 0
@@ -51,8 +57,14 @@ def ends_before(tag: str, following: str) -> bool:
     return tag in CLOSED_BY_BLOCK and following not in INSIDE_PARAGRAPH or tag == following and tag in CLOSED_BY_SAME
 
 
-def _parse(page: str) -> tuple[_Element, list[str]]:
-    """The tree of block elements outside asides, and its lines of text in page order."""
+def may_hold_article(tag: str, attributes: str) -> bool:
+    """Whether an aside may be a frame around the article.  Comments are not, though often longer than it."""
+    return (tag == "form" or tag not in ASIDE) and tag not in INLINE | EMPTY and not COMMENTS.search(attributes)
+
+
+def _parse(page: str, frames: set[int] | None) -> tuple[_Element, list[str]]:
+    """The tree of block elements outside asides, and its lines of text in page order.  Asides that start at
+    ``frames`` are part of the tree; with None, all that may hold an article are."""
     root = at = _Element("body", None, 0)
     blocks: list[str] = []
     line: list[str] = []
@@ -106,7 +118,9 @@ def _parse(page: str) -> tuple[_Element, list[str]]:
             elif not closing and tag not in EMPTY:
                 aside.append(tag)
             continue
-        if not closing and (tag in ASIDE or ASIDE_NAMES.search(token[3])) and tag not in ("body", "html", "article", "main"):
+        is_aside = not closing and tag not in ARTICLE and tag not in ("body", "html") and (tag in ASIDE or ASIDE_NAMES.search(token[3]))
+        framing = is_aside and may_hold_article(tag, token[3]) and (frames is None or token.start() in frames)
+        if is_aside and not framing:
             if tag not in INLINE:
                 end_line()
             if tag not in EMPTY:
@@ -133,7 +147,7 @@ def _parse(page: str) -> tuple[_Element, list[str]]:
             end_line()
             if at.tag in CLOSED_BY_BLOCK or at.tag == tag and tag in CLOSED_BY_SAME:
                 close(at.parent)
-            at = _Element(tag, at, len(blocks))
+            at = _Element(tag, at, len(blocks), token.start() if framing else None)
             at.parent.children.append(at)
     add_text(page[position:])
     close(root)
@@ -141,9 +155,9 @@ def _parse(page: str) -> tuple[_Element, list[str]]:
     return root, blocks
 
 
-def extract_main_text(page: str) -> str:
-    """The article's lines, joined by newlines; ``''`` if the page has no text."""
-    root, blocks = _parse(page)
+def _elements(page: str, frames: set[int] | None) -> tuple[list[_Element], list[str]]:
+    """All elements of the tree, the root first, with their counts, and the lines of text."""
+    root, blocks = _parse(page, frames)
     elements = [root]
     for x in elements:
         elements += x.children
@@ -151,8 +165,25 @@ def extract_main_text(page: str) -> str:
         x.chars += x.own
         x.tags += 1
         if x.parent:
-            for name in ("chars", "tags", "link_chars", "link_tags"):
+            for name in ("chars", "tags", "link_chars", "link_tags", "articles"):
                 setattr(x.parent, name, getattr(x.parent, name) + getattr(x, name))
+    return elements, blocks
+
+
+def _frames(elements: list[_Element]) -> set[int]:
+    """Where those asides start that hold most of the page's text outside links, and an article if the page marks any."""
+    root = elements[0]
+    most = (root.chars - root.link_chars) / 2
+    asides = (x for x in elements if x.start is not None and (x.articles or not root.articles))
+    return {x.start for x in asides if x.chars - x.link_chars > most}
+
+
+def extract_main_text(page: str) -> str:
+    """The article's lines, joined by newlines; ``''`` if the page has no text."""
+    elements, blocks = _elements(page, None)
+    if any(x.start is not None for x in elements):
+        elements, blocks = _elements(page, _frames(elements))
+    root = elements[0]
     if not root.chars:
         return ""
     link_share = root.link_chars / root.chars
