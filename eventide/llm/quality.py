@@ -1,7 +1,7 @@
 """A quality classifier: logistic regression over hashed word n-grams.
 
-An n-gram is a word, a word's shape (``Aa.`` for ``Then.``) or the shapes of two neighbours, with
-a mark where a word repeats the one before.  Weights are learned with
+An n-gram is a word, two neighbouring words, a word's shape (``Aa.`` for ``Then.``) or the shapes of
+two neighbours, with a mark where a word repeats the one before.  Weights are learned with
 follow-the-regularised-leader updates on a bounded sample of labelled texts.  A score is a sparse dot
 product of n-gram frequencies and weights, computed for whole batches at once.
 """
@@ -42,7 +42,7 @@ def _shapes(words: pa.Array) -> np.ndarray:
 
 
 def ngram_buckets(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """Per slice of texts: its first row, where each text's words start, and a (3, words) array of buckets."""
+    """Per slice of texts: its first row, where each text's words start, and a (4, words) array of buckets."""
     for first, block in text_blocks(texts):
         words, ends = split_words(block, lower=False)
         distinct = words.dictionary_encode()
@@ -50,10 +50,12 @@ def ngram_buckets(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray
         shape = _shapes(distinct.dictionary)[at]
         following = np.append(shape[1:], 0)
         following[:-1][at[1:] == at[:-1]] = REPEATED
-        following[ends[1:][np.diff(ends) > 0] - 1] = 0  # a text's last word has no neighbour
-        pairs = (shape * 31 + following * 17) % 0xFFFFFFFB
         word = _hashed(pc.utf8_lower(distinct.dictionary))[at]
-        yield first, ends, np.stack([word, shape, pairs]) % BUCKETS
+        next_word = np.append(word[1:], 0)
+        following[last := ends[1:][np.diff(ends) > 0] - 1] = next_word[last] = 0  # a text's last word has no neighbour
+        shape_pairs = (shape * 31 + following * 17) % 0xFFFFFFFB
+        word_pairs = (word * 37 + next_word * 19) % 0xFFFFFFFB
+        yield first, ends, np.stack([word, word_pairs, shape, shape_pairs]) % BUCKETS
 
 
 def score_texts(texts: pa.Array, weights: np.ndarray) -> np.ndarray:
