@@ -8,7 +8,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventide.functions.time import duration_ms, hour_start, millis_between
+from eventide.functions.time import after, duration_ms, hour_start, millis_between
 from eventide.plans.replay import CLASSIFIED_RECORDS_SQL, FIVE_SECONDS_US, LogSource, log_replay, timed_records_sql
 
 DISPOSITIONS = ["rejected", "late", "closed", "open"]
@@ -123,7 +123,7 @@ def dispositions(rp) -> DataFrame:
     closing = rp.closing_time()
     state = (
         F.when(F.col("is_late"), F.lit("late"))
-        .when(F.col("window_end") <= closing, F.lit("closed"))
+        .when(after(F.col("window_end"), rp.grace) <= closing, F.lit("closed"))
         .otherwise(F.lit("open"))
     )
     accepted = rp.timed.select(

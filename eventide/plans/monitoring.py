@@ -113,7 +113,8 @@ def totals_rollup_job(spark: SparkSession, log: LogSource, out_dir: str | None =
     rollup = placed.groupingSets([[*bucket, key], bucket], *bucket, key).agg(*add_up("total_value", "window_count"))
     complete = (F.col("bucket_end") <= rp.closing_time()).alias("is_complete")
     folder = out_dir or new_work_folder(spark, "totals-rollup")
-    R.write_table_once(rollup.select("level", "bucket_start", "key", "total_value", "window_count", complete), folder)
+    rows = rollup.select("level", "bucket_start", "key", "total_value", "window_count", complete)
+    R.write_table_once(rows, folder, ["level", "bucket_start", "key"])
     return spark.read.parquet(folder)
 
 

@@ -108,8 +108,8 @@ def run_windowed_totals_job(rp: Replay, out_dir: str) -> dict[str, str]:
     """
     out = {name: f"{out_dir.rstrip('/')}/{name}" for name in ("quarantine", "results", "lines")}
     rp.materialize()
-    R.write_table_once(rp.rejected, out["quarantine"])
-    R.write_table_once(rp.final_totals().select(*WINDOW_TOTAL_COLUMNS), out["results"])
+    R.write_table_once(rp.rejected, out["quarantine"], ["partition", "offset"])
+    R.write_table_once(rp.final_totals().select(*WINDOW_TOTAL_COLUMNS), out["results"], ["key", "window_start"])
     spark = rp.landed.sparkSession
     R.write_lines_once(spark.read.parquet(out["results"]), out["lines"])
     return out
@@ -229,7 +229,7 @@ def replace_window_range(
     existing = spark.read.parquet(existing_path)
     merged = replace_range(existing, recomputed, start, end)
     out_path = out_path or new_work_folder(spark, "replaced-range")
-    R.write_table_once(merged, out_path)
+    R.write_table_once(merged, out_path, ["key", "window_start"])
     return spark.read.parquet(out_path).select(*WINDOW_TOTAL_COLUMNS)
 
 

@@ -1,30 +1,16 @@
-import os
 import sys
 import tempfile
 from pathlib import Path
 
 import pytest
 
+from tables import data_root
+
 ROOT = Path(__file__).resolve().parents[1]
 if str(ROOT) not in sys.path:
     sys.path.insert(0, str(ROOT))
 
 
-def data_root() -> Path:
-    """Folder holding sf0.001, sf0.01 and sf0.1 (required setting)."""
-    value = os.environ.get("TEST_DATA_DIR")
-    if not value:
-        raise RuntimeError("set TEST_DATA_DIR to the folder holding the sf* table folders")
-    return Path(value)
-
-
-def table_folders(*names: str) -> list[str]:
-    """The named table folders that exist under the data root (the copy
-    with odd rows is optional)."""
-    root = data_root()
-    return [n for n in names if (root / n).exists() or n != "odd"]
-
-
 @pytest.fixture(scope="session")
 def spark():
     from pyspark.sql import SparkSession

@@ -8,7 +8,7 @@ import duckdb
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import data_root
+from tables import data_root
 from eventide.functions.json_codec import encode_envelope
 from eventide.operators import aggregates as A
 from eventide.plans.replay import LAND_NONE, replay

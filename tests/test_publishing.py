@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from eventide.functions.json_codec import decode_envelope, decode_total
 from eventide.plans import publishing
 from eventide.plans import windowed_totals as W
+from eventide.plans.replay import replay
 from eventide.sources import tables
 from eventide.sources.log import read_log_stream
 from eventide.streaming import jobs
@@ -113,7 +114,7 @@ def test_native_watermark_equals_exact_rule_with_one_record_per_batch(spark, tmp
     got = {(r.key, r.window_start): r.total_value for r in spark.sql("SELECT * FROM one_per_batch").collect()}
     exact = {
         (r.key, r.window_start): r.total_value
-        for r in W.replay(records_df(spark, [(k, payload(mtype=f'"{k}"', value=v), ms, 0, i) for i, (k, ms, v) in enumerate(rows)]), reg, land="none").final_totals().collect()
+        for r in replay(records_df(spark, [(k, payload(mtype=f'"{k}"', value=v), ms, 0, i) for i, (k, ms, v) in enumerate(rows)]), reg, land="none").final_totals().collect()
     }
     assert got == exact
 

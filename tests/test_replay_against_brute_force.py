@@ -8,7 +8,7 @@ import pandas as pd
 import pytest
 
 from brute_force import final_totals, float32_totals, walk
-from conftest import data_root, table_folders
+from tables import data_root, table_folders
 from eventide.plans import quality, windowed_totals
 
 
