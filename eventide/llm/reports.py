@@ -6,8 +6,22 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventide.llm import main_text, mixing, near_vectors, ngram_model, packing, quality, secret_scan, simhash, url_rules
+from eventide.llm import (
+    centroids,
+    main_text,
+    merkle,
+    mixing,
+    near_vectors,
+    ngram_model,
+    packing,
+    quality,
+    secret_scan,
+    shards,
+    simhash,
+    url_rules,
+)
 from eventide.llm.texts import use_small_batches
+from eventide.session import new_work_folder
 from eventide.sources.tables import table_path
 
 URL_RULES = [
@@ -101,3 +115,49 @@ def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Where each piece of each document stands in training sequences of 1024 tokens."""
     return packing.pack_documents(_table(spark, tables_dir, "documents"))
+
+
+def vector_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each vector's cluster among 40, its distance from the centroid, and how tight the clusters are."""
+    found = centroids.cluster_vectors(_table(spark, tables_dir, "embeddings"))
+    components = F.array_join(F.col("centroid").cast("array<string>"), ",")
+    return found.select(
+        "vec_id", "cluster", "distance", "cluster_inertia", "inertia", F.sha2(components, 256).alias("centroid_sha256")
+    )
+
+
+def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document's shard and place there, with near equal bytes in every shard."""
+    docs = _table(spark, tables_dir, "documents")
+    placed = shards.shard_records(docs, new_work_folder(spark, "slot-map"))
+    return placed.select(
+        "doc_id",
+        "size",
+        "text_crc32",
+        F.lit("bytes").alias("law"),
+        "shard",
+        F.col("position").alias("slot"),
+        F.lit(None).cast("int").alias("grown_shard"),
+        "virtual_slot",
+        "map_version",
+    )
+
+
+def document_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document's digest, path and roots in a Merkle tree, checked against rows of which a seventh are altered."""
+    docs = _table(spark, tables_dir, "documents")
+    altered = F.crc32(F.col("doc_id").cast("string")) % 7 == 0
+    columns = [F.col(c) for c in ("doc_id", "source", "lang", "n_chars", "text")]
+    changed = [*columns[:3], F.try_add("n_chars", F.lit(1)), columns[4]]
+    rows = docs.select(
+        "doc_id",
+        "lang",
+        merkle.digest_row(*columns).alias("leaf"),
+        F.when(altered, merkle.digest_row(*changed)).alias("altered"),
+    )
+    found = merkle.manifest(rows, "lang", "doc_id", "leaf", "altered")
+    folded = merkle.fold(F.coalesce("altered", "leaf"), F.col("path"))
+    found = found.select(
+        "doc_id", "leaf", "subroot", "root", merkle.path_digest(F.col("path")).alias("proof_sha256"), folded.alias("folded_root")
+    )
+    return found.withColumn("verified", F.col("folded_root") == F.col("root"))
