@@ -38,17 +38,26 @@ def balance(
     """The shard of every slot, given the bytes of those in use.
 
     Slots keep their ``current`` shard while it exists and every shard is within ``tolerance`` of its share.
-    Otherwise shards give up the largest slots that they can spare.  Slots without a shard go, largest first, to the
+    Otherwise shards give up slots that they can spare, large ones last.  Slots without a shard go, largest first, to the
     emptiest one.
     """
     used = sorted((s for s in sizes if sizes[s]), key=lambda s: (-sizes[s], s))
     placed = {s: shard for s, shard in (current or {}).items() if shard < shards}
-    share, held = sum(sizes.values()) / shards, [0] * shards
+    held, full = [0] * shards, set()
     for slot in used:
         if slot in placed:
             held[placed[slot]] += sizes[slot]
-    if max(abs(h - share) for h in held) > tolerance * share:
-        for slot in used:
+    # A slot larger than a shard's share fills one alone; the others share the rest.
+    left = sum(sizes.values())
+    share = left / shards
+    for others, slot in zip(range(shards - 1, 0, -1), used):
+        if sizes[slot] <= share:
+            break
+        full.add(placed.get(slot))
+        left -= sizes[slot]
+        share = left / others
+    if any(abs(h - share) > tolerance * share for shard, h in enumerate(held) if shard not in full):
+        for slot in sorted(used, key=lambda s: sizes[s] > tolerance * share):
             if slot in placed and held[placed[slot]] - sizes[slot] >= share * (1 - tolerance):
                 held[placed.pop(slot)] -= sizes[slot]
     emptiest = [(bytes_held, shard) for shard, bytes_held in enumerate(held)]
