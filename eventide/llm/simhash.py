@@ -183,9 +183,9 @@ def near_duplicate_texts(docs: DataFrame) -> DataFrame:
 def drop_near_duplicates(docs: DataFrame) -> DataFrame:
     """One row of each component of ``docs``, with all its columns: the one with the smallest doc_id.
     Rows without a doc_id come last in that order.  All blank and null texts are one component."""
-    keys = [F.col("doc_id").isNull().alias("_nameless"), F.coalesce("doc_id", F.lit(0)).alias("_id")]
-    groups = _group_texts(docs).withColumnRenamed("fingerprint", "_print").groupBy("root")
-    kept = land(groups.agg(F.min(F.struct(*keys, "_print")).alias("first")).select("first.*"), "kept")
-    found = with_fingerprints(docs, out="_print").select("*", *keys)
+    keys = [F.col("doc_id").isNull().alias("nameless"), F.coalesce("doc_id", F.lit(0)).alias("id")]
+    groups = _group_texts(docs).groupBy("root")
+    kept = land(groups.agg(F.min(F.struct(*keys, "fingerprint")).alias("first")).select("first.*"), "kept")
+    whole = with_fingerprints(docs.select("doc_id", "text", F.struct("*").alias("row"))).select("row", "fingerprint", *keys)
     # Repeated rows are dropped on the join's own keys, so texts are shuffled once.
-    return found.join(kept, kept.columns).dropDuplicates(kept.columns).select(*docs.columns)
+    return whole.join(kept, kept.columns).dropDuplicates(kept.columns).select("row.*")

@@ -3,6 +3,7 @@ import re
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import functions as F
 import xxhash
 
 from eventide.llm.simhash import drop_near_duplicates, fingerprint_texts, near_duplicate_texts
@@ -63,7 +64,7 @@ def test_split_groups_give_the_same_components(spark, documents):
 
 
 def test_one_row_of_each_component_is_kept(spark, documents):
-    docs = documents(near_texts())
+    docs = documents(near_texts()).withColumn("_id", F.lit("own")).withColumn("fingerprint", F.lit("own"))
     kept = drop_near_duplicates(docs)
     groups = {r.component_id for r in near_duplicate_texts(docs).collect()}
     assert sorted(r.doc_id for r in kept.where("doc_id is not null").collect()) == sorted(g for g in groups if g is not None)
