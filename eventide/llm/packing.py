@@ -2,7 +2,8 @@
 
 Documents are cut only where they exceed a sequence.  Pieces are placed by the sum-of-squares
 rule: each goes where the sum, over all gaps, of the squared number of open sequences with that gap
-becomes smallest.  That keeps gaps of all sizes in stock, so later pieces fill them.
+becomes smallest.  That keeps gaps of all sizes in stock, so later pieces fill them.  What is still open at
+the end is packed again, each piece into the smallest gap that takes it.
 Pieces are dealt at random to groups of bounded size, and groups are packed side by side.
 """
 
@@ -10,6 +11,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 import zlib
 from collections.abc import Iterator
 from functools import cache, partial
@@ -28,19 +30,34 @@ GROUP_PIECES = 50_000
 
 # How the vocabulary's public definition splits text before merging bytes.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+END_OF_TEXT, END_OF_TEXT_ID = "<|endoftext|>", 50256
+# The fast encoder cannot split very long white space; the other one takes the same vocabulary.
+LONG_SPACE = re.compile(r"\s{10000}")
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 
 
 @cache
-def _encoding(ranks: bytes):
+def _fast_encoder(ranks: bytes):
     import tiktoken
 
     merges = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines())}
-    return tiktoken.Encoding("byte_bpe", pat_str=SPLIT_PATTERN, mergeable_ranks=merges, special_tokens={})
+    special = {END_OF_TEXT: END_OF_TEXT_ID}
+    encoding = tiktoken.Encoding("byte_bpe", pat_str=SPLIT_PATTERN, mergeable_ranks=merges, special_tokens=special)
+    return partial(encoding.encode, allowed_special="all")
 
 
-def _cut(batches: Iterator[pa.RecordBatch], ranks: bytes, size: int) -> Iterator[pa.RecordBatch]:
-    encode = _encoding(ranks).encode_ordinary
+@cache
+def _encoder(definition: bytes):
+    from tokenizers import Tokenizer
+
+    tokenizer = Tokenizer.from_buffer(definition)
+    return lambda text: tokenizer.encode(text, add_special_tokens=False).ids
+
+
+def _cut(batches: Iterator[pa.RecordBatch], ranks: bytes, definition: bytes, size: int) -> Iterator[pa.RecordBatch]:
+    def encode(text: str) -> list[int]:
+        return (_encoder(definition) if LONG_SPACE.search(text) else _fast_encoder(ranks))(text)
+
     for batch in batches:
         rows = []
         for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
@@ -76,9 +93,33 @@ def place_pieces(lengths: list[int], size: int) -> tuple[list[int], list[int]]:
         if free[at]:
             open_by_gap[free[at]].append(at)
             stock[free[at]] += 1
+    _refill(lengths, sequence, offset, free, size)
     return sequence, offset
 
 
+def _refill(lengths: list[int], sequence: list[int], offset: list[int], free: list[int], size: int) -> None:
+    """Pack the pieces of all sequences that have a gap again, if that takes fewer of them."""
+    again = sorted((i for i, at in enumerate(sequence) if free[at]), key=lambda i: -lengths[i])
+    open_by_gap, in_stock = [[] for _ in range(size + 1)], np.zeros(size + 1, bool)
+    gaps, places = [], []
+    for i in again:
+        gap = lengths[i] + int(in_stock[lengths[i] :].argmax())
+        if in_stock[gap]:
+            at = open_by_gap[gap].pop()
+            in_stock[gap] = bool(open_by_gap[gap])
+        else:
+            at = len(gaps)
+            gaps.append(size)
+        places.append((at, size - gaps[at]))
+        gaps[at] -= lengths[i]
+        open_by_gap[gaps[at]].append(at)
+        in_stock[gaps[at]] = True
+    numbers = sorted({sequence[i] for i in again})
+    if len(gaps) < len(numbers):
+        for i, (at, start) in zip(again, places):
+            sequence[i], offset[i] = numbers[at], start
+
+
 def _pack(table: pa.Table, size: int) -> pa.Table:
     table = table.sort_by([("length", "descending"), ("doc_id", "ascending"), ("piece", "ascending"), ("ids_crc32", "ascending")])
     sequence, offset = place_pieces(table["length"].to_pylist(), size)
@@ -96,8 +137,9 @@ def pack_documents(
     Null and empty texts are one piece with the end id alone.  Repeated rows are packed
     each for itself.  ``tokenizer_dir`` (by default TOKENIZER_DIR) holds the vocabulary.
     """
-    ranks = Path(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken").read_bytes()
-    pieces = land(docs.select("doc_id", "text").mapInArrow(partial(_cut, ranks=ranks, size=size), PIECES), "pieces")
+    folder = Path(tokenizer_dir or os.environ["TOKENIZER_DIR"])
+    vocabulary = {"ranks": (folder / "byte_bpe_50k.tiktoken").read_bytes(), "definition": (folder / "byte_bpe_50k.json").read_bytes()}
+    pieces = land(docs.select("doc_id", "text").mapInArrow(partial(_cut, **vocabulary, size=size), PIECES), "pieces")
     groups = max(1, -(-pieces.count() // group_pieces))
     group = F.pmod(F.xxhash64("doc_id", "piece", "ids_crc32"), F.lit(groups)).alias("group")
     dealt = pieces.select("*", group).groupBy("group")
