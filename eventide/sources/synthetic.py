@@ -61,15 +61,37 @@ def generate_messages(
 
     ``start`` is the first producer round; a naive datetime is read as UTC.
     """
+    return _describe(spark.range(n), registry, seed, producers, start)
+
+
+def generate_message_stream(
+    spark: SparkSession,
+    registry: DataFrame,
+    n: int,
+    rows_per_batch: int,
+    *,
+    seed: int = DEFAULT_SEED,
+    producers: int = DEFAULT_PRODUCERS,
+    start: dt.datetime = DEFAULT_START,
+) -> DataFrame:
+    """The rows of :func:`generate_messages` as a stream, the next ``rows_per_batch`` in each micro-batch.
+
+    After ``n`` messages further micro-batches are empty.  A restart goes on with the next id.
+    """
+    ids = spark.readStream.format("rate-micro-batch").option("rowsPerBatch", str(rows_per_batch)).load()
+    return _describe(ids.select(F.col("value").alias("id")).where(F.col("id") < n), registry, seed, producers, start)
+
+
+def _describe(ids: DataFrame, registry: DataFrame, seed: int, producers: int, start: dt.datetime) -> DataFrame:
     if producers <= 0:
         raise ValueError("producers must be positive")
     types = indexed_types(registry)
-    n_types = types.agg(F.count(F.lit(1))).scalar()
+    n_types = F.lit(types.count()) if ids.isStreaming else types.agg(F.count(F.lit(1))).scalar()
     if start.tzinfo is None:
         start = start.replace(tzinfo=dt.timezone.utc)
     start_us = int(start.timestamp() * 1_000_000)
     rid = F.col("id")
-    ids = spark.range(n).select(
+    ids = ids.select(
         rid,
         F.concat(F.lit("Generator "), (rid % producers + 1).cast("string")).alias("generator_name"),
         (seeded_hash(seed, "type", rid) % n_types).alias("type_index"),

@@ -28,6 +28,11 @@ class Topics:
         """Records of a Kafka topic as a stream, from the earliest offset."""
         return read_kafka(self.spark, self.servers, topic)
 
+    def end_offsets(self, topic: str) -> DataFrame:
+        """The last offset of each partition of a Kafka topic, from one pass over its records."""
+        records = read_kafka(self.spark, self.servers, topic, streaming=False)
+        return records.groupBy("partition").agg(F.max("offset").alias("end_offset"))
+
     def publish(self, messages: DataFrame, topic: str) -> None:
         """Append ``messages(key, value, headers)`` to a topic."""
         messages = messages.select("key", "value", "headers")

@@ -2,11 +2,10 @@
 
 The quarantine stream drops copies by their offsets and writes through the
 exactly-once file sink.
-Exact totals (per-record lateness, closing across partitions) and the
-insert-once landing run each micro-batch through the incremental engines with
-``foreachBatch``: the batch id is the run number, so a batch replayed after
-a restart rewrites nothing and repeats no row.  Progress of the source is
-kept in the query checkpoint; window state in the engine's state folder.
+Exact totals (per-record lateness, closing across partitions) are held in Spark's
+streaming state (see :mod:`eventide.streaming.state`); each micro-batch's outcomes
+are written under its number, so a batch replayed after a restart repeats no row.
+The insert-once landing runs each micro-batch through its batch engine.
 
 :func:`micro_batch_lateness_totals` instead uses Spark's native event-time
 watermark and append-mode window aggregation: lateness is judged per
@@ -18,19 +17,21 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from eventide.functions.time import duration_ms
 from eventide.operators.validate import accepted_messages, classify_records
-from eventide.plans.incremental import IncrementalWindowTotals
 from eventide.plans.landing import TypedMessageLanding
 from eventide.plans.publishing import outbox_outcomes, published_records
-from eventide.schemas import DEFAULT_WINDOW, OUTBOX_SCHEMA, REJECTED_SCHEMA
+from eventide.schemas import DEFAULT_WINDOW, OUTBOX_SCHEMA, REJECTED_SCHEMA, WINDOW_TOTAL_COLUMNS, WINDOW_TOTAL_SCHEMA
 from eventide.session import new_work_folder
 from eventide.sources import results as R
 from eventide.sources import tables
 from eventide.sources.files import path_exists, write_once
 from eventide.sources.log import read_log_stream
+from eventide.streaming.state import held_totals, rejected_rows, state_settings, total_rows, window_outcomes
+from eventide.streaming.state_kernel import OPEN
 
 
 def start_batches(stream: DataFrame, checkpoint: str, handler, trigger: dict) -> StreamingQuery:
@@ -47,47 +48,74 @@ def start_windowed_totals(
     end_offsets: DataFrame | None = None,
     lines: bool = False,
     upsert: bool = False,
+    in_order: bool = False,
     trigger: dict | None = None,
 ) -> StreamingQuery:
     """Stream exact windowed totals.
 
-    Under ``work_dir``: ``checkpoint/`` (source progress), ``state/``
-    (stream time and open windows), ``results/run=<batch>`` (closed totals,
-    each once), ``quarantine/run=<batch>`` (rejected records), and with
-    ``lines`` also ``lines/run=<batch>`` (``KEY = TOTAL`` text), with
-    ``upsert`` also ``upsert/run=<batch>`` (changed totals per batch, see
-    :func:`read_upsert_table`).  For ``end_offsets`` see
-    :class:`IncrementalWindowTotals`.
+    Under ``work_dir``: ``checkpoint/`` (source progress, stream times and open windows),
+    ``results/run=<batch>`` (closed totals, each once), ``quarantine/run=<batch>`` (rejected records), and with
+    ``lines`` also ``lines/run=<batch>`` (``KEY = TOTAL`` text), with ``upsert`` also ``upsert/run=<batch>`` (current
+    totals, see :func:`read_upsert_table`).
+
+    ``end_offsets(partition, end_offset)`` are the log's partitions as the stream starts: nothing closes while one of
+    them without accepted records has not been read to its end, which makes results the same however the log is
+    split into micro-batches.  Without it the partitions seen so far count.  ``in_order`` adds 32-bit floats in
+    (partition, offset) order, bit for bit, instead of doubles in any order.
     """
-    spark = records.sparkSession
-    engine = IncrementalWindowTotals(
-        spark, f"{work_dir}/state", f"{work_dir}/results", window=window, end_offsets=end_offsets
-    )
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        result = engine.run(batch, registry, run=batch_id)
-        q_dir = f"{work_dir}/quarantine/run={batch_id}"
-        write_once(result.rejected, q_dir, lambda w: w.parquet(q_dir), ["partition", "offset"])
+        closed = total_rows(batch, window)
+        R.write_table_once(closed, f"{work_dir}/results/run={batch_id}", ["key", "window_start"])
+        R.write_table_once(rejected_rows(batch), f"{work_dir}/quarantine/run={batch_id}", ["partition", "offset"])
         if lines:
-            R.write_lines_once(result.closed, f"{work_dir}/lines/run={batch_id}")
+            R.write_lines_once(closed, f"{work_dir}/lines/run={batch_id}")
         if upsert:
-            u_dir = f"{work_dir}/upsert/run={batch_id}"
-            changed = result.changed.withColumn("run", F.lit(batch_id).cast("bigint"))
-            write_once(changed, u_dir, lambda w: w.parquet(u_dir), ["key", "window_start"])
+            current = closed.withColumn("is_closed", F.lit(True))
+            current = current.unionByName(total_rows(batch, window, OPEN).withColumn("is_closed", F.lit(False)))
+            path = f"{work_dir}/upsert/run={batch_id}"
+            write_once(current, path, lambda w: w.partitionBy("is_closed").parquet(path), ["key", "window_start"])
 
-    return start_batches(records, f"{work_dir}/checkpoint", handle, trigger or {"availableNow": True})
+    rules = {"window": window, "end_offsets": last_offsets(end_offsets), "show_open": upsert, "in_order": in_order}
+    outcomes = window_outcomes(records, registry, **rules)
+    return start_stateful_batches(outcomes, f"{work_dir}/checkpoint", handle, trigger or {"availableNow": True})
+
+
+def last_offsets(end_offsets: DataFrame | None) -> dict[int, int]:
+    """The last offset of each log partition; one entry per partition."""
+    return dict(end_offsets.select("partition", "end_offset").collect()) if end_offsets is not None else {}
+
+
+def start_stateful_batches(stream: DataFrame, checkpoint: str, handler, trigger: dict) -> StreamingQuery:
+    """Hand each micro-batch of a stream with keyed state to ``handler``, which may read it several times."""
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        handler(batch, batch_id)
+        batch.unpersist()
+
+    with state_settings(stream.sparkSession):
+        return start_batches(stream, checkpoint, handle, trigger)
+
+
+def read_results(spark: SparkSession, work_dir: str) -> DataFrame:
+    """The closed totals written so far under a streaming job's ``work_dir``."""
+    path = f"{work_dir}/results"
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], WINDOW_TOTAL_SCHEMA)
+    return spark.read.schema(WINDOW_TOTAL_SCHEMA).parquet(path).select(*WINDOW_TOTAL_COLUMNS)
 
 
 def read_upsert_table(spark: SparkSession, path: str) -> DataFrame:
-    """The upsert table as of its latest batch: per key and window the row
-    of the latest batch that changed it (merge on read)."""
-    versions = spark.read.parquet(path)
-    latest = versions.groupBy("key", "window_start").agg(
-        F.max_by(F.struct("window_end", "total_value", "is_closed"), F.col("run")).alias("_v")
-    )
-    return latest.select(
-        "key", "window_start", "_v.window_end", "_v.total_value", F.col("_v.is_closed").alias("is_closed")
-    )
+    """The current total of every key and window.
+
+    A closed total is stored once, with the micro-batch that closed it.  Open ones are stored whole with every
+    micro-batch, and only the latest count, so a read skips all older ones.
+    """
+    schema = T.StructType(WINDOW_TOTAL_SCHEMA.fields + [T.StructField("is_closed", T.BooleanType()), T.StructField("run", T.LongType())])
+    stored = spark.read.schema(schema).parquet(path)
+    latest = stored.agg(F.max("run")).first()[0]
+    return stored.where(F.col("is_closed") | (F.col("run") == F.lit(latest))).drop("run")
 
 
 def log_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -116,7 +144,14 @@ def streaming_windowed_totals(spark: SparkSession, tables_dir: str) -> DataFrame
     work = new_work_folder(spark, "streaming-totals")
     q = _start_table_totals(spark, tables_dir, work)
     run_to_end(q)
-    return IncrementalWindowTotals(spark, f"{work}/state", f"{work}/results").results()
+    return read_results(spark, work)
+
+
+def held_window_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Totals that a job over the whole log still holds for open windows, looked up in its saved state."""
+    work = new_work_folder(spark, "held-totals")
+    run_to_end(_start_table_totals(spark, tables_dir, work))
+    return held_totals(spark, f"{work}/checkpoint")
 
 
 def streaming_result_lines(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -11,12 +11,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from eventide.functions.json_codec import decode_total, encode_total
-from eventide.plans.incremental import IncrementalWindowTotals
 from eventide.schemas import DEFAULT_WINDOW
 from eventide.session import new_work_folder
 from eventide.sources import tables
 from eventide.sources.topics import Topics, header, headers
-from eventide.streaming.jobs import log_end_offsets, log_stream, run_to_end, start_batches
+from eventide.streaming.jobs import last_offsets, log_end_offsets, log_stream, run_to_end, start_stateful_batches
+from eventide.streaming.state import rejected_rows, total_rows, window_outcomes
 
 MESSAGE_TOPIC, RESULTS_TOPIC, REJECTS_TOPIC = "streaming.input", "streaming.results", "streaming.rejects"
 
@@ -66,19 +66,16 @@ def start_topic_totals(
     """Publish each closed total and each rejected record of the stream ``records``.
 
     ``work_dir`` keeps the source's progress and the open windows; starting again with it goes on where
-    the last run stopped.  A batch that was cut short is published again from its frozen results,
+    the last run stopped.  A batch that was cut short is published again from the same records in the same order,
     so what is there twice is equal.
     """
-    engine = IncrementalWindowTotals(
-        records.sparkSession, f"{work_dir}/state", f"{work_dir}/results", window=window, end_offsets=end_offsets
-    )
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        result = engine.run(batch, registry, run=batch_id)
-        topics.publish(total_messages(result.closed), results_topic)
-        topics.publish(reject_messages(result.rejected), rejects_topic)
+        topics.publish(total_messages(total_rows(batch, window)), results_topic)
+        topics.publish(reject_messages(rejected_rows(batch)), rejects_topic)
 
-    return start_batches(records, f"{work_dir}/checkpoint", handle, trigger or {"availableNow": True})
+    outcomes = window_outcomes(records, registry, window=window, end_offsets=last_offsets(end_offsets))
+    return start_stateful_batches(outcomes, f"{work_dir}/checkpoint", handle, trigger or {"availableNow": True})
 
 
 def topic_totals_job(
@@ -104,7 +101,7 @@ def topic_totals_job(
         work,
         results_topic=results_topic,
         rejects_topic=rejects_topic,
-        end_offsets=None if servers else log_end_offsets(spark, tables_dir),
+        end_offsets=topics.end_offsets(message_topic) if servers else log_end_offsets(spark, tables_dir),
     )
     run_to_end(query)
     return read_totals(topics.read(results_topic))
