@@ -6,9 +6,9 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from eventide.plans import consumers, landing, lateness, monitoring, publishing, quality, windowed_totals
+from eventide.plans import consumers, landing, lateness, monitoring, publishing, quality, receipts, windowed_totals
+from eventide.streaming import corrections, live, monitor, resume, topics
 from eventide.streaming import jobs as streaming
-from eventide.streaming import topics
 
 REPORTS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "read_records": quality.read_records,
@@ -63,4 +63,10 @@ REPORTS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "streaming_quarantine": streaming.streaming_quarantine,
     "streaming_publish_outbox": streaming.streaming_publish_outbox,
     "micro_batch_lateness_totals": streaming.micro_batch_lateness_totals,
+    "held_window_totals": streaming.held_window_totals,
+    "stream_batch_report": monitor.stream_batch_report,
+    "resume_totals_job": resume.resume_totals_job,
+    "late_corrections_job": corrections.late_corrections_job,
+    "live_demo_job": live.live_demo_job,
+    "publish_with_receipts_job": receipts.publish_with_receipts_job,
 }

@@ -37,6 +37,7 @@ OUTCOMES = (
     .add("value", "string")
     .add("timestamp_us", "long")
     .add("reject_reason", "string")
+    .add("stream_us", "long")
     .add("total_value", "double")
 )
 STATE_CONF = {
@@ -75,6 +76,25 @@ def _walk(rows: DataFrame) -> DataFrame:
     return rows.groupBy("partition").transformWithStateInPandas(K.StreamTime(), schema, "append", "none")
 
 
+def classified_once(records: DataFrame, registry: DataFrame) -> DataFrame:
+    """Every record of a log stream once, in narrow columns: what an accepted one adds to the totals, or the text and
+    reason of a rejected one, with the stream times of its partition."""
+    c = F.col
+    rows = classify_records(records, registry)
+    is_rejected = c("reject_reason").isNotNull()
+    rows = rows.select(
+        "partition",
+        "offset",
+        "key",
+        F.when(is_rejected, F.lit(K.NO_TIME)).otherwise(_micros("event_time")).alias("event_us"),
+        F.when(is_rejected, F.lit(0.0)).otherwise(c("business_value")).cast("float").alias("business_value"),
+        F.when(is_rejected, c("value")).alias("value"),
+        _micros("timestamp").alias("timestamp_us"),
+        "reject_reason",
+    )
+    return _walk(rows)
+
+
 def stream_times(records: DataFrame, registry: DataFrame, window=DEFAULT_WINDOW, grace="0 seconds") -> DataFrame:
     """A log stream's accepted messages, each once, with ``window_start``, ``window_end``, ``prev_stream_time``,
     ``stream_time`` and ``is_late``: the streaming form of :attr:`Replay.timed`."""
@@ -91,32 +111,23 @@ def window_outcomes(
     window=DEFAULT_WINDOW,
     end_offsets: dict[int, int] | None = None,
     show_open: bool = False,
+    show_late: bool = False,
     in_order: bool = False,
     shares: int = SHARES,
 ) -> DataFrame:
     """What becomes of a log stream: rejected records and the totals of windows as they close.
 
     ``kind`` tells ``rejected`` from ``closed``; see :func:`rejected_rows` and :func:`total_rows`.  With ``show_open`` each
-    micro-batch also gives all ``open`` windows.  ``in_order`` adds 32-bit floats in (partition, offset) order.
+    micro-batch also gives all ``open`` windows, and with ``show_late`` the ``late`` records.  ``in_order`` adds 32-bit floats in (partition, offset) order.
     ``end_offsets`` maps each log partition to its last offset as the query starts.  ``shares`` must stay the
     same for a checkpoint.
     """
     c, window_us = F.col, duration_ms(window) * 1000
-    rows = classify_records(records, registry)
     is_rejected = c("reject_reason").isNotNull()
-    rows = rows.select(
-        "partition",
-        "offset",
-        "key",
-        F.when(is_rejected, F.lit(K.NO_TIME)).otherwise(_micros("event_time")).alias("event_us"),
-        F.when(is_rejected, F.lit(0.0)).otherwise(c("business_value")).cast("float").alias("business_value"),
-        F.when(is_rejected, c("value")).alias("value"),
-        _micros("timestamp").alias("timestamp_us"),
-        "reject_reason",
-    )
-    walked = _walk(rows).withColumn("window_us", c("event_us") - F.pmod("event_us", F.lit(window_us)))
+    walked = classified_once(records, registry).withColumn("window_us", c("event_us") - F.pmod("event_us", F.lit(window_us)))
     in_time = (c("prev_us") == K.NO_TIME) | (c("window_us") + window_us > c("prev_us"))
     kind = F.when(is_rejected, F.lit(K.REJECTED)).when(in_time, F.lit(K.KEPT))
+    kind = kind.when(F.lit(show_late), F.lit(K.LATE))
     place = F.when(is_rejected, F.xxhash64("partition", "offset")).otherwise(F.xxhash64("key", "window_us"))
 
     def to(kind, share):
@@ -129,7 +140,9 @@ def window_outcomes(
     sent = sent.withColumn("value", F.when(c("kind") == K.REJECTED, c("value")))
     totals = K.OrderedWindowTotals if in_order else K.WindowTotals
     processor = totals(window_us, end_offsets or {}, show_open)
-    sent = sent.select("share", "stream_us", "business_value", *OUTCOMES.fieldNames()[:-1])
+    # A late record tells the stream time it met, all others the one they left behind.
+    sent = sent.withColumn("stream_us", F.when(c("kind") == K.LATE, c("prev_us")).otherwise(c("stream_us")))
+    sent = sent.select("share", "business_value", *OUTCOMES.fieldNames()[:-1])
     return sent.groupBy("share").transformWithStateInPandas(processor, OUTCOMES, "append", "none")
 
 
@@ -155,5 +168,31 @@ def held_totals(spark: SparkSession, checkpoint: str, window=DEFAULT_WINDOW) ->
 
 def rejected_rows(outcomes: DataFrame) -> DataFrame:
     """Rejected records with their reason."""
-    found = outcomes.where(F.col("kind") == K.REJECTED)
+    found = outcomes.where(F.col("reject_reason").isNotNull())
     return found.select("key", "value", _time("timestamp_us").alias("timestamp"), "partition", "offset", "reject_reason")
+
+
+def late_rows(outcomes: DataFrame, window=DEFAULT_WINDOW) -> DataFrame:
+    """Late records, with the stream time that made them late."""
+    start = F.timestamp_micros("window_us")
+    return outcomes.where(F.col("kind") == K.LATE).select(
+        "partition",
+        "offset",
+        "key",
+        _time("timestamp_us").alias("event_time"),
+        F.col("total_value").cast("float").alias("business_value"),
+        start.alias("window_start"),
+        window_end(start, window).alias("window_end"),
+        _time("stream_us").alias("stream_time"),
+    )
+
+
+def closing_time(outcomes: DataFrame):
+    """The time up to which windows are closed after a micro-batch, or null if it has not moved."""
+    return outcomes.where(F.col("kind") == K.POSITION).agg(F.max(_time("stream_us"))).first()[0]
+
+
+def read_positions(spark: SparkSession, checkpoint: str) -> DataFrame:
+    """``partition, last_offset``: how far a query has read each log partition, from its checkpoint."""
+    saved = spark.read.format("statestore").option("path", checkpoint).option("operatorId", TOTALS_OPERATOR + 1)
+    return saved.option("stateVarName", "position").load().select("key.partition", "value.last_offset")

@@ -20,7 +20,7 @@ from eventide.operators import fold_kernel
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 NO_TIME = -(1 << 62)
-KEPT, REJECTED, POSITION, CLOSED, OPEN = "kept", "rejected", "position", "closed", "open"
+KEPT, LATE, REJECTED, POSITION, CLOSED, OPEN = "kept", "late", "rejected", "position", "closed", "open"
 # A total's row in the columns that describe a single record.
 NO_RECORD = {"partition": 0, "offset": 0, "value": None, "timestamp_us": NO_TIME, "reject_reason": None}
 
@@ -97,9 +97,9 @@ class WindowTotals(StatefulProcessor):
             kind = frame["kind"]
             kept.append(frame[kind == KEPT])
             news.append(frame[kind == POSITION])
-            rejected = frame[kind == REJECTED]
-            if len(rejected):
-                yield rejected.assign(total_value=0.0)
+            set_aside = frame[kind.isin([REJECTED, LATE])]
+            if len(set_aside):
+                yield set_aside.assign(total_value=set_aside["business_value"].astype("f8"))
         kept, news = pd.concat(kept), pd.concat(news)
         before = self.closing.get()[0] if self.closing.exists() else NO_TIME
         closing = self.closing_time(news) if len(news) else before
@@ -114,9 +114,12 @@ class WindowTotals(StatefulProcessor):
             self.windows.clear()
         if closing != before:
             self.closing.update((int(closing),))
+            yield pd.DataFrame({"kind": [POSITION], "key": [None], "window_us": [NO_TIME], "total_value": [0.0]}).assign(
+                stream_us=closing, **NO_RECORD
+            )
         for kind, part in ((CLOSED, windows[is_closed]), (OPEN, still_open if self.show_open else still_open[:0])):
             if len(part):
-                yield self.totals(part).assign(kind=kind, **NO_RECORD)
+                yield self.totals(part).assign(kind=kind, stream_us=closing, **NO_RECORD)
 
 
 class OrderedWindowTotals(WindowTotals):

@@ -1,6 +1,7 @@
 """Streams whose state lives in the query's checkpoint: results don't depend on how the log is cut, and a stopped
 query goes on where it was."""
 
+import datetime as dt
 import os
 
 import pyarrow.parquet as pq
@@ -9,11 +10,12 @@ from pyspark.sql import functions as F
 
 from eventide.operators import aggregates as A
 from eventide.plans import windowed_totals as W
+from eventide.plans.lateness import late_record_audit
 from eventide.plans.publishing import generate_messages_table, synthetic_records
 from eventide.plans.replay import LAND_NONE, replay
 from eventide.sources import tables
 from eventide.sources.log import read_log, read_log_stream
-from eventide.streaming import jobs, live, state
+from eventide.streaming import corrections, jobs, live, monitor, resume, state
 
 
 @pytest.fixture()
@@ -94,3 +96,65 @@ def test_live_totals_equal_those_of_the_whole_traffic(spark, sf001, tmp_path):
     assert _rows(found) == _rows(want)
     lines = spark.read.text(f"{work}/lines").select(F.split("value", " = ")[0].alias("key"))
     assert _rows(lines) == _rows(want.select("key"))
+
+
+def test_batch_reports_add_up_to_all_records(spark, sf001, feed, tmp_path):
+    registry, work = tables.registry(spark, sf001), str(tmp_path / "report")
+    log = feed(3)
+    for count in (1, 2):
+        log.add(count)
+        monitor.start_batch_report(log.stream(), registry, work).awaitTermination()
+    found = spark.read.schema(monitor.REPORT_DDL).parquet(f"{work}/report")
+    assert {r.batch_id for r in found.collect()} == {0, 1, 2}
+    rp = W.log_replay(spark, sf001)
+    want = dict(rp.rejected.groupBy("reject_reason").count().collect()) | {"accepted": rp.accepted.count()}
+    assert dict(found.groupBy("outcome").agg(F.sum("record_count")).collect()) == want
+    assert _rows(spark.read.parquet(f"{work}/quarantine").select(*rp.rejected.columns)) == _rows(rp.rejected)
+
+
+def test_a_resumed_group_publishes_what_it_had_not(spark, sf001, feed, tmp_path):
+    registry, log = tables.registry(spark, sf001), feed(3)
+    log.add(3)
+    records = tables.log_records(spark, sf001)
+    ends = records.groupBy("partition").agg(F.min("offset").alias("low"), F.max("offset").alias("high"))
+    half = ends.select("partition", ((F.col("low") + F.col("high")) / 2).cast("long").alias("committed_offset"))
+    everything = _rows(W.final_totals(spark, sf001).drop("total_value"))
+    before = records.join(half, "partition").where("offset < committed_offset").drop("committed_offset")
+    published = _rows(replay(before, registry, land=LAND_NONE).final_totals().drop("total_value"))
+
+    def resumed(commits, name):
+        rows = commits.select(F.lit("g").alias("group_id"), "partition", "committed_offset", F.current_timestamp().alias("committed_at"))
+        work = str(tmp_path / name)
+        resume.resume_totals(records, log.stream(), registry, rows, work, group_id="g")
+        saved = spark.read.parquet(f"{work}/commits").select("partition", F.col("committed_offset") - 1)
+        assert _rows(saved) == _rows(ends.select("partition", "high"))
+        return _rows(jobs.read_results(spark, work).drop("total_value"))
+
+    assert published and sorted(resumed(half, "half") + published, key=str) == everything
+    assert resumed(half.where("partition > 0"), "one-never-committed") == everything
+
+
+def test_corrections_count_late_records_in_any_split(spark, sf001, feed, tmp_path):
+    registry = tables.registry(spark, sf001)
+    rp = W.log_replay(spark, sf001)
+    closing = rp.stream_times.partitions.agg(F.min("final_stream_time")).first()[0]
+    kept = {(r.key, r.window_start): r.total_value for r in A.window_totals(rp.closed_kept()).collect()}
+    hours = {}
+    for r in late_record_audit(spark, sf001).collect():
+        hour = r.stream_time.replace(minute=0, second=0, microsecond=0)
+        if hour + dt.timedelta(hours=1) <= closing:
+            own = hours.setdefault((r.key, r.window_end - dt.timedelta(seconds=5)), {})
+            own.setdefault(hour, []).append(r.business_value)
+    want = {(*k, 0): (None, 0, pytest.approx(v)) for k, v in kept.items()}
+    for window, by_hour in hours.items():
+        records, value = 0, kept.get(window, 0.0)
+        for revision, hour in enumerate(sorted(by_hour), start=1):
+            records, value = records + len(by_hour[hour]), value + sum(by_hour[hour])
+            want[*window, revision] = (hour, records, pytest.approx(value))
+    log, work = feed(3), str(tmp_path / "corrected")
+    for count in (2, 1):
+        log.add(count)
+        corrections.start_corrected_totals(log.stream(), registry, work).awaitTermination()
+    found = corrections.read_revisions(spark, work).collect()
+    assert len(found) == len(want) > len(kept)
+    assert {(r.key, r.window_start, r.revision): (r.late_hour, r.late_records, r.total_value) for r in found} == want
