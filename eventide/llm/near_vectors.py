@@ -133,11 +133,15 @@ def near_duplicate_vectors(vectors: DataFrame, least: float = LEAST_COSINE, tree
 
     Links join vectors whose cosine is at least ``least``; some of those may be missed, and none below
     is made.  Vectors that are null, zero or not finite throughout link with nothing and are kept.  Equal
-    vectors are compared once and counted each.  All vectors that can link must have one length.
+    vectors are compared once and counted each.  Vectors whose length is not the table's most common one
+    have no angle to the others and link with nothing either.
     The trees are fitted on ``SAMPLE_ROWS`` vectors and hold all.
     """
     vector = F.col("embedding").cast("array<float>")
-    rows = vectors.select("vec_id", F.when(_comparable(vector), vector).alias("vector"))
+    lengths = vectors.where(_comparable(vector)).groupBy(F.size("embedding").alias("length")).count()
+    common = lengths.orderBy(F.desc("count"), "length").first()
+    usual = _comparable(vector) & (F.size("embedding") == (common.length if common else 0))
+    rows = vectors.select("vec_id", F.when(usual, vector).alias("vector"))
     rows = rows.withColumn("key", F.when(F.col("vector").isNotNull(), F.xxhash64("vector")))
     distinct = land(rows.where("key is not null").groupBy("key", "vector").agg(F.count("*").alias("copies")), "vectors")
     rows = land(rows.select("vec_id", "key"), "vector-ids")

@@ -42,7 +42,7 @@ def test_vector_links_against_all_pairs(spark):
     near = base[:300] + rng.normal(size=(300, 16)) * 0.25
     x = np.concatenate([base, near, base[:1].repeat(40, 0), base[5:6] + rng.normal(size=(200, 16)) * 0.05]).astype("f4")
     rows = [(i, v.tolist()) for i, v in enumerate(x)]
-    odd = [(9001, None), (9002, [0.0] * 16), (9003, [float("nan")] * 16), (9004, [None] * 16), (9005, [])]
+    odd = [(9001, None), (9002, [0.0] * 16), (9003, [float("nan")] * 16), (9004, [None] * 16), (9005, []), (9006, [1.0] * 17), (9007, [1.0] * 3)]
     vectors = spark.createDataFrame(rows + odd, "vec_id long, embedding array<float>")
     found = {r.vec_id: r for r in near_duplicate_vectors(vectors).collect()}
     unit = x.astype("f8") / np.linalg.norm(x.astype("f8"), axis=1, keepdims=True)
