@@ -3,13 +3,15 @@
 Each element's density is its characters per tag, lowered by the share that stands in links.  The sum
 of its children's densities tells a body of text from a frame that only holds one.  The
 element with the largest sum is chosen, among those at least as dense as the thinnest element
-between the page's densest one and its body.
+between the page's densest one and its body.  What belongs to it stands beside it: the rest of a marked article, or
+of an element that mostly holds text as dense, and other such parts of the body.
 """
 
 from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from math import e, log
 
 import pyarrow as pa
@@ -36,6 +38,7 @@ NAMED = r"""(?<![\w-])(?:class|id|role)\s*=\s*(?:["'](?:[^"'>]*\s)?)?%s(?![^\s"'
 ASIDE_NAMES = re.compile(NAMED % f"{NAMES}(?:[-_]+{NAMES})*", re.IGNORECASE)
 COMMENTS = re.compile(NAMED % "comments?", re.IGNORECASE)
 ARTICLE = frozenset(["article", "main"])
+HEADINGS = frozenset(["h1", "h2", "h3"])
 CLOSED_BY_BLOCK = frozenset(["p"])
 CLOSED_BY_SAME = frozenset("li dt dd tr td th option".split())
 INSIDE_PARAGRAPH = INLINE | EMPTY | {"button", "select", "option"}
@@ -70,6 +73,7 @@ def _parse(page: str, frames: set[int] | None) -> tuple[_Element, list[str]]:
     line: list[str] = []
     aside: list[str] = []  # open elements from an aside inward
     links = position = 0
+    open_tags: Counter[str] = Counter()
 
     def end_line() -> None:
         text = " ".join(html.unescape("".join(line)).split())
@@ -83,14 +87,9 @@ def _parse(page: str, frames: set[int] | None) -> tuple[_Element, list[str]]:
         end_line()
         while at is not to:
             at.last = len(blocks)
+            open_tags[at.tag] -= 1
             at = at.parent
 
-    def is_open(tag: str) -> bool:
-        x = at
-        while x and x.tag != tag:
-            x = x.parent
-        return x not in (None, root)
-
     def add_text(text: str) -> None:
         if text and not aside:
             line.append(text)
@@ -107,7 +106,7 @@ def _parse(page: str, frames: set[int] | None) -> tuple[_Element, list[str]]:
             found = re.compile(rf"</{re.escape(tag)}\s*>", re.IGNORECASE).search(page, position)
             position = found.end() if found else len(page)
             continue
-        if aside and closing and tag not in aside and tag not in INLINE and is_open(tag):
+        if aside and closing and tag not in aside and tag not in INLINE and open_tags[tag]:
             aside.clear()  # the end of an element around an aside ends the aside
         elif aside and not closing and ends_before(aside[-1], tag):
             aside.pop()
@@ -118,7 +117,9 @@ def _parse(page: str, frames: set[int] | None) -> tuple[_Element, list[str]]:
             elif not closing and tag not in EMPTY:
                 aside.append(tag)
             continue
-        is_aside = not closing and tag not in ARTICLE and tag not in ("body", "html") and (tag in ASIDE or ASIDE_NAMES.search(token[3]))
+        own_header = tag == "header" and any(open_tags[a] for a in ARTICLE)
+        is_aside = not closing and tag not in ARTICLE and tag not in ("body", "html")
+        is_aside = is_aside and (tag in ASIDE and not own_header or ASIDE_NAMES.search(token[3]))
         framing = is_aside and may_hold_article(tag, token[3]) and (frames is None or token.start() in frames)
         if is_aside and not framing:
             if tag not in INLINE:
@@ -134,9 +135,9 @@ def _parse(page: str, frames: set[int] | None) -> tuple[_Element, list[str]]:
             at.link_tags += tag == "a" and not closing
         elif closing:
             found = at
-            while found is not root and found.tag != tag:
+            while open_tags[tag] and found.tag != tag:
                 found = found.parent
-            if found is not root:
+            if open_tags[tag]:
                 close(found.parent)
             else:
                 end_line()
@@ -149,6 +150,7 @@ def _parse(page: str, frames: set[int] | None) -> tuple[_Element, list[str]]:
                 close(at.parent)
             at = _Element(tag, at, len(blocks), token.start() if framing else None)
             at.parent.children.append(at)
+            open_tags[tag] += 1
     add_text(page[position:])
     close(root)
     root.last = len(blocks)
@@ -204,7 +206,24 @@ def extract_main_text(page: str) -> str:
     while at := at.parent:
         least = min(least, dense[id(at)])
     best = max((x for x in elements if dense[id(x)] >= least), key=lambda x: summed[id(x)])
-    return "\n".join(blocks[best.first : best.last])
+
+    densest = dict(dense)  # of each element and all inside it
+    for x in reversed(elements[1:]):
+        densest[id(x.parent)] = max(densest[id(x.parent)], densest[id(x)])
+
+    def belongs(x: _Element) -> bool:
+        return densest[id(x)] >= least or x.tag in HEADINGS
+
+    marked = best
+    while marked and marked.tag not in ARTICLE:
+        marked = marked.parent
+    best = marked or best
+    while best.parent not in (None, root) and not marked:
+        if sum(x.chars for x in best.parent.children if belongs(x)) * 2 <= best.parent.chars:
+            break
+        best = best.parent
+    parts = [x for x in root.children if belongs(x)] if best.parent is root and not marked else [best]
+    return "\n".join(line for x in parts for line in blocks[x.first : x.last])
 
 
 @F.arrow_udf(StringType())
