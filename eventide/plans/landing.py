@@ -46,19 +46,21 @@ class TypedMessageLanding:
     def committed_runs(self) -> list[int]:
         return list_committed_runs(self.spark, f"{self.state}/commits")
 
-    def _landed_by_others(self, run: int) -> DataFrame:
-        """``(partition, offset)`` of every record that other runs landed."""
+    def _landed_by_others(self, run: int, records: DataFrame) -> DataFrame:
+        """``(partition, offset)`` of the records that other runs landed within the offsets of ``records``.
+        Files outside that range are skipped, so a run reads about as many keys as it brings."""
+        low, high = records.agg(F.min("offset"), F.max("offset")).first()
         landed = self.spark.createDataFrame([], LANDED_SCHEMA)
         for name in ("typed", "quarantine"):
             if path_exists(self.spark, f"{self.target}/{name}"):
                 landed = landed.union(self.spark.read.schema(LANDED_SCHEMA).parquet(f"{self.target}/{name}"))
-        return landed.where(F.col("run") != run).select("partition", "offset")
+        return landed.where((F.col("run") != run) & F.col("offset").between(low, high)).select("partition", "offset")
 
     def run(self, records: DataFrame, registry: DataFrame, run: int | None = None) -> int:
         if run is None:
             runs = self.committed_runs()
             run = runs[-1] + 1 if runs else 0
-        fresh = rows_not_in(records, self._landed_by_others(run), ["partition", "offset"])
+        fresh = rows_not_in(records, self._landed_by_others(run, records), ["partition", "offset"])
         rp = Replay(fresh, registry, land=LAND_PARQUET, work_dir=f"{self.state}/classified/run={run}")
         rp.materialize()
         keys = ["partition", "offset"]

@@ -117,6 +117,13 @@ class Replay:
         rp.__dict__["classified"] = rp.__dict__["landed"] = self.landed
         return rp
 
+    def without(self, withdrawn: Column) -> "Replay":
+        """The same log as if the accepted records that match had never been in it."""
+        rp = dataclasses.replace(self)
+        rows = self.landed.where(~(F.col("accepted") & F.coalesce(withdrawn, F.lit(False))))
+        rp.__dict__["classified"] = rp.__dict__["landed"] = rows
+        return rp
+
     def materialize(self) -> "Replay":
         """Land the classified log now, so every later view reads it."""
         _ = self.landed

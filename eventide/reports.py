@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from eventide.plans import consumers, landing, lateness, monitoring, publishing, quality, receipts, windowed_totals
+from eventide.plans import alerts, consumers, landing, lateness, monitoring, publishing, quality, receipts, windowed_totals
 from eventide.streaming import corrections, live, monitor, resume, topics
 from eventide.streaming import jobs as streaming
 
@@ -44,6 +44,9 @@ REPORTS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "retry_corrections": monitoring.retry_corrections,
     "grace_tradeoff": monitoring.grace_tradeoff,
     "producer_sessions": monitoring.producer_sessions,
+    "unusual_totals": alerts.unusual_totals,
+    "payload_drift_report": alerts.payload_drift_report,
+    "withdraw_producer_job": alerts.withdraw_producer_job,
     "consumer_lag": consumers.consumer_lag,
     "partition_commit_lag": consumers.partition_commit_lag,
     "offset_resets": consumers.offset_resets,
