@@ -119,7 +119,12 @@ def read_upsert_table(spark: SparkSession, path: str) -> DataFrame:
 
 
 def log_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_log_stream(spark, tables.stream_path(tables_dir, tables.LOG_TABLE))
+    """The log table as a stream, spread over the cores for decoding if the table has few splits."""
+    records = read_log_stream(spark, tables.stream_path(tables_dir, tables.LOG_TABLE))
+    cores = spark.sparkContext.defaultParallelism
+    if tables.log_records(spark, tables_dir).rdd.getNumPartitions() >= cores:
+        return records
+    return records.repartition(cores, "partition", "offset")
 
 
 def log_end_offsets(spark: SparkSession, tables_dir: str) -> DataFrame:
