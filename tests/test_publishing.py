@@ -17,7 +17,6 @@ from eventide.functions.json_codec import decode_envelope, decode_total
 from eventide.plans import publishing
 from eventide.plans import windowed_totals as W
 from eventide.plans.replay import replay
-from eventide.sources import tables
 from eventide.sources.log import read_log_stream
 from eventide.streaming import jobs
 from rows import at, payload, records_df, registry_df
