@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from eventide.plans import alerts, consumers, landing, lateness, monitoring, publishing, quality, receipts, windowed_totals
+from eventide.plans import alerts, consumers, landing, lateness, monitoring, publishing, quality, receipts, repartitioning, windowed_totals
 from eventide.streaming import corrections, live, monitor, resume, topics
 from eventide.streaming import jobs as streaming
 
@@ -72,4 +72,5 @@ REPORTS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "late_corrections_job": corrections.late_corrections_job,
     "live_demo_job": live.live_demo_job,
     "publish_with_receipts_job": receipts.publish_with_receipts_job,
+    "repartition_log_job": repartitioning.repartition_log_job,
 }
