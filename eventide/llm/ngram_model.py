@@ -1,156 +1,195 @@
-"""Scoring texts with a bigram language model learned from the corpus itself.
+"""Scoring texts with a trigram language model learned from the corpus itself.
 
-Documents are dealt to blocks of bounded size.  Each block lists its distinct words and word pairs
-with their counts.  The lists are summed by ranges of hashes, and each block gets back the totals it
-does not know yet.  From these it builds a compact trie with its share of the model and scores
-its documents.  So the whole model is never in one place, and each distinct word or pair of a
-block crosses the network once each way.
+Documents are read once, in blocks of bounded size.  Each block is written with its texts as word numbers and with lists of its
+distinct words, pairs and triples and their counts.  The lists are summed by ranges of hashes, and each block gets back one total
+for each entry, in its own order.  From these it builds a compact trie with its share of the model and scores its documents.  So
+the whole model is never in one place, and only counts cross the network on the way back.
 
-A pair's probability is its count mixed with the word's own probability as if that had been seen ``PRIOR``
-times after each word (Dirichlet smoothing).
+A triple's probability is its count mixed with the pair's probability as if that had been seen ``PRIORS[1]`` times after
+each pair; a pair's is mixed in the same way with the word's own, seen ``PRIORS[0]`` times (Dirichlet smoothing).
 """
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 import xxhash
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventide.llm.links import land
-from eventide.llm.ngram_trie import BigramTrie
-from eventide.llm.texts import split_words
+from eventide.llm.ngram_trie import TrigramTrie
+from eventide.llm.texts import split_words, text_blocks
 
 BLOCK_CHARS = 8_000_000
-PRIOR = 1000.0
+PRIORS = (1000.0, 10.0)
 ADDED = 0.1
 END = xxhash.xxh64_intdigest(b"\n")  # white space is never a word
-WORDS, PAIRS = 0, 1
-PAIR_BYTES = 5  # of a pair's hash, besides the range that it falls in
+TEXTS, WORDS, PAIRS, TRIPLES = range(4)
+SEQUENCE_BITS = 40  # of the hash of a pair or triple, besides the range that it falls in
 
-LISTS = "level int, range int, block int, keys binary, counts binary"
-TOTALS = "block int, level int, range int, keys binary, counts binary, tokens long, distinct long"
+BLOCKS = """level int, range int, block long, keys binary, counts binary,
+doc_id array<long>, held_out array<boolean>, lengths binary, words binary"""
+TOTALS = "block long, level int, range int, counts binary, tokens long, distinct long"
 SCORES = "doc_id long, held_out boolean, n_tokens long, n_known long, base_score double, score double"
+BLOCK_TYPES = pa.schema(
+    [("level", pa.int32()), ("range", pa.int32()), ("block", pa.int64()), ("keys", pa.binary()), ("counts", pa.binary())]
+    + [("doc_id", pa.list_(pa.int64())), ("held_out", pa.list_(pa.bool_())), ("lengths", pa.binary()), ("words", pa.binary())]
+)
+TOTAL_TYPES = pa.schema(
+    [("block", pa.int64()), ("level", pa.int32()), ("range", pa.int32()), ("counts", pa.binary())]
+    + [("tokens", pa.int64()), ("distinct", pa.int64())]
+)
 
 
-class _Block:
-    """The tokens of a block's texts, each with the token before it, and their distinct keys."""
-
-    def __init__(self, texts: pa.ChunkedArray, range_bits: int):
-        words, ends = split_words(texts.combine_chunks().fill_null(""))
-        coded = words.dictionary_encode()
-        hashes = (xxhash.xxh64_intdigest(w) for w in coded.dictionary.to_pylist())
-        hashes = np.append(np.fromiter(hashes, "u8", len(coded.dictionary)), np.uint64(END))
-        end = hashes.size - 1
-        self.token = np.insert(coded.indices.to_numpy(zero_copy_only=False).astype("i8"), ends[1:], end)
-        self.context = np.append(end, self.token[:-1])  # a text starts after the end of another
-        self.starts = ends[:-1] + np.arange(len(texts))
-        pair = (hashes[self.context] * np.uint64(0x9E3779B97F4A7C15)) ^ hashes[self.token]
-        pair = (pair ^ pair >> np.uint64(32)) * np.uint64(0xD6E8FEB86659FD93)
-        pair >>= np.uint64(64 - 8 * PAIR_BYTES - range_bits)
-        self.pair_keys, self.first, self.pair = np.unique(pair, return_index=True, return_inverse=True)
-        self.order = np.argsort(hashes)
-        self.word_keys = hashes[self.order]
-        self.lengths = np.diff(np.append(self.starts, self.token.size))
-
-    def counts(self, learned: np.ndarray) -> list[np.ndarray]:
-        """Occurrences of each word key and pair key in the texts to learn from."""
-        weight = np.repeat(learned, self.lengths)
-        words = np.bincount(self.token, weight, self.order.size)[self.order]
-        return [words.astype("i8"), np.bincount(self.pair, weight, self.pair_keys.size).astype("i8")]
-
-
-def _bytes(keys: np.ndarray, level: int) -> bytes:
-    return keys.astype("<u8").tobytes() if level == WORDS else keys.astype("<u8").view("u1").reshape(-1, 8)[:, :PAIR_BYTES].tobytes()
-
+def _pack(numbers: np.ndarray) -> bytes:
+    """Non-negative integers, compressed with their lowest bytes together, then the next ones, and so on."""
+    return zstandard.compress(numbers.astype("<u8").view("u1").reshape(-1, 8).T.tobytes(), 1)
 
-def _keys(data: bytes, level: int, of_range: int) -> np.ndarray:
-    if level == WORDS:
-        return np.frombuffer(data, "<u8")
-    wide = np.zeros((len(data) // PAIR_BYTES, 8), "u1")
-    wide[:, :PAIR_BYTES] = np.frombuffer(data, "u1").reshape(-1, PAIR_BYTES)
-    return wide.view("<u8").ravel() | np.uint64(of_range << 8 * PAIR_BYTES)
 
+def _unpack(data: bytes) -> np.ndarray:
+    return np.frombuffer(zstandard.decompress(data), "u1").reshape(8, -1).T.copy().view("<u8").ravel()
 
-def _count_bytes(counts: np.ndarray) -> bytes:
-    """The counts in as few bytes each as the largest needs."""
-    return counts.astype(np.min_scalar_type(int(counts.max(initial=0)))).tobytes()
 
+def _joined(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    """A hash for each two hashes."""
+    both = (first * np.uint64(0x9E3779B97F4A7C15)) ^ second
+    return (both ^ both >> np.uint64(32)) * np.uint64(0xD6E8FEB86659FD93)
 
-def _counts(data: bytes, n: int) -> np.ndarray:
-    return np.frombuffer(data, f"<u{len(data) // n}").astype("i8") if n else np.zeros(0, "i8")
 
+class _Block:
+    """The words of a block's texts as places in ``keys[0]``, their sorted hashes, and the sorted hashes of the distinct
+    pairs and triples (``keys[1]``, ``keys[2]``).
 
-def _learned(table: pa.Table) -> np.ndarray:
-    return ~table["held_out"].to_numpy()
+    Each text ends with an end mark, which also stands before its first word.  Triples lie within a text.
+    """
 
+    def __init__(self, hashes: np.ndarray, word: np.ndarray, lengths: np.ndarray, range_bits: int):
+        self.word, self.lengths = word, lengths
+        self.starts = np.cumsum(lengths) - lengths
+        self.before = np.append(0, word[:-1])
+        self.before[self.starts] = np.searchsorted(hashes, np.uint64(END))
+        unused = np.uint64(64 - SEQUENCE_BITS - range_bits)
+        pair = _joined(hashes[self.before], hashes[word])
+        self.inner = np.delete(np.arange(word.size), self.starts)  # words with two others before them
+        triple = _joined(pair[self.inner - 1], hashes[word[self.inner]])
+        pairs, self.pair_at, self.pair = np.unique(pair >> unused, return_index=True, return_inverse=True)
+        triples, self.triple_at, self.triple = np.unique(triple >> unused, return_index=True, return_inverse=True)
+        self.keys = hashes, pairs, triples
+
+    @classmethod
+    def of_texts(cls, texts: pa.Array, range_bits: int) -> _Block:
+        words, ends = split_words(texts)
+        coded = words.dictionary_encode()
+        hashes = (xxhash.xxh64_intdigest(w) for w in coded.dictionary.to_pylist())
+        hashes = np.append(np.fromiter(hashes, "u8", len(coded.dictionary)), np.uint64(END))
+        hashes, place = np.unique(hashes, return_inverse=True)
+        word = place[coded.indices.to_numpy(zero_copy_only=False)]
+        return cls(hashes, np.insert(word, ends[1:], place[-1]), np.diff(ends) + 1, range_bits)
 
-def _list_block(table: pa.Table, range_bits: int) -> pa.Table:
-    block = _Block(table["text"], range_bits)
-    rows = []
-    counts = block.counts(_learned(table))
-    for level, keys in ((WORDS, block.word_keys), (PAIRS, block.pair_keys)):
-        shift = np.uint64(64 - range_bits if level == WORDS else 8 * PAIR_BYTES)
+    def counts(self, learned: np.ndarray) -> list[np.ndarray]:
+        """Occurrences of each key in the texts to learn from."""
+        weight = np.repeat(learned, self.lengths)
+        found = (self.word, weight), (self.pair, weight), (self.triple, weight[self.inner])
+        return [np.bincount(at, w, keys.size).astype("i8") for keys, (at, w) in zip(self.keys, found)]
+
+
+def _block_rows(table: pa.Table, range_bits: int) -> pa.RecordBatch:
+    """One row with the texts and one for each range of each list."""
+    block = _Block.of_texts(table["text"].combine_chunks(), range_bits)
+    number = uuid.uuid4().int >> 65
+    texts = {"doc_id": table["doc_id"].to_pylist(), "held_out": table["held_out"].to_pylist()}
+    rows = [{"level": TEXTS, "range": 0, "block": number, "lengths": _pack(block.lengths), "words": _pack(block.word), **texts}]
+    rows[0]["keys"] = _pack(block.keys[0])
+    counts = block.counts(~table["held_out"].to_numpy())
+    for level, keys, own in zip((WORDS, PAIRS, TRIPLES), block.keys, counts):
+        shift = np.uint64(64 - range_bits if level == WORDS else SEQUENCE_BITS)
         of_range = keys >> shift if range_bits else np.zeros(keys.size, "u8")
-        starts = np.flatnonzero(np.append(True, of_range[1:] != of_range[:-1]))
+        starts = np.flatnonzero(np.diff(of_range, prepend=np.uint64(1 << 63)))
         for a, b in zip(starts, np.append(starts[1:], keys.size)):
-            rows.append((level, int(of_range[a]), _bytes(keys[a:b], level), _count_bytes(counts[level][a:b])))
-    level, of_range, keys, own = zip(*rows)
-    blocks = pa.array(np.full(len(rows), table["block"][0].as_py()), pa.int32())
-    columns = [pa.array(level, pa.int32()), pa.array(of_range, pa.int32()), blocks, pa.array(keys), pa.array(own)]
-    return pa.Table.from_arrays(columns, ["level", "range", "block", "keys", "counts"])
+            gaps = np.append(keys[a], np.diff(keys[a:b]))
+            rows.append({"level": level, "range": int(of_range[a]), "block": number, "keys": _pack(gaps), "counts": _pack(own[a:b])})
+    return pa.RecordBatch.from_pylist(rows, BLOCK_TYPES)
+
+
+def _blocks(batches: Iterator[pa.RecordBatch], range_bits: int, size: int) -> Iterator[pa.RecordBatch]:
+    """Whole texts gathered to blocks of about ``size`` bytes; a longer text is a block of its own."""
+    waiting, held = [], 0
+    for batch in batches:
+        for at, texts in text_blocks(batch["text"], max(1, size // 8)):
+            if waiting and held + texts.nbytes > size:
+                yield _block_rows(pa.Table.from_batches(waiting), range_bits)
+                waiting, held = [], 0
+            part = batch.slice(at, len(texts))
+            waiting.append(part.set_column(part.schema.get_field_index("text"), "text", texts))
+            held += texts.nbytes
+    if waiting:
+        yield _block_rows(pa.Table.from_batches(waiting), range_bits)
 
 
 def _sum_range(table: pa.Table) -> pa.Table:
-    """Totals over all blocks, for each block where they differ from its own counts."""
-    level, of_range = table["level"][0].as_py(), table["range"][0].as_py()
-    keys = [_keys(k.as_py(), level, of_range) for k in table["keys"]]
-    counts = [_counts(c.as_py(), k.size) for c, k in zip(table["counts"], keys)]
+    """The total of each entry of each list over all lists."""
+    keys = [np.cumsum(_unpack(k.as_py()), dtype="u8") for k in table["keys"]]
+    counts = np.concatenate([_unpack(c.as_py()) for c in table["counts"]])
     distinct, at = np.unique(np.concatenate(keys), return_inverse=True)
-    totals = np.bincount(at, np.concatenate(counts), distinct.size).astype("<i8")
-    rows, a = [], 0
-    for block, own_keys, own in zip(table["block"].to_pylist(), keys, counts):
-        found = totals[at[a : a + own.size]]
-        a += own.size
-        new = found != own
-        seen = (int(totals.sum()), int((totals > 0).sum())) if level == WORDS and not rows else (0, 0)
-        rows.append((block, level, of_range, _bytes(own_keys[new], level), _count_bytes(found[new]), *seen))
-    types = [pa.int32()] * 3 + [pa.binary()] * 2 + [pa.int64()] * 2
-    names = ["block", "level", "range", "keys", "counts", "tokens", "distinct"]
-    return pa.Table.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], names)
-
-
-def _score_block(table: pa.Table, totals: pa.Table, range_bits: int, tokens: int, distinct: int, prior: float) -> pa.Table:
-    if not len(table):
-        return pa.table({c: pa.array([], t) for c, t in _score_types().items()})
-    block = _Block(table["text"], range_bits)
-    words, pairs = block.counts(_learned(table))
-    for row in totals.select(["level", "range", "keys", "counts"]).to_pylist():
-        keys, counts = (block.word_keys, words) if row["level"] == WORDS else (block.pair_keys, pairs)
-        given = _keys(row["keys"], row["level"], row["range"])
-        counts[np.searchsorted(keys, given)] = _counts(row["counts"], given.size)
-    seen = np.zeros(block.order.size)
-    seen[block.order] = words
-    alone = np.log10((seen + ADDED) / (tokens + ADDED * (distinct + 1)))
-    context, word = block.context[block.first], block.token[block.first]
+    totals = np.bincount(at, counts, distinct.size).astype("i8")
+    ends = np.cumsum([k.size for k in keys])
+    found = [_pack(part) for part in np.split(totals[at], ends[:-1])]
+    seen = [(int(totals.sum()), int((totals > 0).sum()))] + [(0, 0)] * (len(keys) - 1)
+    columns = [table["block"], table["level"], table["range"], found, *zip(*seen)]
+    return pa.table([c if isinstance(c, pa.ChunkedArray) else pa.array(c, t) for c, t in zip(columns, TOTAL_TYPES.types)], TOTAL_TYPES)
+
+
+def _trie(block: _Block, counts: list[np.ndarray], alone: np.ndarray, priors: tuple[float, float]) -> TrigramTrie:
+    """The block's share of the model: its words, and its pairs and triples that were learned."""
+    words, pairs, triples = counts
+    first, second = block.before[block.pair_at], block.word[block.pair_at]
     known = np.flatnonzero(pairs > 0)
-    known = known[np.argsort(context[known] * seen.size + word[known])]
-    after = np.log10((pairs[known] + prior * 10 ** alone[word[known]]) / (seen[context[known]] + prior))
-    trie = BigramTrie(alone, context[known], word[known], np.minimum(after, 0), np.log10(prior / (seen + prior)))
-    each = trie.log10(context, word)[block.pair]
-    sums = [np.add.reduceat(x, block.starts) for x in ((seen[block.token] > 0).astype("i8"), alone[block.token], each)]
-    columns = [table["doc_id"], table["held_out"], pa.array(block.lengths), *map(pa.array, sums)]
-    return pa.table(dict(zip(_score_types(), columns)))
-
-
-def _score_types() -> dict[str, pa.DataType]:
-    types = [pa.int64(), pa.bool_(), pa.int64(), pa.int64(), pa.float64(), pa.float64()]
-    return dict(zip(["doc_id", "held_out", "n_tokens", "n_known", "base_score", "score"], types))
-
-
-def score_texts(docs: DataFrame, block_chars: int = BLOCK_CHARS, prior: float = PRIOR) -> DataFrame:
+    known = known[np.argsort(first[known] * words.size + second[known])]
+    first, second, seen = first[known], second[known], pairs[known]
+    after_one = (seen + priors[0] * 10 ** alone[second]) / (words[first] + priors[0])
+    node = np.full(pairs.size, -1)
+    node[known] = np.arange(known.size)
+
+    last = block.inner[block.triple_at]
+    context, last = node[block.pair[last - 1]], node[block.pair[last]]
+    known = np.flatnonzero((triples > 0) & (context >= 0) & (last >= 0))
+    known = known[np.argsort(context[known] * seen.size + last[known])]
+    context, last = context[known], last[known]
+    after_two = (triples[known] + priors[1] * after_one[last]) / (seen[context] + priors[1])
+    back_off = [np.log10(prior / (n + prior)) for prior, n in zip(priors, (words, seen))]
+    after = [np.minimum(np.log10(p), 0) for p in (after_one, after_two)]
+    return TrigramTrie(alone, back_off[0], (first, second), after[0], back_off[1], (context, last), after[1])
+
+
+def _score_block(texts: pa.Table, totals: pa.Table, range_bits: int, tokens: int, distinct: int, priors: tuple[float, float]) -> pa.Table:
+    row = texts.to_pylist()[0]
+    hashes, word, lengths = _unpack(row["keys"]), _unpack(row["words"]).astype("i8"), _unpack(row["lengths"]).astype("i8")
+    block = _Block(hashes, word, lengths, range_bits)
+    counts = [[], [], []]
+    for part in totals.select(["level", "range", "counts"]).sort_by([("level", "ascending"), ("range", "ascending")]).to_pylist():
+        counts[part["level"] - WORDS].append(_unpack(part["counts"]).astype("i8"))
+    counts = [np.concatenate(c) if c else np.zeros(0, "i8") for c in counts]
+    alone = np.log10((counts[0] + ADDED) / (tokens + ADDED * (distinct + 1)))
+    each = _trie(block, counts, alone, priors).log10(word, block.before, block.starts)
+    known, base, score = (np.add.reduceat(x, block.starts) for x in ((counts[0][word] > 0).astype("i8"), alone[word], each))
+    return pa.table(
+        {
+            "doc_id": pa.array(row["doc_id"], pa.int64()),
+            "held_out": pa.array(row["held_out"], pa.bool_()),
+            "n_tokens": lengths,
+            "n_known": known,
+            "base_score": base,
+            "score": score,
+        }
+    )
+
+
+def score_texts(docs: DataFrame, block_chars: int = BLOCK_CHARS, priors: tuple[float, float] = PRIORS) -> DataFrame:
     """``(doc_id, held_out, n_tokens, n_known, train_tokens, base_score, score)`` for every row of
     ``docs(doc_id, text, held_out)``.
 
@@ -158,18 +197,18 @@ def score_texts(docs: DataFrame, block_chars: int = BLOCK_CHARS, prior: float =
     lower case and one end.  ``score`` is the model's log10 probability, ``base_score`` that of single words with
     ``ADDED`` added to each count.  Null texts count as empty; a null ``held_out`` as true.  Repeated rows count each.
     """
-    docs = docs.select("doc_id", "text", F.coalesce("held_out", F.lit(True)).alias("held_out"))
+    docs = docs.select(F.col("doc_id").cast("long"), "text", F.coalesce("held_out", F.lit(True)).alias("held_out"))
     size = docs.agg(F.sum(F.length("text")).alias("n")).first().n or 0
-    blocks = size // block_chars + 1
-    range_bits = min(24, (blocks - 1).bit_length())
-    docs = docs.withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), F.lit(blocks)).cast("int"))
-    lists = docs.groupBy("block").applyInArrow(lambda table: _list_block(table, range_bits), LISTS)
+    range_bits = min(24, (size // block_chars).bit_length())
+    blocks = land(docs.mapInArrow(lambda batches: _blocks(batches, range_bits, block_chars), BLOCKS), "ngram-blocks")
+    lists = blocks.where(F.col("level") != TEXTS).select("level", "range", "block", "keys", "counts")
     totals = land(lists.groupBy("level", "range").applyInArrow(_sum_range, TOTALS), "ngram-totals")
-    seen = totals.agg(F.sum("tokens").alias("tokens"), F.sum("distinct").alias("distinct")).first()
+    seen = totals.where(F.col("level") == WORDS).agg(F.sum("tokens").alias("tokens"), F.sum("distinct").alias("distinct")).first()
     tokens, distinct = seen.tokens or 0, seen.distinct or 0
 
-    def score(block, known):
-        return _score_block(block, known, range_bits, tokens, distinct, prior)
+    def score(texts, found):
+        return _score_block(texts, found, range_bits, tokens, distinct, priors)
 
-    scored = docs.groupBy("block").cogroup(totals.groupBy("block")).applyInArrow(score, SCORES)
+    texts = blocks.where(F.col("level") == TEXTS).select("block", "keys", "doc_id", "held_out", "lengths", "words")
+    scored = texts.groupBy("block").cogroup(totals.groupBy("block")).applyInArrow(score, SCORES)
     return scored.select("doc_id", "held_out", "n_tokens", "n_known", F.lit(tokens).cast("long").alias("train_tokens"), "base_score", "score")
