@@ -1,7 +1,7 @@
 """Scoring texts with a trigram language model learned from the corpus itself.
 
-Documents are read once, in blocks of bounded size.  Each block is written with its texts as word numbers and with lists of its
-distinct words, pairs and triples and their counts.  The lists are summed by ranges of hashes, and each block gets back one total
+Documents are read once and written in blocks of bounded size, with texts as word numbers.  Each block lists its
+distinct words, pairs and triples with their counts.  The lists are summed by ranges of hashes, and each block gets back one total
 for each entry, in its own order.  From these it builds a compact trie with its share of the model and scores its documents.  So
 the whole model is never in one place, and only counts cross the network on the way back.
 
@@ -29,16 +29,21 @@ BLOCK_CHARS = 8_000_000
 PRIORS = (1000.0, 10.0)
 ADDED = 0.1
 END = xxhash.xxh64_intdigest(b"\n")  # white space is never a word
-TEXTS, WORDS, PAIRS, TRIPLES = range(4)
-SEQUENCE_BITS = 40  # of the hash of a pair or triple, besides the range that it falls in
+WORDS, PAIRS, TRIPLES = range(3)
+# Bits of the hash of a pair or triple, besides the range that it falls in.  Ranges grow in number with the corpus, so at any
+# size about one new sequence in 4,000 is taken for a known one.
+SEQUENCE_BITS = 32
 
-BLOCKS = """level int, range int, block long, keys binary, counts binary,
-doc_id array<long>, held_out array<boolean>, lengths binary, words binary"""
+BLOCKS = "block long, doc_id array<long>, held_out array<boolean>, hashes binary, words binary, lengths binary"
+LISTS = "level int, range int, block long, keys binary, counts binary"
 TOTALS = "block long, level int, range int, counts binary, tokens long, distinct long"
 SCORES = "doc_id long, held_out boolean, n_tokens long, n_known long, base_score double, score double"
 BLOCK_TYPES = pa.schema(
+    [("block", pa.int64()), ("doc_id", pa.list_(pa.int64())), ("held_out", pa.list_(pa.bool_()))]
+    + [("hashes", pa.binary()), ("words", pa.binary()), ("lengths", pa.binary())]
+)
+LIST_TYPES = pa.schema(
     [("level", pa.int32()), ("range", pa.int32()), ("block", pa.int64()), ("keys", pa.binary()), ("counts", pa.binary())]
-    + [("doc_id", pa.list_(pa.int64())), ("held_out", pa.list_(pa.bool_())), ("lengths", pa.binary()), ("words", pa.binary())]
 )
 TOTAL_TYPES = pa.schema(
     [("block", pa.int64()), ("level", pa.int32()), ("range", pa.int32()), ("counts", pa.binary())]
@@ -82,14 +87,9 @@ class _Block:
         self.keys = hashes, pairs, triples
 
     @classmethod
-    def of_texts(cls, texts: pa.Array, range_bits: int) -> _Block:
-        words, ends = split_words(texts)
-        coded = words.dictionary_encode()
-        hashes = (xxhash.xxh64_intdigest(w) for w in coded.dictionary.to_pylist())
-        hashes = np.append(np.fromiter(hashes, "u8", len(coded.dictionary)), np.uint64(END))
-        hashes, place = np.unique(hashes, return_inverse=True)
-        word = place[coded.indices.to_numpy(zero_copy_only=False)]
-        return cls(hashes, np.insert(word, ends[1:], place[-1]), np.diff(ends) + 1, range_bits)
+    def of_row(cls, row: dict, range_bits: int) -> _Block:
+        hashes, word, lengths = (_unpack(row[c]) for c in ("hashes", "words", "lengths"))
+        return cls(hashes, word.astype("i8"), lengths.astype("i8"), range_bits)
 
     def counts(self, learned: np.ndarray) -> list[np.ndarray]:
         """Occurrences of each key in the texts to learn from."""
@@ -98,37 +98,45 @@ class _Block:
         return [np.bincount(at, w, keys.size).astype("i8") for keys, (at, w) in zip(self.keys, found)]
 
 
-def _block_rows(table: pa.Table, range_bits: int) -> pa.RecordBatch:
-    """One row with the texts and one for each range of each list."""
-    block = _Block.of_texts(table["text"].combine_chunks(), range_bits)
-    number = uuid.uuid4().int >> 65
-    texts = {"doc_id": table["doc_id"].to_pylist(), "held_out": table["held_out"].to_pylist()}
-    rows = [{"level": TEXTS, "range": 0, "block": number, "lengths": _pack(block.lengths), "words": _pack(block.word), **texts}]
-    rows[0]["keys"] = _pack(block.keys[0])
-    counts = block.counts(~table["held_out"].to_numpy())
-    for level, keys, own in zip((WORDS, PAIRS, TRIPLES), block.keys, counts):
-        shift = np.uint64(64 - range_bits if level == WORDS else SEQUENCE_BITS)
-        of_range = keys >> shift if range_bits else np.zeros(keys.size, "u8")
-        starts = np.flatnonzero(np.diff(of_range, prepend=np.uint64(1 << 63)))
-        for a, b in zip(starts, np.append(starts[1:], keys.size)):
-            gaps = np.append(keys[a], np.diff(keys[a:b]))
-            rows.append({"level": level, "range": int(of_range[a]), "block": number, "keys": _pack(gaps), "counts": _pack(own[a:b])})
-    return pa.RecordBatch.from_pylist(rows, BLOCK_TYPES)
-
-
-def _blocks(batches: Iterator[pa.RecordBatch], range_bits: int, size: int) -> Iterator[pa.RecordBatch]:
+def _block_row(table: pa.Table) -> pa.RecordBatch:
+    words, ends = split_words(table["text"].combine_chunks())
+    coded = words.dictionary_encode()
+    hashes = (xxhash.xxh64_intdigest(w) for w in coded.dictionary.to_pylist())
+    hashes = np.append(np.fromiter(hashes, "u8", len(coded.dictionary)), np.uint64(END))
+    hashes, place = np.unique(hashes, return_inverse=True)
+    word = np.insert(place[coded.indices.to_numpy(zero_copy_only=False)], ends[1:], place[-1])
+    row = {"block": uuid.uuid4().int >> 65, "doc_id": table["doc_id"].to_pylist(), "held_out": table["held_out"].to_pylist()}
+    row |= {"hashes": _pack(hashes), "words": _pack(word), "lengths": _pack(np.diff(ends) + 1)}
+    return pa.RecordBatch.from_pylist([row], BLOCK_TYPES)
+
+
+def _blocks(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
     """Whole texts gathered to blocks of about ``size`` bytes; a longer text is a block of its own."""
     waiting, held = [], 0
     for batch in batches:
         for at, texts in text_blocks(batch["text"], max(1, size // 8)):
             if waiting and held + texts.nbytes > size:
-                yield _block_rows(pa.Table.from_batches(waiting), range_bits)
+                yield _block_row(pa.Table.from_batches(waiting))
                 waiting, held = [], 0
             part = batch.slice(at, len(texts))
             waiting.append(part.set_column(part.schema.get_field_index("text"), "text", texts))
             held += texts.nbytes
     if waiting:
-        yield _block_rows(pa.Table.from_batches(waiting), range_bits)
+        yield _block_row(pa.Table.from_batches(waiting))
+
+
+def _lists(batches: Iterator[pa.RecordBatch], range_bits: int) -> Iterator[pa.RecordBatch]:
+    """For each block, one row for each range of each list."""
+    for row in (row.to_pylist()[0] for batch in batches for row in map(batch.slice, range(batch.num_rows), [1] * batch.num_rows)):
+        block, rows = _Block.of_row(row, range_bits), []
+        for level, (keys, own) in enumerate(zip(block.keys, block.counts(~np.array(row["held_out"])))):
+            shift = np.uint64(64 - range_bits if level == WORDS else SEQUENCE_BITS)
+            of_range = keys >> shift if range_bits else np.zeros(keys.size, "u8")
+            starts = np.flatnonzero(np.diff(of_range, prepend=np.uint64(1 << 63)))
+            for a, b in zip(starts, np.append(starts[1:], keys.size)):
+                gaps = np.append(keys[a], np.diff(keys[a:b]))
+                rows.append((level, int(of_range[a]), row["block"], _pack(gaps), _pack(own[a:b])))
+        yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), LIST_TYPES.types)], schema=LIST_TYPES)
 
 
 def _sum_range(table: pa.Table) -> pa.Table:
@@ -158,6 +166,7 @@ def _trie(block: _Block, counts: list[np.ndarray], alone: np.ndarray, priors: tu
     last = block.inner[block.triple_at]
     context, last = node[block.pair[last - 1]], node[block.pair[last]]
     known = np.flatnonzero((triples > 0) & (context >= 0) & (last >= 0))
+    known = known[second[context[known]] == first[last[known]]]  # not so where two pairs share a hash
     known = known[np.argsort(context[known] * seen.size + last[known])]
     context, last = context[known], last[known]
     after_two = (triples[known] + priors[1] * after_one[last]) / (seen[context] + priors[1])
@@ -168,20 +177,19 @@ def _trie(block: _Block, counts: list[np.ndarray], alone: np.ndarray, priors: tu
 
 def _score_block(texts: pa.Table, totals: pa.Table, range_bits: int, tokens: int, distinct: int, priors: tuple[float, float]) -> pa.Table:
     row = texts.to_pylist()[0]
-    hashes, word, lengths = _unpack(row["keys"]), _unpack(row["words"]).astype("i8"), _unpack(row["lengths"]).astype("i8")
-    block = _Block(hashes, word, lengths, range_bits)
+    block = _Block.of_row(row, range_bits)
     counts = [[], [], []]
     for part in totals.select(["level", "range", "counts"]).sort_by([("level", "ascending"), ("range", "ascending")]).to_pylist():
-        counts[part["level"] - WORDS].append(_unpack(part["counts"]).astype("i8"))
+        counts[part["level"]].append(_unpack(part["counts"]).astype("i8"))
     counts = [np.concatenate(c) if c else np.zeros(0, "i8") for c in counts]
     alone = np.log10((counts[0] + ADDED) / (tokens + ADDED * (distinct + 1)))
-    each = _trie(block, counts, alone, priors).log10(word, block.before, block.starts)
-    known, base, score = (np.add.reduceat(x, block.starts) for x in ((counts[0][word] > 0).astype("i8"), alone[word], each))
+    each = _trie(block, counts, alone, priors).log10(block.word, block.before, block.starts)
+    known, base, score = (np.add.reduceat(x, block.starts) for x in ((counts[0][block.word] > 0).astype("i8"), alone[block.word], each))
     return pa.table(
         {
             "doc_id": pa.array(row["doc_id"], pa.int64()),
             "held_out": pa.array(row["held_out"], pa.bool_()),
-            "n_tokens": lengths,
+            "n_tokens": block.lengths,
             "n_known": known,
             "base_score": base,
             "score": score,
@@ -200,8 +208,8 @@ def score_texts(docs: DataFrame, block_chars: int = BLOCK_CHARS, priors: tuple[f
     docs = docs.select(F.col("doc_id").cast("long"), "text", F.coalesce("held_out", F.lit(True)).alias("held_out"))
     size = docs.agg(F.sum(F.length("text")).alias("n")).first().n or 0
     range_bits = min(24, (size // block_chars).bit_length())
-    blocks = land(docs.mapInArrow(lambda batches: _blocks(batches, range_bits, block_chars), BLOCKS), "ngram-blocks")
-    lists = blocks.where(F.col("level") != TEXTS).select("level", "range", "block", "keys", "counts")
+    blocks = land(docs.mapInArrow(lambda batches: _blocks(batches, block_chars), BLOCKS), "ngram-blocks")
+    lists = blocks.mapInArrow(lambda batches: _lists(batches, range_bits), LISTS)
     totals = land(lists.groupBy("level", "range").applyInArrow(_sum_range, TOTALS), "ngram-totals")
     seen = totals.where(F.col("level") == WORDS).agg(F.sum("tokens").alias("tokens"), F.sum("distinct").alias("distinct")).first()
     tokens, distinct = seen.tokens or 0, seen.distinct or 0
@@ -209,6 +217,5 @@ def score_texts(docs: DataFrame, block_chars: int = BLOCK_CHARS, priors: tuple[f
     def score(texts, found):
         return _score_block(texts, found, range_bits, tokens, distinct, priors)
 
-    texts = blocks.where(F.col("level") == TEXTS).select("block", "keys", "doc_id", "held_out", "lengths", "words")
-    scored = texts.groupBy("block").cogroup(totals.groupBy("block")).applyInArrow(score, SCORES)
+    scored = blocks.groupBy("block").cogroup(totals.groupBy("block")).applyInArrow(score, SCORES)
     return scored.select("doc_id", "held_out", "n_tokens", "n_known", F.lit(tokens).cast("long").alias("train_tokens"), "base_score", "score")
