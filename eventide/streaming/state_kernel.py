@@ -1,6 +1,6 @@
 """What the streaming jobs keep between micro-batches, run inside Python workers.
 
-This module imports only numpy, pandas and Spark's processor interface and is shipped to executors by value with
+This module imports only numpy, pandas, pyarrow and Spark's processor interface and is shipped to executors by value with
 the query that uses it, so executors need no copy of the package installed.  Times are microseconds; ``NO_TIME``
 stands for none.
 """
@@ -12,6 +12,8 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
 
@@ -23,6 +25,19 @@ NO_TIME = -(1 << 62)
 KEPT, LATE, REJECTED, POSITION, CLOSED, OPEN = "kept", "late", "rejected", "position", "closed", "open"
 # A total's row in the columns that describe a single record.
 NO_RECORD = {"partition": 0, "offset": 0, "value": None, "timestamp_us": NO_TIME, "reject_reason": None}
+# One record of a chunk as it is packed for a share.  ``met_us`` is the stream time it met inside its chunk.
+RECORD = pa.schema(
+    [
+        ("key", pa.string()),
+        ("offset", pa.int64()),
+        ("timestamp_us", pa.int64()),
+        ("business_value", pa.float32()),
+        ("reject_reason", pa.string()),
+        ("value", pa.string()),
+        ("met_us", pa.int64()),
+    ]
+)
+OUTPUT_ROWS = 100_000  # in a frame
 
 
 class StreamTime(StatefulProcessor):
@@ -49,91 +64,169 @@ class StreamTime(StatefulProcessor):
         yield frame.assign(prev_us=after[:-1], stream_us=after[1:], is_last=is_last)
 
 
+class FirstSight(StatefulProcessor):
+    """Passes each record of one slot of a log partition once: those at or before the slot's last offset are copies."""
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.position = handle.getValueState("position", "last_offset long")
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
+        frame = pd.concat(rows, ignore_index=True)
+        if self.position.exists():
+            frame = frame[frame["offset"] > self.position.get()[0]]
+        if len(frame):
+            self.position.update((int(frame["offset"].max()),))
+            yield frame.drop_duplicates("offset")
+
+
+def chunk_packer(window_us: int, shares: int, show_late: bool):
+    """A function that puts one chunk of a log partition in offset order and packs its records for their shares.
+
+    Copies inside the chunk are dropped.  Every share gets one row, also without records, so that it learns how far
+    the chunk reaches and the largest event time in it.
+    """
+
+    def pack(chunk):
+        _, firsts = np.unique(chunk["offset"].to_numpy(), return_index=True)
+        chunk = chunk.take(firsts)
+        accepted, at = pc.is_null(chunk["reject_reason"]).to_numpy(), chunk["timestamp_us"].to_numpy()
+        stream = np.maximum.accumulate(np.concatenate([[NO_TIME], np.where(accepted, at, NO_TIME)]))
+        chunk = chunk.append_column("met_us", pa.array(stream[:-1]))
+        needed = np.flatnonzero(~accepted | show_late | (at - at % window_us + window_us > stream[:-1]))
+        share = chunk["share"].to_numpy()[needed]
+        order = np.argsort(share, kind="stable")
+        records = chunk.select(RECORD.names).take(needed[order]).cast(RECORD).combine_chunks()
+        ends = np.searchsorted(share[order], np.arange(shares + 1))
+        batch = pa.RecordBatch.from_arrays([_whole(c) for c in records.columns], schema=RECORD)
+        packed = [batch.slice(a, b - a).serialize().to_pybytes() for a, b in zip(ends[:-1], ends[1:])]
+        return pa.table(
+            {
+                "share": pa.array(np.arange(shares), pa.int32()),
+                "partition": pa.array([chunk["partition"][0].as_py()] * shares, pa.int32()),
+                "last_offset": pa.array([chunk["offset"][-1].as_py()] * shares, pa.int64()),
+                "stream_us": pa.array([int(stream[-1])] * shares, pa.int64()),
+                "records": pa.array(packed, pa.binary()),
+            }
+        )
+
+    return pack
+
+
+def _whole(column: pa.ChunkedArray) -> pa.Array:
+    return column.chunk(0) if column.num_chunks else pa.array([], column.type)
+
+
+def _frames(table: pa.Table) -> Iterator[pd.DataFrame]:
+    for at in range(0, table.num_rows, OUTPUT_ROWS):
+        yield table.slice(at, OUTPUT_ROWS).to_pandas()
+
+
 class WindowTotals(StatefulProcessor):
     """Holds the open windows of one share of all keys and windows, and emits each total when its window closes.
 
-    Every share learns the position of every log partition.  Windows close by the smallest stream time of the partitions
+    Every share learns the position of every log partition, chunk by chunk, and judges by it which of its records are copies
+    or late.  Windows close by the smallest stream time of the partitions
     with accepted records, but none does while a partition of ``end_offsets`` without any has not been read to its
     end.  State holds open windows and positions only.  A record whose window this share has closed already (its
     partition was not known by then) is left out, so a total that is out never changes.
     """
 
-    totals_schema = "key string, window_us long, total_value double"
+    held = pa.schema([("key", pa.string()), ("window_us", pa.int64()), ("total_value", pa.float64())])
+    held_ddl = "key string, window_us long, total_value double"
 
-    def __init__(self, window_us: int, end_offsets: dict[int, int], show_open: bool):
-        self.window_us, self.end_offsets, self.show_open = window_us, end_offsets, show_open
+    def __init__(self, window_us: int, end_offsets: dict[int, int], show_open: bool, show_late: bool):
+        self.window_us, self.end_offsets, self.show_open, self.show_late = window_us, end_offsets, show_open, show_late
 
     def init(self, handle: StatefulProcessorHandle) -> None:
         self.positions = handle.getListState("positions", "partition int, last_offset long, stream_us long")
         self.closing = handle.getValueState("closing", "closing_us long")
-        self.windows = handle.getListState("windows", self.totals_schema)
+        self.windows = handle.getListState("windows", self.held_ddl)
 
-    def closing_time(self, news: pd.DataFrame) -> int:
-        """The time up to which windows are closed, given this batch's positions."""
-        known = {p: (last, stream) for p, last, stream in (self.positions.get() if self.positions.exists() else ())}
-        known |= {int(p): (int(last), int(us)) for p, last, us in zip(news["partition"], news["offset"], news["stream_us"])}
-        self.positions.put([(p, *at) for p, at in known.items()])
-        before = self.closing.get()[0] if self.closing.exists() else NO_TIME
+    def closing_time(self, known: dict[int, tuple[int, int]], before: int) -> int:
+        """The time up to which windows are closed, given the positions of all partitions."""
         for partition, end in self.end_offsets.items():
             last, stream = known.get(partition, (None, NO_TIME))
             if stream == NO_TIME and (last is None or last < end):
                 return before
         return max([before, min((us for _, us in known.values() if us != NO_TIME), default=NO_TIME)])
 
-    def merged(self, held: pd.DataFrame, kept: pd.DataFrame) -> pd.DataFrame:
-        """Held windows with the kept records of this batch."""
-        kept = kept.sort_values(["partition", "offset"])  # a repeated micro-batch then adds up to the same bits
-        new = kept[["key", "window_us"]].assign(total_value=kept["business_value"].astype("f8"))
-        rows = pd.concat([held, new]) if len(held) else new
-        return rows.groupby(["key", "window_us"], as_index=False, sort=False)["total_value"].sum()
+    def merged(self, rows: pa.Table) -> pa.Table:
+        """One row for each key and window.  Rows are added in their order, so a repeated micro-batch gives the same bits."""
+        sums = rows.group_by(["key", "window_us"], use_threads=False).aggregate([("total_value", "sum")])
+        return sums.select(["key", "window_us", "total_value_sum"]).rename_columns(self.held.names)
 
-    def totals(self, windows: pd.DataFrame) -> pd.DataFrame:
+    def totals(self, windows: pa.Table) -> pa.Table:
         """``key, window_us, total_value`` of the given windows."""
         return windows
 
+    def _judged(self, chunk, last: int, stream: int, before: int) -> tuple[pa.Table, pa.Table]:
+        """What a chunk's records add to the held windows, and the rejected and late ones."""
+        records = pa.Table.from_batches([pa.ipc.read_record_batch(pa.py_buffer(chunk.records), RECORD)])
+        at, met = records["timestamp_us"].to_numpy(), np.maximum(records["met_us"].to_numpy(), stream)
+        start = at - at % self.window_us
+        rejected = pc.is_valid(records["reject_reason"]).to_numpy()
+        is_new, in_time = records["offset"].to_numpy() > last, start + self.window_us > met
+        value = records["business_value"].cast(pa.float64())
+        rows = records.append_column("window_us", pa.array(start)).append_column("total_value", value)
+        rows = rows.append_column("partition", pa.array(np.full(len(at), chunk.partition), pa.int32()))
+        kept = rows.filter(pa.array(is_new & ~rejected & in_time & (start + self.window_us > before)))
+        rows = rows.append_column("stream_us", pa.array(met)).append_column("kind", pa.array(np.where(rejected, REJECTED, LATE)))
+        aside = rows.filter(pa.array(is_new & (rejected | (self.show_late & ~in_time))))
+        return self.merged(kept.select(self.held.names)), aside.drop_columns(["business_value", "met_us"])
+
     def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
-        kept, news = [], []
-        for frame in rows:
-            kind = frame["kind"]
-            kept.append(frame[kind == KEPT])
-            news.append(frame[kind == POSITION])
-            set_aside = frame[kind.isin([REJECTED, LATE])]
-            if len(set_aside):
-                yield set_aside.assign(total_value=set_aside["business_value"].astype("f8"))
-        kept, news = pd.concat(kept), pd.concat(news)
+        known = {p: (last, stream) for p, last, stream in (self.positions.get() if self.positions.exists() else ())}
         before = self.closing.get()[0] if self.closing.exists() else NO_TIME
-        closing = self.closing_time(news) if len(news) else before
-        names = [part.split()[0] for part in self.totals_schema.split(", ")]
-        held = pd.DataFrame(list(self.windows.get()) if self.windows.exists() else [], columns=names)
-        windows = self.merged(held, kept[kept["window_us"] + self.window_us > before])
-        is_closed = windows["window_us"] + self.window_us <= closing
-        still_open = windows[~is_closed]
-        if len(still_open):
-            self.windows.put(list(still_open[names].itertuples(index=False, name=None)))
-        elif len(held):
+        held = list(zip(*self.windows.get())) if self.windows.exists() else [()] * len(self.held)
+        parts, aside = [pa.table([pa.array(c, f.type) for c, f in zip(held, self.held)], schema=self.held)], []
+        chunks = [chunk for frame in rows for chunk in frame.itertuples(index=False)]
+        for chunk in sorted(chunks, key=lambda c: (c.partition, c.last_offset)):
+            last, stream = known.get(chunk.partition, (-1, NO_TIME))
+            for found, to in zip(self._judged(chunk, last, stream, before), (parts, aside)):
+                to.append(found)
+            known[int(chunk.partition)] = (max(last, int(chunk.last_offset)), max(stream, int(chunk.stream_us)))
+        self.positions.put([(p, *at) for p, at in known.items()])
+        yield from _frames(pa.concat_tables(aside))
+        windows, closing = self.merged(pa.concat_tables(parts)), self.closing_time(known, before)
+        is_closed = pc.less_equal(pc.add(windows["window_us"], self.window_us), closing)
+        still_open = windows.filter(pc.invert(is_closed))
+        if still_open.num_rows:
+            self.windows.put(list(zip(*(c.to_pylist() for c in still_open.columns))))
+        elif parts[0].num_rows:
             self.windows.clear()
         if closing != before:
             self.closing.update((int(closing),))
             yield pd.DataFrame({"kind": [POSITION], "key": [None], "window_us": [NO_TIME], "total_value": [0.0]}).assign(
                 stream_us=closing, **NO_RECORD
             )
-        for kind, part in ((CLOSED, windows[is_closed]), (OPEN, still_open if self.show_open else still_open[:0])):
-            if len(part):
-                yield self.totals(part).assign(kind=kind, stream_us=closing, **NO_RECORD)
+        for kind, part in ((CLOSED, windows.filter(is_closed)), (OPEN, still_open if self.show_open else still_open[:0])):
+            for frame in _frames(self.totals(part)):
+                yield frame.assign(kind=kind, stream_us=closing, **NO_RECORD)
 
 
 class OrderedWindowTotals(WindowTotals):
     """Totals by 32-bit addition in (partition, offset) order.  Partitions arrive interleaved, so a
     window's values are held until it closes."""
 
-    totals_schema = "key string, window_us long, partition int, offset long, business_value float"
-
-    def merged(self, held: pd.DataFrame, kept: pd.DataFrame) -> pd.DataFrame:
-        new = kept[["key", "window_us", "partition", "offset", "business_value"]]
-        return pd.concat([held, new], ignore_index=True) if len(held) else new.reset_index(drop=True)
-
-    def totals(self, windows: pd.DataFrame) -> pd.DataFrame:
-        rows = windows.sort_values(["key", "window_us", "partition", "offset"], ignore_index=True)
-        firsts = np.flatnonzero(~rows.duplicated(["key", "window_us"]))
-        sums = fold_kernel.segmented_float32_sums(rows["business_value"].to_numpy("f4"), firsts, np.float32(0))
-        return rows.loc[firsts, ["key", "window_us"]].assign(total_value=sums.astype("f8"))
+    held = pa.schema(
+        [
+            ("key", pa.string()),
+            ("window_us", pa.int64()),
+            ("partition", pa.int32()),
+            ("offset", pa.int64()),
+            ("business_value", pa.float32()),
+        ]
+    )
+    held_ddl = "key string, window_us long, partition int, offset long, business_value float"
+
+    def merged(self, rows: pa.Table) -> pa.Table:
+        return rows
+
+    def totals(self, windows: pa.Table) -> pa.Table:
+        if not windows.num_rows:
+            return pa.table([[], [], []], schema=WindowTotals.held)
+        rows = windows.sort_by([(c, "ascending") for c in ("key", "window_us", "partition", "offset")])
+        key, window = rows["key"].combine_chunks().dictionary_encode().indices.to_numpy(), rows["window_us"].to_numpy()
+        firsts = np.flatnonzero(np.concatenate([[True], (key[1:] != key[:-1]) | (window[1:] != window[:-1])]))
+        sums = fold_kernel.segmented_float32_sums(rows["business_value"].to_numpy(), firsts, np.float32(0))
+        return rows.select(["key", "window_us"]).take(firsts).append_column("total_value", pa.array(sums.astype("f8")))

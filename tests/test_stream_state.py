@@ -75,6 +75,22 @@ def test_held_and_emitted_totals_share_no_window_and_cover_every_record(spark, s
     assert emitted.count() == W.final_totals(spark, sf001).count()
 
 
+@pytest.mark.parametrize("in_order", [False, True])
+def test_totals_are_the_same_when_partitions_are_cut_into_chunks(spark, sf001, feed, tmp_path, monkeypatch, in_order):
+    monkeypatch.setattr(state, "CHUNK_SIZE", 1 << 6)
+    registry, work, log = tables.registry(spark, sf001), str(tmp_path / "work"), feed(2)
+    log.add(2)
+    # The second piece arrives again under a later name; its records are copies.
+    log.pieces.append(log.pieces[1])
+    log.add(1)
+    jobs.start_windowed_totals(log.stream(), registry, work, in_order=in_order).awaitTermination()
+    want = W.float32_window_totals(spark, sf001) if in_order else W.final_totals(spark, sf001)
+    want = {tuple(r)[:3]: r[3] for r in want.collect()}
+    found = jobs.read_results(spark, work).collect()
+    assert len(found) == len(want)
+    assert {tuple(r)[:3]: r[3] for r in found} == (want if in_order else pytest.approx(want))
+
+
 @pytest.mark.parametrize("pieces", [1, 3])
 def test_32_bit_totals_are_equal_to_the_bit(spark, sf001, feed, tmp_path, pieces):
     registry, work = tables.registry(spark, sf001), str(tmp_path / "work")
