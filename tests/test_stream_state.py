@@ -174,3 +174,14 @@ def test_corrections_count_late_records_in_any_split(spark, sf001, feed, tmp_pat
     found = corrections.read_revisions(spark, work).collect()
     assert len(found) == len(want) > len(kept)
     assert {(r.key, r.window_start, r.revision): (r.late_hour, r.late_records, r.total_value) for r in found} == want
+
+
+def test_copies_that_arrive_later_count_once_in_a_partition_read_side_by_side(spark, sf001, feed, tmp_path, monkeypatch):
+    monkeypatch.setattr(state, "SLOTS", 3)
+    log, work = feed(2), str(tmp_path / "report")
+    log.pieces.append(log.pieces[1])
+    log.add(3)
+    monitor.start_batch_report(log.stream(), tables.registry(spark, sf001), work).awaitTermination()
+    found = spark.read.schema(monitor.REPORT_DDL).parquet(f"{work}/report")
+    records = tables.log_records(spark, sf001).select("partition", "offset").distinct()
+    assert found.agg(F.sum("record_count")).first()[0] == records.count()
