@@ -22,11 +22,10 @@ def closed_before(records: DataFrame, registry: DataFrame, commits: DataFrame):
     Null while a partition had neither given an accepted record nor been read to its end.
     """
     seen = F.coalesce(F.col("offset") < F.col("committed_offset"), F.lit(False))
-    rows = classify_records(records, registry).join(commits, "partition", "left")
-    partitions = rows.groupBy("partition").agg(
-        F.max(F.when(seen & F.col("reject_reason").isNull(), F.col("event_time"))).alias("stream_time"),
-        F.max(~seen).alias("has_more"),
-    )
+    rows = records.join(commits, "partition", "left").withColumn("seen", seen)
+    accepted = classify_records(rows.where("seen"), registry).where(F.col("reject_reason").isNull())
+    stream_times = accepted.groupBy("partition").agg(F.max("event_time").alias("stream_time"))
+    partitions = rows.groupBy("partition").agg(F.max(~F.col("seen")).alias("has_more")).join(stream_times, "partition", "left")
     waiting = F.max(F.col("stream_time").isNull() & F.col("has_more"))
     return partitions.agg(F.when(~waiting, F.min("stream_time"))).first()[0]
 
