@@ -25,16 +25,32 @@ NO_TIME = -(1 << 62)
 KEPT, LATE, REJECTED, POSITION, CLOSED, OPEN = "kept", "late", "rejected", "position", "closed", "open"
 # A total's row in the columns that describe a single record.
 NO_RECORD = {"partition": 0, "offset": 0, "value": None, "timestamp_us": NO_TIME, "reject_reason": None}
-# One record of a chunk as it is packed for a share.  ``met_us`` is the stream time it met inside its chunk.
-RECORD = pa.schema(
+# A chunk's accepted records as they are packed for a share: one row for each key and window, its records in lists.  ``back`` counts
+# from a record to the chunk's last offset; ``is_late`` tells records that were late by their own chunk already.
+RECORDS = [
+    ("key", pa.string()),
+    ("window_us", pa.int64()),
+    ("is_late", pa.bool_()),
+    ("back", pa.list_(pa.int32())),
+    ("business_value", pa.list_(pa.float32())),
+]
+# What late records need besides.  ``met_us`` is the stream time a record met inside its chunk.
+LATE_RECORDS = [("timestamp_us", pa.list_(pa.int64())), ("met_us", pa.list_(pa.int64()))]
+REJECTS = pa.schema(
+    [("key", pa.string()), ("offset", pa.int64()), ("timestamp_us", pa.int64()), ("reject_reason", pa.string()), ("value", pa.string())]
+)
+OUTCOMES = pa.schema(
     [
+        ("kind", pa.string()),
         ("key", pa.string()),
+        ("window_us", pa.int64()),
+        ("partition", pa.int32()),
         ("offset", pa.int64()),
+        ("value", pa.string()),
         ("timestamp_us", pa.int64()),
-        ("business_value", pa.float32()),
         ("reject_reason", pa.string()),
-        ("value", pa.string()),
-        ("met_us", pa.int64()),
+        ("stream_us", pa.int64()),
+        ("total_value", pa.float64()),
     ]
 )
 OUTPUT_ROWS = 100_000  # in a frame
@@ -79,41 +95,80 @@ class FirstSight(StatefulProcessor):
             yield frame.drop_duplicates("offset")
 
 
+def _records_schema(show_late: bool) -> pa.Schema:
+    return pa.schema(RECORDS + LATE_RECORDS * show_late)
+
+
+def _packed(rows: pa.Table, share: np.ndarray, shares: int) -> list[bytes | None]:
+    """The rows of each share, in bytes; ``share`` ascends."""
+    ends = np.searchsorted(share, np.arange(shares + 1))
+    batch = pa.RecordBatch.from_arrays([_whole(c) for c in rows.columns], schema=rows.schema)
+    return [batch.slice(a, b - a).serialize().to_pybytes() if a < b else None for a, b in zip(ends[:-1], ends[1:])]
+
+
+def _unpacked(packed: bytes, schema: pa.Schema) -> pa.RecordBatch:
+    return pa.ipc.read_record_batch(pa.py_buffer(packed), schema)
+
+
+def _whole(column: pa.ChunkedArray) -> pa.Array:
+    return pa.concat_arrays(column.chunks) if column.num_chunks else pa.array([], column.type)
+
+
 def chunk_packer(window_us: int, shares: int, show_late: bool):
     """A function that puts one chunk of a log partition in offset order and packs its records for their shares.
 
     Copies inside the chunk are dropped.  Every share gets one row, also without records, so that it learns how far
     the chunk reaches and the largest event time in it.
     """
+    schema = _records_schema(show_late)
 
     def pack(chunk):
         _, firsts = np.unique(chunk["offset"].to_numpy(), return_index=True)
         chunk = chunk.take(firsts)
         accepted, at = pc.is_null(chunk["reject_reason"]).to_numpy(), chunk["timestamp_us"].to_numpy()
         stream = np.maximum.accumulate(np.concatenate([[NO_TIME], np.where(accepted, at, NO_TIME)]))
-        chunk = chunk.append_column("met_us", pa.array(stream[:-1]))
-        needed = np.flatnonzero(~accepted | show_late | (at - at % window_us + window_us > stream[:-1]))
-        share = chunk["share"].to_numpy()[needed]
-        order = np.argsort(share, kind="stable")
-        records = chunk.select(RECORD.names).take(needed[order]).cast(RECORD).combine_chunks()
-        ends = np.searchsorted(share[order], np.arange(shares + 1))
-        batch = pa.RecordBatch.from_arrays([_whole(c) for c in records.columns], schema=RECORD)
-        packed = [batch.slice(a, b - a).serialize().to_pybytes() for a, b in zip(ends[:-1], ends[1:])]
+        share, window = chunk["share"].to_numpy(), at - at % window_us
+        is_late = window + window_us <= stream[:-1]
+
+        rejected = np.flatnonzero(~accepted)
+        rejected = rejected[np.argsort(share[rejected], kind="stable")]
+        rejects = chunk.select(REJECTS.names).take(rejected).cast(REJECTS)
+
+        # Sorting is stable, so each list keeps the order of offsets.
+        key = _whole(chunk["key"]).dictionary_encode().indices.fill_null(-1).to_numpy()
+        rows = np.flatnonzero(accepted & (show_late | ~is_late))
+        rows = rows[np.lexsort((is_late[rows], window[rows], key[rows], share[rows]))]
+        same = [column[rows[1:]] == column[rows[:-1]] for column in (share, key, window, is_late)]
+        starts = np.flatnonzero(np.concatenate([[True], ~np.logical_and.reduce(same)])) if len(rows) else rows
+        ends, first = pa.array(np.append(starts, len(rows)), pa.int32()), rows[starts]
+        offset = chunk["offset"].to_numpy()
+        lists = {
+            "back": (offset[-1] - offset).astype("i4"),
+            "business_value": chunk["business_value"].to_numpy(),
+            "timestamp_us": at,
+            "met_us": stream[:-1],
+        }
+        columns = [chunk["key"].take(first), window[first], is_late[first]]
+        columns += [pa.ListArray.from_arrays(ends, pa.array(lists[name][rows])) for name in schema.names[3:]]
         return pa.table(
             {
                 "share": pa.array(np.arange(shares), pa.int32()),
                 "partition": pa.array([chunk["partition"][0].as_py()] * shares, pa.int32()),
-                "last_offset": pa.array([chunk["offset"][-1].as_py()] * shares, pa.int64()),
+                "last_offset": pa.array([int(offset[-1])] * shares, pa.int64()),
                 "stream_us": pa.array([int(stream[-1])] * shares, pa.int64()),
-                "records": pa.array(packed, pa.binary()),
+                "records": pa.array(_packed(pa.table(columns, schema=schema), share[first], shares), pa.binary()),
+                "rejects": pa.array(_packed(rejects, share[rejected], shares), pa.binary()),
             }
         )
 
     return pack
 
 
-def _whole(column: pa.ChunkedArray) -> pa.Array:
-    return column.chunk(0) if column.num_chunks else pa.array([], column.type)
+def _outcomes(kind: str, count: int, **columns) -> pa.Table:
+    """Rows about single records; columns that are not given hold no time, no text or zero."""
+    absent = {"kind": kind, "value": None, "reject_reason": None, "window_us": NO_TIME, "stream_us": NO_TIME, "total_value": 0.0}
+    filled = [columns[f.name] if f.name in columns else pa.repeat(pa.scalar(absent[f.name], f.type), count) for f in OUTCOMES]
+    return pa.table(filled, schema=OUTCOMES)
 
 
 def _frames(table: pa.Table) -> Iterator[pd.DataFrame]:
@@ -159,20 +214,41 @@ class WindowTotals(StatefulProcessor):
         """``key, window_us, total_value`` of the given windows."""
         return windows
 
+    def added(self, groups: pa.RecordBatch, group: np.ndarray, records: dict[str, np.ndarray]) -> pa.Table:
+        """What kept records of one chunk add to the held windows; ``group`` is each record's row in ``groups``."""
+        some = np.flatnonzero(np.bincount(group, minlength=groups.num_rows))
+        sums = np.bincount(group, records["business_value"], groups.num_rows)[some]
+        return pa.table([groups["key"].take(pa.array(some)), groups["window_us"].take(pa.array(some)), sums], schema=self.held)
+
     def _judged(self, chunk, last: int, stream: int, before: int) -> tuple[pa.Table, pa.Table]:
-        """What a chunk's records add to the held windows, and the rejected and late ones."""
-        records = pa.Table.from_batches([pa.ipc.read_record_batch(pa.py_buffer(chunk.records), RECORD)])
-        at, met = records["timestamp_us"].to_numpy(), np.maximum(records["met_us"].to_numpy(), stream)
-        start = at - at % self.window_us
-        rejected = pc.is_valid(records["reject_reason"]).to_numpy()
-        is_new, in_time = records["offset"].to_numpy() > last, start + self.window_us > met
-        value = records["business_value"].cast(pa.float64())
-        rows = records.append_column("window_us", pa.array(start)).append_column("total_value", value)
-        rows = rows.append_column("partition", pa.array(np.full(len(at), chunk.partition), pa.int32()))
-        kept = rows.filter(pa.array(is_new & ~rejected & in_time & (start + self.window_us > before)))
-        rows = rows.append_column("stream_us", pa.array(met)).append_column("kind", pa.array(np.where(rejected, REJECTED, LATE)))
-        aside = rows.filter(pa.array(is_new & (rejected | (self.show_late & ~in_time))))
-        return self.merged(kept.select(self.held.names)), aside.drop_columns(["business_value", "met_us"])
+        """What a chunk's records add to the held windows, and the late ones."""
+        groups = _unpacked(chunk.records, _records_schema(self.show_late))
+        group = np.repeat(np.arange(groups.num_rows), groups["back"].value_lengths().to_numpy())
+        records = {name: groups[name].flatten().to_numpy() for name in groups.schema.names[3:]}
+        records["offset"] = chunk.last_offset - records.pop("back").astype("i8")
+        records["partition"] = np.full(len(group), chunk.partition, "i4")
+        end = groups["window_us"].to_numpy() + self.window_us
+        is_late = groups["is_late"].to_numpy(zero_copy_only=False) | (end <= stream)
+
+        def those(wanted: np.ndarray):
+            chosen = np.flatnonzero(wanted[group] & (records["offset"] > last))
+            return group[chosen], {name: column[chosen] for name, column in records.items()}
+
+        kept = self.added(groups, *those(~is_late & (end > before)))
+        if not self.show_late:
+            return kept, OUTCOMES.empty_table()
+        group, late = those(is_late)
+        late["stream_us"] = np.maximum(late.pop("met_us"), stream)
+        late["total_value"] = late.pop("business_value").astype("f8")
+        late |= {name: groups[name].take(pa.array(group)) for name in ("key", "window_us")}
+        return kept, _outcomes(LATE, len(group), **late)
+
+    def _rejected(self, chunk, last: int) -> pa.Table:
+        """A chunk's rejected records that are no copies."""
+        rows = pa.Table.from_batches([_unpacked(chunk.rejects, REJECTS)])
+        rows = rows.filter(pc.greater(rows["offset"], last))
+        columns = dict(zip(rows.column_names, rows.columns))
+        return _outcomes(REJECTED, rows.num_rows, partition=np.full(rows.num_rows, chunk.partition, "i4"), **columns)
 
     def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
         known = {p: (last, stream) for p, last, stream in (self.positions.get() if self.positions.exists() else ())}
@@ -180,13 +256,21 @@ class WindowTotals(StatefulProcessor):
         held = list(zip(*self.windows.get())) if self.windows.exists() else [()] * len(self.held)
         parts, aside = [pa.table([pa.array(c, f.type) for c, f in zip(held, self.held)], schema=self.held)], []
         chunks = [chunk for frame in rows for chunk in frame.itertuples(index=False)]
-        for chunk in sorted(chunks, key=lambda c: (c.partition, c.last_offset)):
+        chunks.sort(key=lambda c: (c.partition, c.last_offset), reverse=True)
+        while chunks:
+            chunk = chunks.pop()
             last, stream = known.get(chunk.partition, (-1, NO_TIME))
-            for found, to in zip(self._judged(chunk, last, stream, before), (parts, aside)):
-                to.append(found)
+            if chunk.records:
+                kept, late = self._judged(chunk, last, stream, before)
+                parts.append(kept)
+                aside.append(late)
+            if chunk.rejects:
+                aside.append(self._rejected(chunk, last))
+            if not chunks or sum(map(len, aside)) >= OUTPUT_ROWS:
+                yield from _frames(pa.concat_tables([OUTCOMES.empty_table(), *aside]))
+                aside = []
             known[int(chunk.partition)] = (max(last, int(chunk.last_offset)), max(stream, int(chunk.stream_us)))
         self.positions.put([(p, *at) for p, at in known.items()])
-        yield from _frames(pa.concat_tables(aside))
         windows, closing = self.merged(pa.concat_tables(parts)), self.closing_time(known, before)
         is_closed = pc.less_equal(pc.add(windows["window_us"], self.window_us), closing)
         still_open = windows.filter(pc.invert(is_closed))
@@ -219,6 +303,10 @@ class OrderedWindowTotals(WindowTotals):
     )
     held_ddl = "key string, window_us long, partition int, offset long, business_value float"
 
+    def added(self, groups: pa.RecordBatch, group: np.ndarray, records: dict[str, np.ndarray]) -> pa.Table:
+        rows = [groups[name].take(pa.array(group)) for name in ("key", "window_us")]
+        return pa.table(rows + [records[name] for name in self.held.names[2:]], schema=self.held)
+
     def merged(self, rows: pa.Table) -> pa.Table:
         return rows
 

@@ -4,6 +4,9 @@ query goes on where it was."""
 import datetime as dt
 import os
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
@@ -15,7 +18,7 @@ from eventide.plans.publishing import generate_messages_table, synthetic_records
 from eventide.plans.replay import LAND_NONE, replay
 from eventide.sources import tables
 from eventide.sources.log import read_log, read_log_stream
-from eventide.streaming import corrections, jobs, live, monitor, resume, state
+from eventide.streaming import corrections, jobs, live, monitor, resume, state, state_kernel
 
 
 @pytest.fixture()
@@ -185,3 +188,27 @@ def test_copies_that_arrive_later_count_once_in_a_partition_read_side_by_side(sp
     found = spark.read.schema(monitor.REPORT_DDL).parquet(f"{work}/report")
     records = tables.log_records(spark, sf001).select("partition", "offset").distinct()
     assert found.agg(F.sum("record_count")).first()[0] == records.count()
+
+
+def test_a_chunk_is_packed_in_few_bytes_a_record():
+    count = 1 << 14
+    offsets = np.arange(count)
+    chunk = pa.table(
+        {
+            "partition": pa.array(np.zeros(count), pa.int32()),
+            "offset": offsets,
+            "key": ["TYPE1", "TYPE2"] * (count // 2),
+            "timestamp_us": offsets * 1000,
+            "business_value": pa.array(offsets % 7, pa.float32()),
+            "reject_reason": pa.nulls(count, pa.string()),
+            "value": pa.nulls(count, pa.string()),
+            "share": pa.array(offsets % 2, pa.int32()),
+        }
+    )
+    packed = state_kernel.chunk_packer(5_000_000, 2, False)(chunk)
+    assert sum(len(records.as_py()) for records in packed["records"]) < 12 * count
+    # The chunk arrives once more after its first half was read: only the other half counts.
+    totals = state_kernel.WindowTotals(5_000_000, {}, False, False)
+    for last, want in ((-1, offsets), (count // 2 - 1, offsets[count // 2 :])):
+        added = [totals._judged(rows, last, state_kernel.NO_TIME, state_kernel.NO_TIME)[0] for rows in packed.to_pandas().itertuples()]
+        assert sum(pc.sum(rows["total_value"]).as_py() for rows in added) == (want % 7).sum()
