@@ -1,7 +1,9 @@
 """Decoding and validation: each payload case gets the right outcome."""
 
 import pytest
+from pyspark.sql import functions as F
 
+from eventide.functions import json_codec as J
 from eventide.operators.validate import classify_records
 from rows import VALID, payload, records_df, registry_df
 
@@ -83,3 +85,28 @@ def test_unicode_names_and_escapes(spark):
     df = classify_records(records_df(spark, [("TYPE1", raw, 0, 0, 0), ("TYPE1", esc, 0, 0, 1)]), registry_df(spark))
     got = {r.offset: r.generator_name for r in df.collect()}
     assert got == {0: "Générateur 104", 1: "生成器 105"}
+
+
+def test_plain_envelopes_are_read_without_a_document_and_give_the_same(spark):
+    def envelope(*fields, gap=""):
+        return '{"messageData":' + gap + "{" + f",{gap}".join(f'"{name}":{gap}{value}' for name, value in fields) + "}}"
+
+    name, kind = ("generatorName", '"生成器 1"'), ("messageType", '"TYPE1"')
+    numbers = ["3.6363955", "-0", "-0.0", "16777217", "16777217.0000000001", "999999999999999999", "0.30000001192092896", "-7.25"]
+    plain = [envelope(("businessValue", n), kind, name, gap=" " * (i % 2)) for i, n in enumerate(numbers)]
+    plain += [envelope(("generatorName", '""'), ("businessValue", "1"), ("messageType", '"other"'))]
+    value = ("businessValue", "1")
+    others = [envelope(kind, kind, value), envelope(name, name, value), envelope(name, value, value), envelope(name, kind)]
+    others += [envelope(name, kind, ("businessValue", n)) for n in ("01", "1.", "1e2", "null", '"1"')]
+    others += [envelope(("generatorName", r'"a\"b"'), kind, value), envelope(name, kind, value)[:-1], '"a"\n"TYPE1"\n3']
+    texts = plain + others
+    df = records_df(spark, [("k", text, 0, 0, i) for i, text in enumerate(texts)])
+    read = J.plain_fields(F.col("value"), J.written_fields(F.col("value"))).isNotNull()
+    assert [r[0] for r in df.orderBy("offset").select(read).collect()] == [True] * len(plain) + [False] * len(others)
+    # With a space in front, the same text is parsed as a document.
+    columns = ["offset", "reject_reason", "generator_name", "message_type", F.hex(F.col("business_value").cast("string"))]
+    found, parsed = (
+        classify_records(rows, registry_df(spark)).orderBy("offset").select(*columns).collect()
+        for rows in (df, df.withColumn("value", F.concat(F.lit(" "), "value")))
+    )
+    assert found == parsed
