@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from eventide.functions.time import hour_start, window_end
 from eventide.schemas import DEFAULT_WINDOW
-from eventide.session import new_work_folder
+from eventide.session import in_small_splits, new_work_folder
 from eventide.sources import results as R
 from eventide.sources import tables
 from eventide.sources.files import rows_not_in
@@ -104,6 +104,7 @@ def read_revisions(spark: SparkSession, work_dir: str) -> DataFrame:
     return found.drop("run")
 
 
+@in_small_splits
 def late_corrections_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Closed totals of the log, followed by numbered corrections for late records."""
     work = new_work_folder(spark, "corrected-totals")

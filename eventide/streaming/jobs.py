@@ -25,7 +25,7 @@ from eventide.operators.validate import accepted_messages, classify_records
 from eventide.plans.landing import TypedMessageLanding
 from eventide.plans.publishing import outbox_outcomes, published_records
 from eventide.schemas import DEFAULT_WINDOW, OUTBOX_SCHEMA, REJECTED_SCHEMA, WINDOW_TOTAL_COLUMNS, WINDOW_TOTAL_SCHEMA
-from eventide.session import new_work_folder
+from eventide.session import in_small_splits, new_work_folder
 from eventide.sources import results as R
 from eventide.sources import tables
 from eventide.sources.files import path_exists, write_once
@@ -143,6 +143,7 @@ def _start_table_totals(spark: SparkSession, tables_dir: str, work: str, **outpu
     return start_windowed_totals(stream, types, work, end_offsets=log_end_offsets(spark, tables_dir), **outputs)
 
 
+@in_small_splits
 def streaming_windowed_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream the log, emit each closed 5-second total once; returns the
     results folder after the available input has been processed."""
@@ -152,6 +153,7 @@ def streaming_windowed_totals(spark: SparkSession, tables_dir: str) -> DataFrame
     return read_results(spark, work)
 
 
+@in_small_splits
 def held_window_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Totals that a job over the whole log still holds for open windows, looked up in its saved state."""
     work = new_work_folder(spark, "held-totals")
@@ -159,6 +161,7 @@ def held_window_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     return held_totals(spark, f"{work}/checkpoint")
 
 
+@in_small_splits
 def streaming_result_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream the log and write ``KEY = TOTAL`` lines as windows close."""
     work = new_work_folder(spark, "streaming-lines")
@@ -170,6 +173,7 @@ def streaming_result_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.text(path).select(F.col("value").alias("line"))
 
 
+@in_small_splits
 def upsert_running_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Keep a table of current totals per key and window, open ones
     included, updated as records stream in."""
@@ -208,6 +212,7 @@ def start_quarantine(records: DataFrame, registry: DataFrame, work_dir: str, tri
     return writer.trigger(**(trigger or {"availableNow": True})).start()
 
 
+@in_small_splits
 def streaming_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream rejected log records into a quarantine folder, each once."""
     work = new_work_folder(spark, "streaming-quarantine")
@@ -295,6 +300,7 @@ def _interval(window) -> str:
     return f"{duration_ms(window)} milliseconds"
 
 
+@in_small_splits
 def micro_batch_lateness_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Native-watermark windowed totals, appended to a Parquet folder by the
     file sink (exactly once through its checkpoint) and read back."""

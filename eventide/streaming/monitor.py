@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from eventide.schemas import REJECT_REASONS
-from eventide.session import new_work_folder
+from eventide.session import in_small_splits, new_work_folder
 from eventide.sources import results as R
 from eventide.sources import tables
 from eventide.streaming.jobs import log_stream, run_to_end, start_batches
@@ -41,6 +41,7 @@ def start_batch_report(records: DataFrame, registry: DataFrame, work_dir: str, t
         )
 
 
+@in_small_splits
 def stream_batch_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Accepted and rejected records of each micro-batch of the log, by reason."""
     work = new_work_folder(spark, "batch-report")

@@ -9,7 +9,7 @@ from eventide.operators.offsets import latest_commits
 from eventide.operators.validate import classify_records
 from eventide.plans.consumers import DEFAULT_GROUP
 from eventide.schemas import COMMITS_SCHEMA, DEFAULT_WINDOW
-from eventide.session import new_work_folder
+from eventide.session import in_small_splits, new_work_folder
 from eventide.sources import results as R
 from eventide.sources import tables
 from eventide.streaming import state
@@ -70,6 +70,7 @@ def resume_totals(
     reached.select(*COMMITS_SCHEMA.fieldNames()).write.mode("append").parquet(f"{work_dir}/commits")
 
 
+@in_small_splits
 def resume_totals_job(spark: SparkSession, tables_dir: str, group_id: str = DEFAULT_GROUP) -> DataFrame:
     """The closed totals that a consumer group still has to publish after a stop."""
     work = new_work_folder(spark, "resumed-totals")

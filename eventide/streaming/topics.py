@@ -12,7 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from eventide.functions.json_codec import decode_total, encode_total
 from eventide.schemas import DEFAULT_WINDOW
-from eventide.session import new_work_folder
+from eventide.session import in_small_splits, new_work_folder
 from eventide.sources import tables
 from eventide.sources.topics import Topics, header, headers
 from eventide.streaming.jobs import last_offsets, log_end_offsets, log_stream, run_to_end, start_stateful_batches
@@ -78,6 +78,7 @@ def start_topic_totals(
     return start_stateful_batches(outcomes, f"{work_dir}/checkpoint", handle, trigger or {"availableNow": True})
 
 
+@in_small_splits
 def topic_totals_job(
     spark: SparkSession,
     tables_dir: str,

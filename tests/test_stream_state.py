@@ -3,6 +3,7 @@ query goes on where it was."""
 
 import datetime as dt
 import os
+import shutil
 
 import numpy as np
 import pyarrow as pa
@@ -212,3 +213,22 @@ def test_a_chunk_is_packed_in_few_bytes_a_record():
     for last, want in ((-1, offsets), (count // 2 - 1, offsets[count // 2 :])):
         added = [totals._judged(rows, last, state_kernel.NO_TIME, state_kernel.NO_TIME)[0] for rows in packed.to_pandas().itertuples()]
         assert sum(pc.sum(rows["total_value"]).as_py() for rows in added) == (want % 7).sum()
+
+
+def test_a_log_is_read_in_several_splits_a_core(spark, sf001, tmp_path, monkeypatch):
+    cores, splits = spark.sparkContext.defaultParallelism, []
+    shutil.copy(f"{sf001}/message_types.parquet", tmp_path)
+    log, folder = pq.read_table(f"{sf001}/topic_records.parquet"), tmp_path / "topic_records.parquet"
+    folder.mkdir()
+    for i in range(12 * cores):
+        pq.write_table(log.slice(i, 1), folder / f"{i:04d}.parquet")
+
+    def start(records, registry, work, **_):
+        handler = lambda batch, _: splits.append(batch.rdd.getNumPartitions())
+        return jobs.start_batches(records, f"{work}/checkpoint", handler, {"availableNow": True})
+
+    monkeypatch.setattr(jobs, "start_windowed_totals", start)
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    jobs.streaming_windowed_totals(spark, str(tmp_path))
+    assert splits[0] >= 3 * cores
+    assert spark.conf.get("spark.sql.files.maxPartitionBytes") == before
