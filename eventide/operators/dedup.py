Find producer retries with a third of the shuffle (redelivered_records)

Symptom: redelivered_records wrote 614 MB and read 1008 MB of shuffle for a log of 0.05 GB.
Evidence: The log was searched for copies twice, once for each reader of the running count, and every record was sent three times with a 64-character digest.
Fix: Digests are 16 bytes, and both readers take the few copies found from one small shuffle, so the search runs once.
Effect: at 1 GB of input CPU 776 -> 452 s, shuffle 6.39 -> 2.59 GB, spill 0.00 -> 0.00 GB, read 0.49 -> 0.49 GB, longest task 11 -> 8 s, peak JVM execution memory of a task 537 -> 503 MB; at 6 GB of input CPU 3176 -> 2100 s, shuffle 38.58 -> 15.70 GB, spill 0.00 -> 0.00 GB, read 2.91 -> 2.91 GB, longest task 42 -> 14 s, peak JVM execution memory of a task 805 -> 805 MB; with hot keys, at 1 GB of input CPU 736 -> 464 s, shuffle 6.39 -> 2.59 GB, spill 0.00 -> 0.00 GB, read 0.49 -> 0.49 GB, longest task 9 -> 11 s, peak JVM execution memory of a task 537 -> 503 MB.

@@ -23,7 +23,9 @@ def copies_of_earlier_records(records: DataFrame) -> DataFrame:
     """
     # JSON leaves null fields out, so a null differs from every text.
     content = F.to_json(F.struct("key", "value", F.unix_micros("timestamp").alias("at")))
-    records = records.select("partition", "offset", F.sha2(content, 256).alias("digest"))
+    # 128 bits tell records apart at any size of log, and every record is sent with them twice.
+    digest = F.unhex(F.substring(F.sha2(content, 256), 1, 32))
+    records = records.select("partition", "offset", digest.alias("digest"))
     renamed = {k: f"_copy_{k}" for k in COPY_KEYS}
     groups = (
         records.groupBy(*COPY_KEYS)
@@ -33,10 +35,12 @@ def copies_of_earlier_records(records: DataFrame) -> DataFrame:
     )
     cond = [F.col(k).eqNullSafe(F.col(r)) for k, r in renamed.items()]
     members = records.join(groups, cond, "inner").select(*COPY_KEYS, "offset", "first_offset")
-    members = members.withColumn("_one", F.lit(1))
+    # The running count reads its input twice.  Both readings take the few members from this shuffle, so the log is
+    # searched once; for that they need the same columns, hence the first offset among the group's keys.
+    members = members.repartition("partition", "offset").withColumn("_one", F.lit(1))
     ranked = running_aggregate(
         members,
-        COPY_KEYS,
+        [*COPY_KEYS, "first_offset"],
         "offset",
         "_one",
         "sum",
