Shuffle the log once when correcting totals for retries (retry_corrections)

Symptom: retry_corrections wrote 1150 MB and read 1376 MB of shuffle for a log of 0.05 GB.
Evidence: The join with the retries put a null check on one of their two readers of the log, so Spark did not see that both needed the same shuffles and ran them for each.
Fix: The join lets nulls match, which adds no check; window ends are worked out after the totals instead of being sent with every record.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1270 -> 952 s, shuffle 10.59 -> 3.68 GB, spill 0.00 -> 0.00 GB, read 2.34 -> 1.85 GB, longest task 22 -> 29 s, peak JVM execution memory of a task 537 -> 503 MB; at 6 GB of input CPU 5924 -> 3983 s, shuffle 64.18 -> 22.30 GB, spill 0.00 -> 0.00 GB, read 13.98 -> 11.08 GB, longest task 37 -> 43 s, peak JVM execution memory of a task 805 -> 805 MB; with hot keys, at 1 GB of input CPU 1586 -> 861 s, shuffle 10.59 -> 3.68 GB, spill 0.00 -> 0.00 GB, read 2.34 -> 1.85 GB, longest task 29 -> 23 s, peak JVM execution memory of a task 537 -> 503 MB.

@@ -121,13 +121,19 @@ def totals_rollup_job(spark: SparkSession, log: LogSource, out_dir: str | None =
 def retry_corrections(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Closed 5-second totals that count a producer's retries again, with the total without them."""
     retries = copies_of_earlier_records(read_records(spark, tables_dir)).select("partition", "offset", "first_offset")
-    kept = log_replay(spark, tables_dir).closed_kept().join(retries, ["partition", "offset"], "left")
+    rp = log_replay(spark, tables_dir)
+    # An equality that lets nulls match adds no null check to the retries.  With one, their two readers of the log
+    # would differ, and Spark would shuffle it for each.
+    same_record = [F.col(f"kept.{c}").eqNullSafe(F.col(f"retry.{c}")) for c in ("partition", "offset")]
+    kept = rp.closed_kept().drop("window_end").alias("kept").join(retries.alias("retry"), same_record, "left")
     value, first = F.col("business_value").cast("double"), F.col("first_offset")
-    totals = kept.groupBy("key", "window_start", "window_end").agg(
+    totals = kept.groupBy("key", "window_start").agg(
         F.sum(value).alias("total_value"),
         F.count(first).alias("retry_count"),
         F.sum(F.when(first.isNull(), value)).alias("corrected_total"),
     )
+    end = window_end(F.col("window_start"), rp.window).alias("window_end")
+    totals = totals.select("key", "window_start", end, "total_value", "retry_count", "corrected_total")
     return totals.where("retry_count > 0")
 
 

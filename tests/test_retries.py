@@ -63,3 +63,8 @@ def test_repeated_rows_are_no_retries(spark, tables_dir):
 def test_records_meet_their_copies_in_one_join(spark, tables_dir, planned_as_written):
     # The second join adds up chunks of the few copies.
     assert plan(redelivered_records(spark, tables_dir)).count("SortMergeJoin") == 2
+
+
+def test_corrections_shuffle_the_log_for_retries_once(spark, tables_dir, planned_as_written):
+    text = plan(retry_corrections(spark, tables_dir))
+    assert text.count("ReadSchema: struct<key:string,value:string,") == 1
