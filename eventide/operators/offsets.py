Rank few waiting times instead of all when measuring commit latency (partition_commit_lag)

Symptom: partition_commit_lag wrote 309 MB and read 477 MB of shuffle for a log of 0.05 GB.
Evidence: Nearly every record has its own waiting time for each group; all of them were shuffled twice to be counted and twice more to find the 95% point, and the log was joined with the commits for each.
Fix: Waiting times are counted in steps of a second first, kept as a small table; only those of the step that holds the 95% point are ranked. One shuffle and sort removes repeated rows and serves the join with the commits.
Effect: at 1 GB of input CPU 1278 -> 281 s, shuffle 3.33 -> 0.58 GB, spill 0.00 -> 0.00 GB, read 0.39 -> 0.46 GB, longest task 24 -> 6 s, peak JVM execution memory of a task 738 -> 239 MB; at 6 GB of input CPU 5918 -> 802 s, shuffle 15.26 -> 3.63 GB, spill 6.25 -> 0.00 GB, read 2.35 -> 2.73 GB, longest task 72 -> 14 s, peak JVM execution memory of a task 1388 -> 671 MB; with hot keys, at 1 GB of input CPU 1078 -> 322 s, shuffle 3.33 -> 0.58 GB, spill 0.00 -> 0.00 GB, read 0.39 -> 0.46 GB, longest task 22 -> 7 s, peak JVM execution memory of a task 738 -> 239 MB.

@@ -7,11 +7,17 @@ from pyspark.sql import functions as F
 
 from eventide.functions.time import millis_between
 from eventide.operators.joins import broadcast_if_small
-from eventide.operators.prefix import DEFAULT_CHUNK_SIZE, chunk_of, running_aggregate
+from eventide.operators.prefix import chunk_of, running_aggregate
+from eventide.session import new_work_folder
 
 # Latest commits hold one row per group and partition; broadcast below this.
 COMMITS_BROADCAST_ROWS = 1_000_000
 
+# Offsets per chunk in which records meet the commits that cover them.
+LATENCY_CHUNK_SIZE = 1 << 14
+# Waiting times are counted in steps of about a second.
+LATENCY_STEP_MS = 1 << 10
+
 
 def distinct_commits(commits: DataFrame) -> DataFrame:
     """Repeated commit rows count once."""
@@ -107,59 +113,104 @@ def consumer_lag(record_offsets: DataFrame, commits: DataFrame) -> DataFrame:
     )
 
 
-def commit_latency(records: DataFrame, commits: DataFrame, chunk_size: int = DEFAULT_CHUNK_SIZE) -> DataFrame:
+def commit_latency(records: DataFrame, commits: DataFrame, chunk_size: int = LATENCY_CHUNK_SIZE) -> DataFrame:
     """Per consumer group and log partition: how long records waited from their timestamp until the group's
     first commit past them, on average, for 95% of them and at most, in milliseconds.
 
-    ``records`` holds one row per distinct ``partition, offset, timestamp``; those with a null timestamp or one
-    before 1970 are left out.  A commit that moves a group further than ever before is the first to cover the
+    ``records`` holds ``partition, offset, timestamp``; repeated rows are one record, and those with a null timestamp
+    or one before 1970 are left out.  A commit that moves a group further than ever before is the first to cover the
     offsets in between.  These stretches are cut at chunks of offsets, so records find them by an equality join.
+
+    Records are never sent for ranking.  They are counted in steps of waiting time first; this small table tells in
+    which step the 95% are reached, and only the waiting times of that step are looked at one by one.
     """
-    usable = F.unix_micros("timestamp") >= 0
-    partitions = records.groupBy("partition").agg(
-        F.count_if(usable).alias("records"), (F.max("offset") + 1).alias("end_offset")
-    )
+    ends = records.groupBy("partition").agg(F.min("offset").alias("first_offset"), (F.max("offset") + 1).alias("end_offset"))
     by_time = Window.partitionBy("group_id", "partition").orderBy("committed_at", "committed_offset")
     before = F.max("committed_offset").over(by_time.rowsBetween(Window.unboundedPreceding, -1))
-    stretches = (
+    covered = (
         distinct_commits(commits)
-        .withColumn("from_offset", F.coalesce(before, F.lit(0)))
-        .join(partitions.select("partition", "end_offset"), "partition")
+        .withColumn("reached_offset", F.coalesce(before, F.lit(0)))
+        .join(ends, "partition")
+        .withColumn("from_offset", F.greatest("reached_offset", "first_offset"))
         .withColumn("to_offset", F.least("committed_offset", "end_offset"))
         .where("from_offset < to_offset")
-        .withColumn("chunk", F.explode(F.sequence(*(chunk_of(F.col(c), chunk_size) for c in ("from_offset", "to_offset")))))
-        .select("group_id", "partition", "chunk", "from_offset", "to_offset", "committed_at")
-    )
-    latency = millis_between(F.col("committed_at"), F.col("timestamp")).alias("latency_ms")
-    counts = (
-        records.where(usable)
-        .withColumn("chunk", chunk_of(F.col("offset"), chunk_size))
-        .join(stretches, ["partition", "chunk"])
-        .where("offset >= from_offset AND offset < to_offset")
-        .groupBy("group_id", "partition", latency)
-        .agg(F.count(F.lit(1)).alias("n"))
+        .select("group_id", "partition", "from_offset", "to_offset", "committed_at")
+    )
+    # The whole partition is one more stretch, of no group and no commit, in which all its records are counted.
+    whole = ends.selectExpr(
+        "CAST(NULL AS STRING) AS group_id",
+        "partition",
+        "first_offset AS from_offset",
+        "end_offset AS to_offset",
+        "CAST(NULL AS TIMESTAMP) AS committed_at",
+    )
+    # One shuffle and sort removes repeated rows and brings records to the stretches of their chunk.  A hash table of
+    # the rows would take more memory in each task.
+    in_chunk = Window.partitionBy("partition", "chunk").orderBy("offset", "timestamp")
+    placed = (
+        records.where(F.unix_micros("timestamp") >= 0)
+        .select("partition", "offset", "timestamp", chunk_of(F.col("offset"), chunk_size).alias("chunk"))
+        .repartition("partition", "chunk")
+        .select("*", F.lag("offset").over(in_chunk).alias("last_offset"), F.lag("timestamp").over(in_chunk).alias("last_time"))
+        .where("last_offset IS NULL OR last_offset != offset OR last_time != timestamp")
+        .drop("last_offset", "last_time")
     )
+
+    def waits(stretches: DataFrame) -> DataFrame:
+        chunks = F.sequence(*(chunk_of(F.col(c), chunk_size) for c in ("from_offset", "to_offset")))
+        return (
+            placed.join(stretches.withColumn("chunk", F.explode(chunks)), ["partition", "chunk"])
+            .where("offset >= from_offset AND offset < to_offset")
+            .withColumn("latency_ms", millis_between(F.col("committed_at"), F.col("timestamp")))
+            .withColumn("step", chunk_of(F.col("latency_ms"), LATENCY_STEP_MS))
+        )
+
     pair = ["group_id", "partition"]
-    totals = counts.groupBy(*pair).agg(
+    steps = waits(covered.unionByName(whole)).groupBy(*pair, "step").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("latency_ms").alias("waited_ms"), F.max("latency_ms").alias("most_ms")
+    )
+    # Kept as a table, since what follows reads it several times.
+    folder = new_work_folder(records.sparkSession, "latency-steps")
+    steps.write.parquet(folder)
+    steps = records.sparkSession.read.schema(steps.schema).parquet(folder)
+    counted = steps.where("group_id IS NULL AND step IS NULL").select("partition", F.col("n").alias("records"))
+    steps = steps.where("group_id IS NOT NULL")
+    totals = steps.groupBy(*pair).agg(
         F.sum("n").alias("committed_records"),
-        (F.sum(F.col("latency_ms") * F.col("n")) / F.sum("n")).alias("avg_latency_ms"),
-        F.max("latency_ms").alias("max_latency_ms"),
+        (F.sum("waited_ms") / F.sum("n")).alias("avg_latency_ms"),
+        F.max("most_ms").alias("max_latency_ms"),
+    )
+    enough = F.col("reached") * 100 >= F.col("committed_records") * 95
+    reached = running_aggregate(steps.select(*pair, "step", "n"), pair, "step", "n", "sum", "reached", include_current=True)
+    last_steps = (
+        reached.join(totals, pair)
+        .where(enough)
+        .groupBy(*pair, "committed_records")
+        .agg(F.min("step").alias("last_step"), F.min(F.col("reached") - F.col("n")).alias("earlier"))
+    )
+    so_far = F.sum("n").over(Window.partitionBy(*pair).orderBy("latency_ms"))
+    most = (
+        waits(covered.join(last_steps, pair))
+        .where("step = last_step")
+        .groupBy(*pair, "committed_records", "earlier", "latency_ms")
+        .agg(F.count(F.lit(1)).alias("n"))
+        .withColumn("reached", F.col("earlier") + so_far)
+        .where(enough)
+        .groupBy(*pair)
+        .agg(F.min("latency_ms").alias("p95_latency_ms"))
     )
-    ranked = running_aggregate(counts, pair, "latency_ms", "n", "sum", "reached", include_current=True)
-    most = ranked.join(totals, pair).where("reached * 100 >= committed_records * 95")
-    most = most.groupBy(*pair).agg(F.min("latency_ms").alias("p95_latency_ms"))
     # Every group gets a row for every log partition; the partition list is one small array.
-    listed = partitions.agg(F.collect_list("partition")).scalar()
+    listed = ends.agg(F.collect_list("partition")).scalar()
     pairs = commits.select("group_id").distinct().select("group_id", F.explode(listed).alias("partition"))
     committed = F.coalesce("committed_records", F.lit(0))
     return (
-        pairs.join(partitions, "partition")
+        pairs.join(counted, "partition", "left")
         .join(totals, pair, "left")
         .join(most, pair, "left")
         .select(
             *pair,
             committed.alias("committed_records"),
-            (F.col("records") - committed).alias("uncommitted_records"),
+            (F.coalesce("records", F.lit(0)) - committed).alias("uncommitted_records"),
             "avg_latency_ms",
             "p95_latency_ms",
             "max_latency_ms",

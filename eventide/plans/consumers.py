@@ -105,5 +105,5 @@ def resume_from_commits(spark: SparkSession, tables_dir: str, group_id: str = DE
 
 def partition_commit_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per group and partition: how long records waited from their event time until the group committed past them."""
-    records = tables.log_records(spark, tables_dir).select("partition", "offset", "timestamp").distinct()
+    records = tables.log_records(spark, tables_dir).select("partition", "offset", "timestamp")
     return O.commit_latency(records, tables.commits(spark, tables_dir))
